@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality
-from shelfwise.plans import loads
+from shelfwise.plans import loads, reports
 from shelfwise.plans.ingest import ingest_pending
 from shelfwise.plans.ingest import seed_if_absent as seed_store
 from shelfwise.plans.store import OrderStore
@@ -407,3 +407,69 @@ def kpis_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.kpis_after_each_load(_facts(spark, folder), plan, loads.accepted_rows(classified))
 
 
+
+
+# ---- exports -----------------------------------------------------------------------------
+
+
+def dashboard_json_export(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Export metrics, stores and queue as JSON Lines datasets and return the documents."""
+    documents = reports.dashboard_documents(_facts(spark, folder), tables.quality_rejects(spark, folder))
+    target = output_dir or f"{work_dir(spark)}/exports/dashboard-{uuid.uuid4().hex}"
+    reports.export_dashboard(documents, target)
+    return documents
+
+
+def report_html_rows(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Render and write the HTML rows of the store ranking and reorder queue."""
+    rows = reports.report_rows(_facts(spark, folder))
+    target = output_dir or f"{work_dir(spark)}/exports/report-{uuid.uuid4().hex}"
+    reports.write_report_rows(rows, target)
+    return rows
+
+
+# ---- guarantees --------------------------------------------------------------------------
+
+
+class InjectedFailure(RuntimeError):
+    """Raised on purpose between a load's data writes and its commit."""
+
+
+def all_or_nothing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail a load after its data is written and show that the committed state did not change.
+
+    The pending extracts are loaded with a failure injected after the new
+    fact, reject and run tables are written but before the commit record.
+    One row per table compares the committed state before and after:
+    row counts and the rows present on one side only (as bags).
+    """
+    store = attached_store(spark, folder, "atomic")
+    before = store.current()
+
+    def fail() -> None:
+        raise InjectedFailure("load stopped before its commit")
+
+    failed = False
+    try:
+        ingest_pending(
+            spark, store, tables.order_extracts(spark, folder), tables.order_extract_rows(spark, folder), before_publish=fail
+        )
+    except InjectedFailure:
+        failed = True
+    after = store.current()
+    checks = []
+    for name, read in (("order_facts", lambda s: s.facts(spark)), ("quality_rejects", lambda s: s.rejects(spark))):
+        old, new = read(before), read(after)
+        checks.append(
+            spark.range(1).select(
+                F.lit(name).alias("table"),
+                F.lit(old.count()).alias("rows_before"),
+                F.lit(new.count()).alias("rows_after"),
+                F.lit(old.exceptAll(new).count() + new.exceptAll(old).count()).alias("differing_rows"),
+                F.lit(failed).alias("load_failed"),
+                F.lit(before.number == after.number).alias("same_snapshot"),
+            )
+        )
+    return checks[0].unionByName(checks[1]).withColumn(
+        "unchanged", (F.col("differing_rows") == 0) & (F.col("rows_before") == F.col("rows_after"))
+    )

@@ -197,3 +197,103 @@ def heavy_hitter_products_approx(facts: DataFrame, support: float = 0.01) -> Dat
         .where(F.col("__total") > 0)
         .select("product_id", F.col("units").cast("double").alias("approx_units"))
     )
+
+
+# DuckDB statements of the same views, over tables registered under their names.
+DAILY_STORE_REVENUE_SQL = """
+SELECT store_id, order_date, count(*)::BIGINT AS lines, count(DISTINCT order_id)::BIGINT AS orders,
+       sum(quantity)::BIGINT AS units, sum(quantity * unit_price)::DECIMAL(38,2) AS revenue,
+       sum(quantity * (unit_price - unit_cost))::DECIMAL(38,2) AS margin
+FROM order_facts GROUP BY store_id, order_date
+"""
+
+CATEGORY_PERFORMANCE_SQL = """
+SELECT category, count(*)::BIGINT AS lines, sum(quantity)::BIGINT AS units,
+       sum(quantity * unit_price)::DECIMAL(38,2) AS revenue,
+       sum(quantity * (unit_price - unit_cost))::DECIMAL(38,2) AS margin,
+       count(DISTINCT store_id)::BIGINT AS stores, count(DISTINCT product_id)::BIGINT AS products
+FROM order_facts GROUP BY category
+"""
+
+TOP_PRODUCTS_PER_STORE_SQL = """
+SELECT * FROM (
+    SELECT store_id, product_id, sum(quantity * unit_price)::DECIMAL(38,2) AS revenue, sum(quantity)::BIGINT AS units,
+           row_number() OVER (PARTITION BY store_id ORDER BY sum(quantity * unit_price) DESC, product_id)::INTEGER AS rank
+    FROM order_facts GROUP BY store_id, product_id)
+WHERE rank <= 10
+"""
+
+MONTHLY_STORE_RANK_SQL = """
+SELECT month, store_id, revenue,
+       row_number() OVER (PARTITION BY month ORDER BY revenue DESC, store_id)::INTEGER AS rank
+FROM (SELECT date_trunc('month', order_date)::DATE AS month, store_id,
+             sum(quantity * unit_price)::DECIMAL(38,2) AS revenue
+      FROM order_facts GROUP BY ALL)
+"""
+
+MONTH_OVER_MONTH_STORE_GROWTH_SQL = """
+WITH m AS (
+    SELECT store_id, date_trunc('month', order_date)::DATE AS month, sum(quantity * unit_price)::DECIMAL(38,2) AS revenue
+    FROM order_facts GROUP BY ALL
+)
+SELECT a.store_id, a.month, a.revenue, b.revenue AS previous_revenue,
+       CASE WHEN b.revenue <> 0 THEN (a.revenue - b.revenue)::DOUBLE / b.revenue::DOUBLE END AS growth
+FROM m a LEFT JOIN m b ON a.store_id = b.store_id AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
+"""
+
+STORE_CATEGORY_ROLLUP_SQL = """
+SELECT 'store_category' AS level, store_id, category, sum(quantity * unit_price)::DECIMAL(38,2) AS revenue,
+       sum(quantity)::BIGINT AS units FROM order_facts GROUP BY store_id, category
+UNION ALL
+SELECT 'store', store_id, NULL, sum(quantity * unit_price)::DECIMAL(38,2), sum(quantity)::BIGINT
+FROM order_facts GROUP BY store_id
+UNION ALL
+SELECT 'total', NULL, NULL, coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2), coalesce(sum(quantity), 0)::BIGINT
+FROM order_facts
+"""
+
+ABC_PRODUCT_CLASSES_SQL = """
+WITH p AS (
+    SELECT product_id, sum(quantity * unit_price)::DECIMAL(38,2) AS revenue FROM order_facts GROUP BY product_id
+), r AS (
+    SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id)::INTEGER AS rank,
+           sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS through,
+           sum(revenue) OVER () AS total
+    FROM p
+)
+SELECT product_id, revenue, rank,
+       CASE WHEN total <> 0 THEN through::DOUBLE / total::DOUBLE END AS cumulative_share,
+       CASE WHEN total = 0 THEN 'C' WHEN through - revenue < total * 0.80 THEN 'A'
+            WHEN through - revenue < total * 0.95 THEN 'B' ELSE 'C' END AS class
+FROM r
+"""
+
+PRODUCT_SALES_VELOCITY_SQL = """
+SELECT store_id, product_id, sum(quantity)::BIGINT AS units, min(order_date) AS first_date, max(order_date) AS last_date,
+       (max(order_date) - min(order_date) + 1)::INTEGER AS active_days,
+       sum(quantity)::DOUBLE / (max(order_date) - min(order_date) + 1)::DOUBLE AS units_per_day
+FROM order_facts GROUP BY store_id, product_id
+"""
+
+NEGATIVE_MARGIN_LINES_SQL = """
+SELECT order_id, store_id, product_id, order_date, unit_price, unit_cost,
+       (quantity * (unit_price - unit_cost))::DECIMAL(38,2) AS margin
+FROM order_facts WHERE unit_cost > unit_price
+"""
+
+CATEGORY_SHARE_BY_MONTH_SQL = """
+WITH c AS (
+    SELECT date_trunc('month', order_date)::DATE AS month, category, sum(quantity)::BIGINT AS units
+    FROM order_facts GROUP BY ALL
+)
+SELECT month, category, units,
+       CASE WHEN sum(units) OVER (PARTITION BY month) <> 0
+            THEN units::DOUBLE / (sum(units) OVER (PARTITION BY month))::DOUBLE END AS share
+FROM c
+"""
+
+HEAVY_HITTER_PRODUCTS_APPROX_SQL = """
+WITH p AS (SELECT product_id, sum(quantity)::BIGINT AS units FROM order_facts GROUP BY product_id)
+SELECT product_id, units::DOUBLE AS approx_units FROM p
+WHERE units::DOUBLE >= 0.01 * (SELECT sum(units) FROM p)::DOUBLE AND (SELECT sum(units) FROM p) > 0
+"""

@@ -97,3 +97,20 @@ def late_order_lines(accepted: DataFrame, extracts: DataFrame, max_lag_days: int
         .where(F.col("lag_days") > max_lag_days)
         .select("extract_id", "row_no", "order_id", "store_id", "order_date", "lag_days")
     )
+
+
+# DuckDB statements of the same views, over tables registered under their names.
+REJECT_REASON_COUNTS_SQL = """
+SELECT batch_id, reason, count(*)::BIGINT AS rejects
+FROM (SELECT batch_id, unnest(list_distinct(string_split(reasons, ','))) AS reason FROM quality_rejects)
+GROUP BY batch_id, reason
+"""
+
+REJECT_EXAMPLES_PER_REASON_SQL = """
+SELECT reason, example_rank, batch_id, order_id, reasons FROM (
+    SELECT reason, batch_id, order_id, reasons,
+           row_number() OVER (PARTITION BY reason ORDER BY batch_id, order_id, reasons)::INTEGER AS example_rank
+    FROM (SELECT DISTINCT batch_id, order_id, reasons, unnest(list_distinct(string_split(reasons, ','))) AS reason
+          FROM (SELECT DISTINCT batch_id, order_id, reasons FROM quality_rejects)))
+WHERE example_rank <= 3
+"""

@@ -144,3 +144,74 @@ def batch_lineage_counts(facts: DataFrame, extracts: DataFrame) -> DataFrame:
         "last_order_date",
         F.coalesce(F.col("__known"), F.lit(False)).alias("in_manifest"),
     )
+
+
+# DuckDB statements of the same views, over tables registered under their names.
+STOCK_POSITION_CHANGES_SQL = """
+SELECT order_id, store_id, product_id, order_date, inventory_on_hand,
+       lag(inventory_on_hand) OVER w AS previous_on_hand,
+       inventory_on_hand - lag(inventory_on_hand) OVER w AS change
+FROM order_facts
+WINDOW w AS (PARTITION BY store_id, product_id ORDER BY order_date, order_id)
+"""
+
+RESTOCK_EVENTS_SQL = f"""
+SELECT order_id, store_id, product_id, order_date, previous_on_hand, inventory_on_hand, change AS increase
+FROM ({STOCK_POSITION_CHANGES_SQL}) WHERE change > 0
+"""
+
+ROLLING_7DAY_UNITS_SQL = """
+SELECT store_id, product_id, order_date, units,
+       sum(units) OVER (PARTITION BY store_id, product_id ORDER BY order_date
+                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)::BIGINT AS units_7d
+FROM (SELECT store_id, product_id, order_date, sum(quantity)::BIGINT AS units FROM order_facts GROUP BY ALL)
+"""
+
+LOW_STOCK_LINES_BY_STORE_SQL = """
+SELECT store_id, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE inventory_on_hand <= reorder_level)::BIGINT AS low_stock_lines,
+       (count(*) FILTER (WHERE inventory_on_hand <= reorder_level))::DOUBLE / count(*)::DOUBLE AS low_stock_share
+FROM order_facts GROUP BY store_id
+"""
+
+FULFILLMENT_DAYS_HISTOGRAM_SQL = """
+SELECT store_id, fulfillment_days, count(*)::BIGINT AS lines FROM order_facts GROUP BY store_id, fulfillment_days
+"""
+
+FULFILLMENT_PERCENTILES_SQL = """
+WITH ranked AS (
+    SELECT store_id, fulfillment_days,
+           row_number() OVER (PARTITION BY store_id ORDER BY fulfillment_days) AS r,
+           count(*) OVER (PARTITION BY store_id) AS n
+    FROM order_facts
+)
+SELECT store_id, max(n)::BIGINT AS lines,
+       min(fulfillment_days) FILTER (WHERE r * 2 >= n) AS p50,
+       min(fulfillment_days) FILTER (WHERE r * 10 >= n * 9) AS p90,
+       max(fulfillment_days) AS max_days
+FROM ranked GROUP BY store_id
+"""
+
+REVENUE_ANOMALY_DAYS_SQL = """
+WITH d AS (
+    SELECT store_id, order_date, sum(quantity * unit_price)::DECIMAL(38,2) AS revenue FROM order_facts GROUP BY ALL
+), s AS (
+    SELECT store_id, avg(revenue::DOUBLE) AS mean, stddev_pop(revenue::DOUBLE) AS sd FROM d GROUP BY store_id
+)
+SELECT store_id, order_date, revenue, (revenue::DOUBLE - mean) / sd AS z
+FROM d JOIN s USING (store_id)
+WHERE sd > 0 AND abs((revenue::DOUBLE - mean) / sd) > 3
+"""
+
+CATEGORY_CONFLICTS_SQL = """
+SELECT product_id, list_sort(list(DISTINCT category)) AS categories, count(*)::BIGINT AS lines,
+       arg_max(category, (order_date, order_id)) AS latest_category
+FROM order_facts GROUP BY product_id HAVING count(DISTINCT category) >= 2
+"""
+
+BATCH_LINEAGE_COUNTS_SQL = """
+SELECT batch_id, count(*)::BIGINT AS rows, count(DISTINCT store_id)::BIGINT AS stores,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       batch_id IN (SELECT substr(checksum, 1, 16) FROM order_extracts) AS in_manifest
+FROM order_facts GROUP BY batch_id
+"""

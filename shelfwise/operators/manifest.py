@@ -122,3 +122,44 @@ def load_plan(extracts: DataFrame, runs: DataFrame) -> DataFrame:
             "missing_columns",
         )
     )
+
+
+# DuckDB statements of the same views, over tables registered under their names.
+_REQUIRED_LIST = "[" + ", ".join(f"'{c}'" for c in REQUIRED_COLUMNS) + "]"
+
+HEADER_CONTRACT_CHECK_SQL = f"""
+SELECT extract_id,
+       list_sort(list_filter({_REQUIRED_LIST}, lambda x: NOT list_contains(header, x))) AS missing_columns,
+       list_filter(header, lambda x: NOT list_contains({_REQUIRED_LIST}, x)) AS extra_columns,
+       len(list_filter({_REQUIRED_LIST}, lambda x: NOT list_contains(header, x))) = 0 AS accepted
+FROM order_extracts
+"""
+
+BATCH_IDENTITY_SQL = """
+SELECT extract_id, substr(checksum, 1, 16) AS batch_id,
+       first_value(extract_id) OVER (PARTITION BY checksum ORDER BY received_at, extract_id) AS first_extract_id,
+       first_value(extract_id) OVER (PARTITION BY checksum ORDER BY received_at, extract_id) <> extract_id AS is_resend
+FROM order_extracts
+"""
+
+PENDING_EXTRACTS_SQL = """
+WITH p AS (
+    SELECT * FROM order_extracts e
+    WHERE NOT EXISTS (SELECT 1 FROM load_runs r WHERE r.extract_id = e.extract_id AND r.status = 'committed')
+)
+SELECT p.extract_id, row_number() OVER (ORDER BY p.received_at, p.extract_id)::INTEGER AS load_seq, p.received_at,
+       (SELECT count(*) FROM load_runs r WHERE r.extract_id = p.extract_id)::BIGINT AS attempts,
+       (SELECT arg_max(status, (started_at, run_id)) FROM load_runs r WHERE r.extract_id = p.extract_id) AS last_status,
+       coalesce((SELECT bool_or(finished_at IS NULL) FROM load_runs r WHERE r.extract_id = p.extract_id), false) AS stopped
+FROM p
+"""
+
+LOAD_RUN_HISTORY_SQL = """
+SELECT e.extract_id, count(r.run_id)::BIGINT AS runs,
+       count(r.run_id) FILTER (WHERE r.status = 'failed')::BIGINT AS failed_runs,
+       count(r.run_id) FILTER (WHERE r.run_id IS NOT NULL AND r.finished_at IS NULL)::BIGINT AS stopped_runs,
+       min(r.finished_at) FILTER (WHERE r.status = 'committed') AS committed_at,
+       max(r.started_at) AS last_started_at
+FROM order_extracts e LEFT JOIN load_runs r ON r.extract_id = e.extract_id
+GROUP BY e.extract_id
+"""

@@ -185,3 +185,97 @@ def result_sizes(facts: DataFrame) -> DataFrame:
 def money_columns_as_sum_type(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast the named columns to decimal(38,2)."""
     return df.select(*[F.col(c).cast(MONEY_SUM_TYPE).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+# DuckDB statements of the same views, over tables registered under their names.
+_QUEUE_SQL = """
+WITH latest AS (
+    SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY order_date DESC, order_id DESC) AS rn,
+           sum(quantity) OVER (PARTITION BY store_id, product_id) AS units
+    FROM order_facts
+), queue AS (
+    SELECT store_id, product_id, category, inventory_on_hand, reorder_level, units::BIGINT AS recent_units,
+           reorder_level - inventory_on_hand AS stock_gap
+    FROM latest WHERE rn = 1 AND inventory_on_hand <= reorder_level
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY stock_gap DESC, recent_units DESC, store_id, product_id)::INTEGER AS priority
+    FROM queue
+)
+"""
+
+_STORES_SQL = """
+WITH stores AS (
+    SELECT store_id, count(DISTINCT order_id)::BIGINT AS orders, coalesce(sum(quantity), 0)::BIGINT AS units,
+           sum(quantity * unit_price)::DECIMAL(38,2) AS revenue,
+           sum(quantity * (unit_price - unit_cost))::DECIMAL(38,2) AS margin,
+           round(avg(fulfillment_days::DOUBLE) * 100) / 100 AS average_fulfillment_days
+    FROM order_facts GROUP BY store_id
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY revenue DESC, store_id)::INTEGER AS revenue_rank FROM stores
+)
+"""
+
+OPERATIONS_KPIS_SQL = """
+SELECT count(DISTINCT order_id)::BIGINT AS order_count,
+       coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2) AS gross_revenue,
+       coalesce(sum(quantity * (unit_price - unit_cost)), 0)::DECIMAL(38,2) AS gross_margin,
+       count(*) FILTER (WHERE inventory_on_hand <= reorder_level)::BIGINT AS low_stock_lines,
+       coalesce(round(avg(fulfillment_days::DOUBLE) * 100) / 100, 0)::DOUBLE AS average_fulfillment_days
+FROM order_facts
+"""
+
+STORE_PERFORMANCE_SQL = _STORES_SQL + "SELECT * FROM ranked"
+
+STORE_REVENUE_MARGIN_SERIES_SQL = _STORES_SQL + "SELECT store_id, revenue, margin, revenue_rank FROM ranked"
+
+LATEST_STOCK_POSITION_SQL = """
+SELECT store_id, product_id, order_id, order_date, category, inventory_on_hand, reorder_level,
+       inventory_on_hand <= reorder_level AS low_stock
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY order_date DESC, order_id DESC) AS rn
+      FROM order_facts)
+WHERE rn = 1
+"""
+
+UNITS_BY_STORE_PRODUCT_SQL = """
+SELECT store_id, product_id, sum(quantity)::BIGINT AS recent_units FROM order_facts GROUP BY store_id, product_id
+"""
+
+REORDER_QUEUE_SQL = _QUEUE_SQL + "SELECT * FROM ranked"
+
+QUEUE_BY_CATEGORY_SQL = _QUEUE_SQL + "SELECT * FROM ranked WHERE category IN ('Home', 'Garden', 'home')"
+
+QUEUE_CATEGORIES_SQL = _QUEUE_SQL + """
+SELECT category, row_number() OVER (ORDER BY category)::INTEGER AS position FROM (SELECT DISTINCT category FROM queue)
+"""
+
+QUEUE_GAP_SCALE_SQL = _QUEUE_SQL + "SELECT greatest(coalesce(max(stock_gap), 1), 1)::INTEGER AS max_stock_gap FROM queue"
+
+QUEUE_BY_STORE_SQL = _QUEUE_SQL + """
+SELECT store_id, count(*)::BIGINT AS queue_items, sum(stock_gap)::BIGINT AS total_gap, max(stock_gap) AS max_gap
+FROM queue GROUP BY store_id
+"""
+
+RESULT_SIZES_SQL = _QUEUE_SQL + """
+SELECT (SELECT count(DISTINCT store_id) FROM order_facts)::BIGINT AS store_count,
+       (SELECT count(*) FROM queue)::BIGINT AS queue_length,
+       (SELECT count(*) FROM queue) = 0 AS queue_empty
+"""
+
+LINE_REVENUE_MARGIN_SQL = """
+SELECT order_id, (quantity * unit_price)::DECIMAL(38,2) AS revenue,
+       (quantity * (unit_price - unit_cost))::DECIMAL(38,2) AS margin,
+       inventory_on_hand <= reorder_level AS low_stock
+FROM order_facts
+"""
+
+REJECTED_RECORD_COUNT_SQL = "SELECT count(*)::BIGINT AS rejected_records FROM quality_rejects"
+
+SCORECARD_SQL = """
+SELECT count(DISTINCT order_id)::BIGINT AS orders,
+       coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2) AS gross_revenue,
+       coalesce(sum(quantity * (unit_price - unit_cost)), 0)::DECIMAL(38,2) AS gross_margin,
+       count(*) FILTER (WHERE inventory_on_hand <= reorder_level)::BIGINT AS low_stock_lines,
+       coalesce(round(avg(fulfillment_days::DOUBLE) * 100) / 100, 0)::DOUBLE AS average_fulfillment_days,
+       (SELECT count(*) FROM quality_rejects)::BIGINT AS rejected_records
+FROM order_facts
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_iso_date
 from shelfwise.functions.numbers import parse_integer, parse_money
-from shelfwise.functions.text import cell_text, is_untrimmed, strip_cell
+from shelfwise.functions.text import cell_text, is_untrimmed, strip_cell, trim_characters
 from shelfwise.schema import FACT_COLUMNS, INTEGER_COLUMNS, KEY_TEXT_COLUMNS, MONEY_COLUMNS, REQUIRED_COLUMNS
 
 DUPLICATE_CODE = "duplicate_order_id"
@@ -135,3 +135,40 @@ def fact_integrity_check(facts: DataFrame) -> DataFrame:
         F.count_if(untrimmed).cast("long").alias("blank_or_untrimmed_rows"),
         F.count_if(bad_batch).cast("long").alias("bad_batch_rows"),
     )
+
+
+# DuckDB statements of the same views, over tables registered under their names.
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_TRIM = _sql_text(trim_characters())
+
+DUPLICATE_ORDER_IDS_SQL = f"""
+SELECT extract_id, trim(coalesce(order_id, ''), {_TRIM}) AS order_id, count(*)::BIGINT AS occurrences
+FROM order_extract_rows
+WHERE trim(coalesce(order_id, ''), {_TRIM}) <> ''
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DUPLICATE_ROW_CLASSIFICATION_SQL = f"""
+SELECT extract_id, order_id, count(*)::BIGINT AS occurrences, count(DISTINCT content)::BIGINT AS distinct_versions,
+       CASE WHEN count(DISTINCT content) = 1 THEN 'identical' ELSE 'conflicting' END AS kind
+FROM (SELECT extract_id, trim(coalesce(order_id, ''), {_TRIM}) AS order_id,
+             ({", ".join(f"trim({c}, {_TRIM})" for c in REQUIRED_COLUMNS)}, extra_cells) AS content
+      FROM order_extract_rows)
+WHERE order_id <> ''
+GROUP BY extract_id, order_id HAVING count(*) >= 2
+"""
+
+FACT_INTEGRITY_CHECK_SQL = f"""
+SELECT count(*)::BIGINT AS rows,
+       (count(*) - count(DISTINCT order_id))::BIGINT AS duplicate_ids,
+       count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in FACT_COLUMNS)})::BIGINT AS null_rows,
+       count(*) FILTER (WHERE {" OR ".join(f"coalesce({c} < 0, false)" for c in INTEGER_COLUMNS + MONEY_COLUMNS)})::BIGINT
+           AS negative_rows,
+       count(*) FILTER (WHERE {" OR ".join(f"coalesce({c} = '' OR trim({c}, {_TRIM}) <> {c}, false)" for c in KEY_TEXT_COLUMNS)})::BIGINT
+           AS blank_or_untrimmed_rows,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(batch_id, '[0-9a-f]{{16}}'), false))::BIGINT AS bad_batch_rows
+FROM order_facts
+"""
