@@ -473,3 +473,11 @@ def all_or_nothing_load(spark: SparkSession, folder: str) -> DataFrame:
     return checks[0].unionByName(checks[1]).withColumn(
         "unchanged", (F.col("differing_rows") == 0) & (F.col("rows_before") == F.col("rows_after"))
     )
+
+
+def queue_length_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder queue length and total gap before and after each pending load."""
+    plan, classified = _classified(spark, folder)
+    plan = plan.checkpoint(eager=True)
+    loads_count = plan.count()
+    return loads.queue_after_each_load(_facts(spark, folder), plan, loads.accepted_rows(classified), loads_count)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.measures import line_margin, line_revenue, mean_of, two_place_mean
 from shelfwise.operators import quality
 from shelfwise.operators.manifest import load_plan
+from shelfwise.operators.marts import reorder_candidates
 from shelfwise.operators.ordering import with_running_totals
 from shelfwise.schema import FACT_COLUMNS, FACT_VALUE_COLUMNS, MONEY_SUM_TYPE
 
@@ -247,6 +248,104 @@ def facts_as_of_load(facts: DataFrame, accepted: DataFrame, n: int) -> DataFrame
     return upsert(facts, accepted.where(F.col("load_seq") <= n))
 
 
+def _line_state() -> F.Column:
+    """Sort key and stock of a line: the greatest struct is the latest line."""
+    return F.struct("order_date", "order_id", "inventory_on_hand", "reorder_level")
+
+
+def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame, loads_count: int) -> DataFrame:
+    """Length and total gap of the reorder queue before (load_seq 0) and after each pending load.
+
+    A pair's queue state changes only when one of its orders gets a new
+    version.  Every version of a touched order is valid over a range of
+    loads [start, end); ranges are cut into dyadic blocks (at most two per
+    level), and the latest line per (pair, block) is kept.  The latest line
+    of a pair after load n is then the best of the blocks containing n (one
+    per level) and of the pair's untouched lines, so every lookup is an
+    equi-join and no pair of versions is ever enumerated.  State changes
+    are summed per load and accumulated over loads.
+    """
+    pair = ["store_id", "product_id"]
+    beyond = loads_count + 1
+    top = beyond.bit_length()
+    touched = accepted.select("order_id").distinct()
+    line_cols = [*pair, "order_id", "order_date", "inventory_on_hand", "reorder_level"]
+    original = facts.select(*line_cols).join(touched, "order_id", "left_semi").withColumn("load_seq", F.lit(0))
+    versions = original.unionByName(accepted.select(*line_cols, "load_seq"))
+    by_order = Window.partitionBy("order_id").orderBy("load_seq")
+    versions = versions.select(
+        *pair,
+        _line_state().alias("line"),
+        F.col("load_seq").alias("start"),
+        F.coalesce(F.lead("load_seq").over(by_order), F.lit(beyond)).alias("end"),
+    )
+
+    # Dyadic blocks [k * 2^l, (k + 1) * 2^l) covering each validity range exactly once.
+    size = F.expr("shiftleft(1L, level)")
+    first = F.floor((F.col("start") + size - 1) / size).cast("long")
+    last = (F.floor(F.col("end") / size) - 1).cast("long")
+    blocks = (
+        versions.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+        .withColumn("block", F.explode(F.array_distinct(F.array(first, last))))
+        .where((F.col("block") >= first) & (F.col("block") <= last))
+    )
+    parent_start = F.shiftright(F.col("block"), 1) * size * 2
+    parent_inside = (parent_start >= F.col("start")) & (parent_start + size * 2 <= F.col("end"))
+    best_per_block = (
+        blocks.where(~parent_inside | (F.col("level") == top))
+        .groupBy(*pair, "level", "block")
+        .agg(F.max("line").alias("best"))
+    )
+
+    # Loads at which a touched pair's state can change, plus load 0.
+    edges = versions.select(*pair, F.explode(F.array(F.lit(0), "start", "end")).alias("load_seq"))
+    events = edges.where(F.col("load_seq") <= loads_count).distinct()
+    lookups = events.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top)))).withColumn(
+        "block", F.expr("shiftright(cast(load_seq as bigint), level)")
+    )
+    active = (
+        lookups.join(best_per_block, [*pair, "level", "block"], "left")
+        .groupBy(*pair, "load_seq")
+        .agg(F.max("best").alias("best"))
+    )
+    untouched = (
+        facts.select(*line_cols)
+        .join(touched, "order_id", "left_anti")
+        .join(events.select(*pair).distinct(), pair, "left_semi")
+        .groupBy(*pair)
+        .agg(F.max(_line_state()).alias("base"))
+    )
+    latest = F.greatest(F.col("best"), F.col("base"))
+    queued = F.coalesce(latest.getField("inventory_on_hand") <= latest.getField("reorder_level"), F.lit(False))
+    gap = F.when(queued, latest.getField("reorder_level") - latest.getField("inventory_on_hand")).otherwise(0)
+    states = active.join(untouched, pair, "left").select(
+        *pair, "load_seq", queued.cast("long").alias("queued"), gap.cast("long").alias("gap")
+    )
+    by_pair = Window.partitionBy(*pair).orderBy("load_seq")
+    changes = (
+        states.withColumn("d_queued", F.col("queued") - F.lag("queued").over(by_pair))
+        .withColumn("d_gap", F.col("gap") - F.lag("gap").over(by_pair))
+        .where(F.col("load_seq") > 0)
+        .groupBy("load_seq")
+        .agg(F.sum("d_queued").alias("d_queued"), F.sum("d_gap").alias("d_gap"))
+    )
+    per_load = plan.select("load_seq").join(changes, "load_seq", "left").select(
+        "load_seq", F.coalesce("d_queued", F.lit(0)).alias("d_queued"), F.coalesce("d_gap", F.lit(0)).alias("d_gap")
+    )
+    running = with_running_totals(per_load, [F.col("load_seq").asc()], {"d_queued": "c_queued", "d_gap": "c_gap"})
+    base = reorder_candidates(facts).agg(
+        F.count(F.lit(1)).alias("queue_length"), F.coalesce(F.sum("stock_gap"), F.lit(0)).cast("long").alias("total_gap")
+    )
+    # ``base`` is exactly one row.
+    after = running.crossJoin(base).select(
+        F.col("load_seq").cast("int").alias("load_seq"),
+        (F.col("queue_length") + F.col("c_queued")).cast("long").alias("queue_length"),
+        (F.col("total_gap") + F.col("c_gap")).cast("long").alias("total_gap"),
+    )
+    start_row = base.select(F.lit(0).alias("load_seq"), "queue_length", "total_gap")
+    return start_row.unionByName(after)
+
+
 def run_summary(facts: DataFrame, plan: DataFrame, classified: DataFrame) -> DataFrame:
     """Per pending extract: refusal, accepted and rejected counts, and totals after its load."""
     accepted = accepted_rows(classified)

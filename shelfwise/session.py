@@ -31,17 +31,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return spark
 
 
+# Private work folders made for sessions that name none, by Spark context.
+_LOCAL_WORK: dict[int, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stores, checkpoints and exports.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset,
-    as in local runs, a private folder is created and recorded in the session
-    so every later call uses it.
+    as in local runs, a private folder is created once per Spark context and
+    reused by every later call.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or _LOCAL_WORK.get(id(spark.sparkContext))
     if not folder:
         folder = tempfile.mkdtemp(prefix="shelfwise-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        _LOCAL_WORK[id(spark.sparkContext)] = folder
     folder = folder.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
