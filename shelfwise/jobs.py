@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality
+from shelfwise.operators import analytics, audit, demand, inventory, manifest, marts, quality, segments
 from shelfwise.plans import loads, reports
 from shelfwise.plans.ingest import ingest_pending
 from shelfwise.plans.ingest import seed_if_absent as seed_store
@@ -481,3 +481,16 @@ def queue_length_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan.checkpoint(eager=True)
     loads_count = plan.count()
     return loads.queue_after_each_load(_facts(spark, folder), plan, loads.accepted_rows(classified), loads_count)
+
+
+# ---- planning ----------------------------------------------------------------------------
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's units per store and product, with a suggested order quantity."""
+    return demand.demand_forecast(_facts(spark, folder))
+
+
+def store_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores grouped into segments by revenue, margin rate, fulfillment speed and low-stock share."""
+    return segments.store_segmentation(_facts(spark, folder))
