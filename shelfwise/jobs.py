@@ -36,8 +36,15 @@ def _plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    plan = _plan(spark, folder)
-    return plan, loads.classified_rows(tables.order_extract_rows(spark, folder), plan)
+    """The load plan and the validated rows, both pinned once by a checkpoint.
+
+    Validated rows feed several consumers (accepted rows, rejects, version
+    chains); pinning them keeps the parse and the duplicate join to one pass.
+    """
+    work_dir(spark)
+    plan = _plan(spark, folder).checkpoint(eager=True)
+    classified = loads.classified_rows(tables.order_extract_rows(spark, folder), plan).checkpoint(eager=True)
+    return plan, classified
 
 
 def new_store(spark: SparkSession, name: str) -> OrderStore:
@@ -478,7 +485,6 @@ def all_or_nothing_load(spark: SparkSession, folder: str) -> DataFrame:
 def queue_length_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reorder queue length and total gap before and after each pending load."""
     plan, classified = _classified(spark, folder)
-    plan = plan.checkpoint(eager=True)
     loads_count = plan.count()
     return loads.queue_after_each_load(_facts(spark, folder), plan, loads.accepted_rows(classified), loads_count)
 

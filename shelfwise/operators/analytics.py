@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import month_start
-from shelfwise.functions.measures import line_margin, line_revenue, money_sum
+from shelfwise.functions.measures import line_margin, line_revenue, money_sum, with_distinct_orders
 from shelfwise.operators.ordering import with_running_totals
 from shelfwise.schema import MONEY_SUM_TYPE
 
@@ -17,13 +17,15 @@ def _units() -> F.Column:
 
 def daily_store_revenue(facts: DataFrame) -> DataFrame:
     """Per store and order date: lines, distinct orders, units, revenue and margin."""
-    return facts.groupBy("store_id", "order_date").agg(
+    sums = facts.groupBy("store_id", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
         _units().alias("units"),
         money_sum(line_revenue()).alias("revenue"),
         money_sum(line_margin()).alias("margin"),
     )
+    return with_distinct_orders(sums, facts, ["store_id", "order_date"], "orders").select(
+        "store_id", "order_date", "lines", "orders", "units", "revenue", "margin"
+    )
 
 
 def category_performance(facts: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ inside each range, and add the counts and totals of all earlier ranges from a
 table with one row per range, which is small by construction (its size is the
 partition count) and is broadcast.
 
-The range-partitioned rows are checkpointed once to the shared checkpoint
-folder, so the counting pass and the numbering pass see exactly the same
-partitions, even if an executor is lost in between.
+The input is checkpointed once to the shared checkpoint folder before it is
+range-partitioned.  Upstream work then runs once, the range sampling reads the
+pinned copy, and because the pinned partitions never change and the sort
+keys are a total order, the counting pass and the numbering pass assign the
+same rows to the same ranges in the same order, even if an executor is lost
+in between.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     spark = df.sparkSession
     work_dir(spark)
     parts = shuffle_partitions(spark)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    pinned = df.checkpoint(eager=True)
+    ranged = pinned.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     row_id = F.monotonically_increasing_id()
     return ranged.withColumn(_ROW_ID, row_id).withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), 33))
 

@@ -73,7 +73,8 @@ def ingest_pending(
     summaries = []
     for low in range(1, bounds + 1, group):
         part = plan.where(F.col("load_seq").between(low, low + group - 1))
-        classified = loads.classified_rows(rows, part)
+        # Validated rows feed the fact, reject and summary outputs; pin them once.
+        classified = loads.classified_rows(rows, part).checkpoint(eager=True)
         accepted = loads.accepted_rows(classified)
         new_facts = loads.upsert(facts, accepted)
         new_rejects = loads.replace_rejects(rejects, loads.rejected_rows(classified), part)
