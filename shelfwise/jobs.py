@@ -20,7 +20,7 @@ from shelfwise.plans import loads, reports
 from shelfwise.plans.ingest import ingest_pending
 from shelfwise.plans.ingest import seed_if_absent as seed_store
 from shelfwise.plans.store import OrderStore
-from shelfwise.session import work_dir
+from shelfwise.session import pin, work_dir
 from shelfwise.sources import tables
 
 # Categories the planner's filter selects when no other choice is given.
@@ -41,9 +41,8 @@ def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     Validated rows feed several consumers (accepted rows, rejects, version
     chains); pinning them keeps the parse and the duplicate join to one pass.
     """
-    work_dir(spark)
-    plan = _plan(spark, folder).checkpoint(eager=True)
-    classified = loads.classified_rows(tables.order_extract_rows(spark, folder), plan).checkpoint(eager=True)
+    plan = pin(_plan(spark, folder))
+    classified = pin(loads.classified_rows(tables.order_extract_rows(spark, folder), plan))
     return plan, classified
 
 
@@ -421,7 +420,7 @@ def kpis_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_json_export(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Export metrics, stores and queue as JSON Lines datasets and return the documents."""
-    documents = reports.dashboard_documents(_facts(spark, folder), tables.quality_rejects(spark, folder))
+    documents = pin(reports.dashboard_documents(_facts(spark, folder), tables.quality_rejects(spark, folder)))
     target = output_dir or f"{work_dir(spark)}/exports/dashboard-{uuid.uuid4().hex}"
     reports.export_dashboard(documents, target)
     return documents
@@ -429,7 +428,7 @@ def dashboard_json_export(spark: SparkSession, folder: str, output_dir: str | No
 
 def report_html_rows(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Render and write the HTML rows of the store ranking and reorder queue."""
-    rows = reports.report_rows(_facts(spark, folder))
+    rows = pin(reports.report_rows(_facts(spark, folder)))
     target = output_dir or f"{work_dir(spark)}/exports/report-{uuid.uuid4().hex}"
     reports.write_report_rows(rows, target)
     return rows

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import shuffle_partitions, work_dir
+from shelfwise.session import pin, shuffle_partitions
 
 _ROW_ID = "__row_id"
 _RANGE = "__range"
@@ -30,9 +30,8 @@ _LOCAL_MASK = (1 << 33) - 1
 
 def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     spark = df.sparkSession
-    work_dir(spark)
     parts = shuffle_partitions(spark)
-    pinned = df.checkpoint(eager=True)
+    pinned = pin(df)
     ranged = pinned.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     row_id = F.monotonically_increasing_id()
     return ranged.withColumn(_ROW_ID, row_id).withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), 33))

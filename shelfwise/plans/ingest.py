@@ -17,18 +17,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.manifest import load_plan
+from shelfwise.operators.manifest import header_contract_check, load_plan
+from shelfwise.operators.ordering import with_position
 from shelfwise.plans import loads
 from shelfwise.plans.store import OrderStore, Snapshot
-from shelfwise.schema import COMMITTED, FACT_SCHEMA, REJECT_SCHEMA, RUN_SCHEMA
+from shelfwise.session import pin
+from shelfwise.sources.csv_extracts import MissingColumnsError, fingerprint_files, scan_order_csv
+from shelfwise.schema import COMMITTED, FACT_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS, RUN_SCHEMA
 
 
 @dataclass
 class IngestResult:
-    """What an ingest did: the final snapshot and one summary row per pending extract."""
+    """What an ingest did: the final snapshot and, on demand, one summary row per pending extract.
+
+    The summary is built only when asked for, from the immutable snapshots
+    each group of loads started from.
+    """
 
     snapshot: Snapshot
-    summary: DataFrame
+    summary_parts: list[Callable[[], DataFrame]]
+
+    @property
+    def summary(self) -> DataFrame:
+        frames = [build() for build in self.summary_parts]
+        out = frames[0]
+        for more in frames[1:]:
+            out = out.unionByName(more)
+        return out
 
 
 def new_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
@@ -67,27 +82,24 @@ def ingest_pending(
     snapshot = store.ensure()
     facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
     # The plan is one row per pending extract; pinning it keeps load numbers fixed for every group.
-    plan = load_plan(extracts, runs).checkpoint(eager=True)
+    plan = pin(load_plan(extracts, runs))
     bounds = plan.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     group = files_per_commit or max(bounds, 1)
     summaries = []
     for low in range(1, bounds + 1, group):
         part = plan.where(F.col("load_seq").between(low, low + group - 1))
         # Validated rows feed the fact, reject and summary outputs; pin them once.
-        classified = loads.classified_rows(rows, part).checkpoint(eager=True)
+        classified = pin(loads.classified_rows(rows, part))
         accepted = loads.accepted_rows(classified)
         new_facts = loads.upsert(facts, accepted)
         new_rejects = loads.replace_rejects(rejects, loads.rejected_rows(classified), part)
         new_log = runs.unionByName(new_runs(part, runs))
-        summaries.append(loads.run_summary(facts, part, classified))
+        summaries.append(lambda f=facts, p=part, c=classified: loads.run_summary(f, p, c))
         snapshot = store.commit(new_facts, new_rejects, new_log, before_publish=before_publish)
         facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
     if not summaries:
-        summaries.append(loads.run_summary(facts, plan, loads.classified_rows(rows, plan)))
-    summary = summaries[0]
-    for more in summaries[1:]:
-        summary = summary.unionByName(more)
-    return IngestResult(snapshot, summary)
+        summaries.append(lambda f=facts: loads.run_summary(f, plan, loads.classified_rows(rows, plan)))
+    return IngestResult(snapshot, summaries)
 
 
 def seed_if_absent(
@@ -112,3 +124,51 @@ def seed_if_absent(
     store.commit(empty([], FACT_SCHEMA), empty([], REJECT_SCHEMA), runs)
     first = load_plan(extracts, runs).where(F.col("load_seq") == 1).select("extract_id")
     return ingest_pending(spark, store, extracts.join(first, "extract_id", "left_semi"), rows).snapshot
+
+
+def manifest_from_files(scanned: DataFrame, fingerprints: DataFrame, first_id: int = 1) -> DataFrame:
+    """An extract manifest for scanned CSV files: one extract per file, in file-path order.
+
+    Columns as in a stored manifest: extract_id, file_name, source_system,
+    received_at, header and checksum.  ``first_id`` numbers the files.
+    """
+    headers = scanned.select("file_path", "header").distinct()
+    files = fingerprints.join(headers, "file_path", "left").select(
+        "file_path",
+        F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header"),
+        "checksum",
+    )
+    numbered = with_position(files, [F.col("file_path").asc()], "__n")
+    return numbered.select(
+        (F.col("__n") + F.lit(first_id - 1)).cast("long").alias("extract_id"),
+        F.col("file_path").alias("file_name"),
+        F.lit("files").alias("source_system"),
+        F.current_timestamp().alias("received_at"),
+        "header",
+        "checksum",
+    )
+
+
+def ingest_files(spark: SparkSession, store: OrderStore, location: str | list[str], strict: bool = True) -> IngestResult:
+    """Load order CSV files end to end: fingerprint, header check, validation, upsert and commit.
+
+    Every file is one extract; its batch id is the first 16 characters of the
+    SHA-256 of its bytes.  With ``strict`` a file whose header lacks required
+    columns stops the whole load before anything is written, with an error
+    naming the sorted missing columns; otherwise such files are refused and
+    recorded as failed runs while the others load.  Loading the same file
+    again changes nothing unless a later file changed its orders.
+    """
+    fingerprints = pin(fingerprint_files(spark, location))
+    scanned = pin(scan_order_csv(spark, location, fingerprints))
+    runs = store.ensure().runs(spark)
+    first_id = (runs.agg(F.max("extract_id")).collect()[0][0] or 0) + 1
+    extracts = pin(manifest_from_files(scanned, fingerprints, first_id))
+    if strict:
+        refused = header_contract_check(extracts).where(~F.col("accepted")).select("missing_columns").collect()
+        if refused:
+            raise MissingColumnsError(f"Missing columns: {', '.join(refused[0].missing_columns)}")
+    rows = scanned.join(extracts.select("extract_id", F.col("file_name").alias("file_path")), "file_path").select(
+        "extract_id", "row_no", *REQUIRED_COLUMNS, "extra_cells"
+    )
+    return ingest_pending(spark, store, extracts, rows)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC calendar dates, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -52,6 +53,20 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from a Parquet table in the shared work folder.
+
+    This cuts the lineage like ``checkpoint()`` but stores columns compressed
+    and reads them back with the vectorized reader.  The files are listed in
+    a fixed order, so the partitions of the result never change, and they
+    survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    folder = f"{work_dir(spark)}/pinned/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Configured shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

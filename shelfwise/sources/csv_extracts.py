@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from shelfwise.operators.manifest import batch_id_of
 from shelfwise.schema import REQUIRED_COLUMNS
-from shelfwise.session import work_dir
+from shelfwise.session import pin
 
 BYTE_ORDER_MARK = "\ufeff"
 _CORRUPT = "__raw"
@@ -105,17 +105,20 @@ def _headers(records: DataFrame) -> DataFrame:
 
     A file is never split across tasks in multi-line mode, so its records
     hold consecutive scan ids and the smallest belongs to the header line.
-    The result has one row per file and is pinned by a checkpoint, so the
-    header, the file start and the width check all come from one scan.
+    The result has one row per file and is pinned (see
+    :func:`shelfwise.session.pin`), so the header, the file start and the
+    width check all come from one scan.
     """
     first = F.min_by(F.struct("cells", "cell_count"), "__id")
     per_file = records.groupBy("file_path").agg(F.min("__id").alias("__start"), first.alias("__first"))
-    return per_file.select(
-        "file_path",
-        "__start",
-        _present(F.slice("__first.cells", 1, F.col("__first.cell_count"))).alias("header"),
-        F.col("__first.cell_count").alias("__hw"),
-    ).checkpoint(eager=True)
+    return pin(
+        per_file.select(
+            "file_path",
+            "__start",
+            _present(F.slice("__first.cells", 1, F.col("__first.cell_count"))).alias("header"),
+            F.col("__first.cell_count").alias("__hw"),
+        )
+    )
 
 
 def scan_order_csv(
@@ -135,7 +138,6 @@ def scan_order_csv(
     marks; without it a leading mark is lost as Spark drops it.  ``width`` is
     the first guess at the widest header; wider headers are re-read wider.
     """
-    work_dir(spark)
     records = _records(spark, location, width)
     headers = _headers(records)
     widest = headers.agg(F.max("__hw").alias("w")).collect()[0]["w"] or 0

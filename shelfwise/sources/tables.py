@@ -10,10 +10,11 @@ from shelfwise.schema import FACT_COLUMNS
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the input arrives in fewer splits than that.
 
-    A table written as one large row group is scanned by a single task; for
-    per-row work as heavy as validation a round-robin repartition pays for
-    itself.  Inputs already split at least that finely are left alone, so
-    on a cluster reading many files this adds no shuffle.
+    A table written as one large row group is scanned by a single task, which
+    leaves every other core idle through the scan and the map side of every
+    aggregation; a round-robin repartition pays for itself.  Inputs already
+    split at least that finely are left alone, so on a cluster reading many
+    files this adds no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -27,8 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored order fact table, in stored column order."""
-    return read_table(spark, folder, "order_facts").select(*FACT_COLUMNS)
+    """The stored order fact table, in stored column order, spread over all cores (see :func:`spread`)."""
+    return spread(read_table(spark, folder, "order_facts").select(*FACT_COLUMNS))
 
 
 def quality_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,3 +120,33 @@ def test_restock_takes_a_product_out_of_the_queue(spark):
     facts = store.current().facts(spark)
     assert [(q.store_id, q.recent_units) for q in marts.reorder_queue(facts).collect()] == [("ST-02", 2)]
     assert marts.operations_kpis(facts).collect()[0].low_stock_lines == 2
+
+
+def test_csv_files_load_end_to_end_and_views_read_the_committed_state(spark, tmp_path):
+    from shelfwise.plans.ingest import ingest_files
+    from shelfwise.plans.views import register_current_views
+    from shelfwise.schema import REQUIRED_COLUMNS
+    from shelfwise.sources.csv_extracts import MissingColumnsError
+
+    header = ",".join(REQUIRED_COLUMNS)
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.csv").write_text(header + "\nA1,2026-07-01,ST-01,SKU-1,Home,2,10,4,50,2,1\n,2026-07-01,ST-01,SKU-1,Home,-1,10,4,50,2,1\n")
+    store = OrderStore(spark, store_root(spark))
+    summary = ingest_files(spark, store, str(good)).summary.collect()
+    assert [(r.accepted, r.rejected, str(r.gross_revenue), str(r.gross_margin)) for r in summary] == [(1, 1, "20.00", "12.00")]
+    again = ingest_files(spark, store, str(good)).summary.collect()
+    assert [(r.accepted, r.rejected, str(r.gross_revenue)) for r in again] == [(1, 1, "20.00")]
+
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "b.csv").write_text("order_id,order_date\nA9,2026-07-01\n")
+    before = store.current()
+    with pytest.raises(MissingColumnsError, match="Missing columns: category, fulfillment_days"):
+        ingest_files(spark, store, str(bad))
+    assert store.current() == before
+
+    register_current_views(spark, store)
+    assert spark.sql("SELECT count(*) AS n FROM fact_orders").collect()[0].n == 1
+    assert spark.sql("SELECT count(*) AS n FROM quality_rejects").collect()[0].n == 1
+    assert spark.sql("SELECT order_count FROM operations_kpis").collect()[0].order_count == 1
