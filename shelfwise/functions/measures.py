@@ -51,12 +51,12 @@ def with_distinct_orders(grouped_sums, facts, keys: list[str], name: str):
     Mixing a distinct count with sums in one aggregation makes Spark carry
     every sum through a (group, order id) pre-aggregation.  Counting distinct
     ids in their own narrow aggregation and joining on the group keys keeps
-    the sums in one cheap hash aggregation.  With no keys both sides are one
-    row.
+    the sums in one cheap hash aggregation.  With no keys the count is a
+    scalar subquery.
     """
     from pyspark.sql import functions as F
 
     counts = facts.groupBy(*keys).agg(F.count_distinct("order_id").alias(name))
     if not keys:
-        return counts.crossJoin(grouped_sums)
+        return grouped_sums.withColumn(name, counts.scalar())
     return grouped_sums.join(counts, keys)

@@ -112,6 +112,7 @@ def abc_product_classes(facts: DataFrame) -> DataFrame:
         position_name="rank",
     )
     total = per_product.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM_TYPE).alias("__total"))
+    ranked = ranked.withColumn("__total", total.scalar())
     before = F.col("__through") - F.col("revenue")
     klass = (
         F.when(F.col("__total") == 0, F.lit("C"))
@@ -120,10 +121,7 @@ def abc_product_classes(facts: DataFrame) -> DataFrame:
         .otherwise(F.lit("C"))
     )
     share = F.when(F.col("__total") != 0, F.col("__through").cast("double") / F.col("__total").cast("double"))
-    # ``total`` is exactly one row.
-    return ranked.crossJoin(total).select(
-        "product_id", "revenue", "rank", share.alias("cumulative_share"), klass.alias("class")
-    )
+    return ranked.select("product_id", "revenue", "rank", share.alias("cumulative_share"), klass.alias("class"))
 
 
 def product_sales_velocity(facts: DataFrame) -> DataFrame:
@@ -192,9 +190,8 @@ def heavy_hitter_products_approx(facts: DataFrame, support: float = 0.01) -> Dat
     """
     per_product = facts.groupBy("product_id").agg(_units().alias("units"))
     total = per_product.agg(F.coalesce(F.sum("units"), F.lit(0)).alias("__total"))
-    # ``total`` is exactly one row.
     return (
-        per_product.crossJoin(total)
+        per_product.withColumn("__total", total.scalar())
         .where(F.col("units").cast("double") >= F.lit(support) * F.col("__total").cast("double"))
         .where(F.col("__total") > 0)
         .select("product_id", F.col("units").cast("double").alias("approx_units"))

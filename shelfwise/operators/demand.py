@@ -41,12 +41,10 @@ def demand_forecast(facts: DataFrame, alpha: float = 0.3, as_of_week: str | None
     if as_of_week is not None:
         weekly = weekly.where(F.col("week") <= F.lit(as_of_week).cast("date"))
         last = F.lit(as_of_week).cast("date")
-        horizon = weekly.select(last.alias("__last")).limit(1)
     else:
-        horizon = weekly.agg(F.max("week").alias("__last"))
+        last = weekly.agg(F.max("week")).scalar()
     decay = 1.0 - alpha
-    # ``horizon`` is exactly one row.
-    aged = weekly.crossJoin(horizon).withColumn("__age", (F.datediff("__last", "week") / 7).cast("int"))
+    aged = weekly.withColumn("__last", last).withColumn("__age", (F.datediff("__last", "week") / 7).cast("int"))
     per_pair = aged.groupBy("store_id", "product_id").agg(
         F.sum(F.col("units") * F.pow(F.lit(decay), F.col("__age"))).alias("__weighted"),
         F.max("__age").alias("__oldest"),

@@ -56,8 +56,7 @@ def rejected_record_count(rejects: DataFrame) -> DataFrame:
 def scorecard(facts: DataFrame, rejects: DataFrame) -> DataFrame:
     """Six headline metrics: the KPIs renamed for display plus the reject count."""
     kpis = operations_kpis(facts).withColumnRenamed("order_count", "orders")
-    # Both sides are exactly one row, so this join is one row by one row.
-    return kpis.crossJoin(rejected_record_count(rejects))
+    return kpis.withColumn("rejected_records", rejected_record_count(rejects).scalar())
 
 
 def store_performance(facts: DataFrame) -> DataFrame:
@@ -183,8 +182,7 @@ def result_sizes(facts: DataFrame) -> DataFrame:
     """Store count, queue length and whether the queue is empty, in one row."""
     stores = facts.agg(F.count_distinct("store_id").alias("store_count"))
     queue = reorder_candidates(facts).agg(F.count(F.lit(1)).alias("queue_length"))
-    # Both sides are exactly one row.
-    return stores.crossJoin(queue).withColumn("queue_empty", F.col("queue_length") == 0)
+    return stores.withColumn("queue_length", queue.scalar()).withColumn("queue_empty", F.col("queue_length") == 0)
 
 
 def money_columns_as_sum_type(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -48,11 +48,10 @@ class IngestResult:
 
 def new_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
     """Run-log rows for a group of loads: committed for loaded files, failed for refused ones."""
-    next_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("__base"))
+    last_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("__base")).scalar()
     now = F.current_timestamp()
-    # ``next_id`` is exactly one row.
-    return plan.crossJoin(next_id).select(
-        (F.col("__base") + F.col("load_seq")).cast("long").alias("run_id"),
+    return plan.select(
+        (last_id + F.col("load_seq")).cast("long").alias("run_id"),
         F.col("extract_id").cast("long"),
         now.alias("started_at"),
         now.alias("finished_at"),
@@ -60,12 +59,6 @@ def new_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def refusals(plan: DataFrame) -> list[str]:
-    """Error messages for refused files, naming the sorted missing columns."""
-    refused = plan.where(~F.col("accepted")).select("extract_id", "missing_columns").collect()
-    return [f"extract {r.extract_id}: Missing columns: {', '.join(r.missing_columns)}" for r in refused]
-
-
 def ingest_pending(
     spark: SparkSession,
     store: OrderStore,

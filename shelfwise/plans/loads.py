@@ -165,15 +165,15 @@ def totals_after_each_load(facts: DataFrame, plan: DataFrame, chain: DataFrame)
         {"inserted": "c_inserted", "d_revenue": "c_revenue", "d_margin": "c_margin", "d_low": "c_low", "d_days": "c_days"},
     )
     base = base_totals(facts)
-    # ``base`` is exactly one row.
-    return running.crossJoin(base).select(
+    start = base.select(F.struct(*base.columns)).scalar()
+    return running.select(
         "load_seq",
-        (F.col("lines") + F.col("c_inserted")).alias("lines"),
-        (F.col("orders") + F.col("c_inserted")).alias("orders"),
-        (F.col("revenue") + F.col("c_revenue")).cast(MONEY_SUM_TYPE).alias("revenue"),
-        (F.col("margin") + F.col("c_margin")).cast(MONEY_SUM_TYPE).alias("margin"),
-        (F.col("low") + F.col("c_low")).alias("low"),
-        (F.col("days") + F.col("c_days")).alias("days"),
+        (start["lines"] + F.col("c_inserted")).alias("lines"),
+        (start["orders"] + F.col("c_inserted")).alias("orders"),
+        (start["revenue"] + F.col("c_revenue")).cast(MONEY_SUM_TYPE).alias("revenue"),
+        (start["margin"] + F.col("c_margin")).cast(MONEY_SUM_TYPE).alias("margin"),
+        (start["low"] + F.col("c_low")).alias("low"),
+        (start["days"] + F.col("c_days")).alias("days"),
     )
 
 
@@ -338,11 +338,11 @@ def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame
     base = reorder_candidates(facts).agg(
         F.count(F.lit(1)).alias("queue_length"), F.coalesce(F.sum("stock_gap"), F.lit(0)).cast("long").alias("total_gap")
     )
-    # ``base`` is exactly one row.
-    after = running.crossJoin(base).select(
+    start = base.select(F.struct(*base.columns)).scalar()
+    after = running.select(
         F.col("load_seq").cast("int").alias("load_seq"),
-        (F.col("queue_length") + F.col("c_queued")).cast("long").alias("queue_length"),
-        (F.col("total_gap") + F.col("c_gap")).cast("long").alias("total_gap"),
+        (start["queue_length"] + F.col("c_queued")).cast("long").alias("queue_length"),
+        (start["total_gap"] + F.col("c_gap")).cast("long").alias("total_gap"),
     )
     start_row = base.select(F.lit(0).alias("load_seq"), "queue_length", "total_gap")
     return start_row.unionByName(after)
