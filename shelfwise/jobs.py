@@ -499,3 +499,8 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def store_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Stores grouped into segments by revenue, margin rate, fulfillment speed and low-stock share."""
     return segments.store_segmentation(_facts(spark, folder))
+
+
+def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of stock left per store and product at the last four weeks' sales rate."""
+    return demand.days_of_cover(_facts(spark, folder))

@@ -69,3 +69,31 @@ def demand_forecast(facts: DataFrame, alpha: float = 0.3, as_of_week: str | None
     return forecast.join(stock, ["store_id", "product_id"]).withColumn(
         "suggested_order_units", F.greatest(need, F.lit(0)).cast("long")
     )
+
+
+def days_of_cover(facts: DataFrame, window_days: int = 28) -> DataFrame:
+    """Days until each store and product runs out at its recent sales rate.
+
+    The rate is the pair's units over the ``window_days`` calendar days that
+    end on the last order date of the whole table, divided by
+    ``window_days``.  Stock is the latest line's on-hand.  days_of_cover is
+    null when nothing sold in the window.  One partially aggregated group-by
+    per pair; the table's last date is a scalar subquery.
+    """
+    last_day = facts.agg(F.max("order_date")).scalar()
+    recent = F.when(F.col("order_date") > F.date_sub(last_day, window_days), F.col("quantity").cast("long"))
+    per_pair = facts.groupBy("store_id", "product_id").agg(
+        F.max_by(F.struct("inventory_on_hand", "reorder_level"), F.struct("order_date", "order_id")).alias("latest"),
+        F.coalesce(F.sum(recent), F.lit(0)).alias("window_units"),
+    )
+    rate = F.col("window_units").cast("double") / F.lit(float(window_days))
+    cover = F.when(F.col("window_units") > 0, F.col("latest.inventory_on_hand").cast("double") / rate)
+    return per_pair.select(
+        "store_id",
+        "product_id",
+        "latest.inventory_on_hand",
+        "latest.reorder_level",
+        "window_units",
+        rate.alias("daily_rate"),
+        cover.alias("days_of_cover"),
+    )
