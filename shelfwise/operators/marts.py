@@ -22,7 +22,6 @@ from shelfwise.functions.measures import (
     with_distinct_orders,
 )
 from shelfwise.operators.ordering import with_position
-from shelfwise.schema import MONEY_SUM_TYPE
 
 
 def line_revenue_margin(facts: DataFrame) -> DataFrame:
@@ -185,11 +184,6 @@ def result_sizes(facts: DataFrame) -> DataFrame:
     return stores.withColumn("queue_length", queue.scalar()).withColumn("queue_empty", F.col("queue_length") == 0)
 
 
-def money_columns_as_sum_type(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast the named columns to decimal(38,2)."""
-    return df.select(*[F.col(c).cast(MONEY_SUM_TYPE).alias(c) if c in columns else F.col(c) for c in df.columns])
-
-
 # DuckDB statements of the same views, over tables registered under their names.
 _QUEUE_SQL = """
 WITH latest AS (

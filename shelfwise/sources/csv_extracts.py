@@ -166,8 +166,3 @@ def scan_order_csv(
         .where(F.col("row_no") > 0)
         .select("file_path", "row_no", *bound, extra.alias("extra_cells"), over_long.alias("over_long"), "header")
     )
-
-
-def headers_by_file(scanned: DataFrame) -> DataFrame:
-    """Distinct (file_path, header) pairs of a scan, for the header contract."""
-    return scanned.select("file_path", "header").distinct()
