@@ -36,20 +36,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 _LOCAL_WORK: dict[int, str] = {}
 
 
+def _checkpoint_root(path: str | None) -> str | None:
+    """The folder a context's checkpoint directory was created in (Spark adds a unique child)."""
+    return path.rstrip("/").rsplit("/", 1)[0] if path else None
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stores, checkpoints and exports.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset,
-    as in local runs, a private folder is created once per Spark context and
-    reused by every later call.
+    The cluster names it in ``spark.checkpoint.dir`` (read from the session,
+    then the static configuration, then the context's checkpoint directory).
+    Only when none is set, as in local runs, a private folder is created once
+    per Spark context and reused by every later call.
     """
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or _LOCAL_WORK.get(id(spark.sparkContext))
+    context = spark.sparkContext
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or _LOCAL_WORK.get(id(context))
+        or _checkpoint_root(context.getCheckpointDir())
+    )
     if not folder:
         folder = tempfile.mkdtemp(prefix="shelfwise-")
-        _LOCAL_WORK[id(spark.sparkContext)] = folder
+        _LOCAL_WORK[id(context)] = folder
     folder = folder.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder + "/checkpoints")
     return folder
 
 
