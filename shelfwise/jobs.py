@@ -46,14 +46,14 @@ def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return plan, classified
 
 
-def new_store(spark: SparkSession, name: str) -> OrderStore:
+def new_store(spark: SparkSession, name: str, buckets: int | None = None) -> OrderStore:
     """A fresh, empty store folder under the shared work folder."""
-    return OrderStore(spark, f"{work_dir(spark)}/stores/{name}-{uuid.uuid4().hex}")
+    return OrderStore(spark, f"{work_dir(spark)}/stores/{name}-{uuid.uuid4().hex}", buckets)
 
 
-def attached_store(spark: SparkSession, folder: str, name: str) -> OrderStore:
+def attached_store(spark: SparkSession, folder: str, name: str, buckets: int | None = None) -> OrderStore:
     """A fresh store whose first snapshot is the folder's fact, reject and run tables."""
-    store = new_store(spark, name)
+    store = new_store(spark, name, buckets)
     base = folder.rstrip("/")
     store.attach(f"{base}/order_facts.parquet", f"{base}/quality_rejects.parquet", f"{base}/load_runs.parquet")
     return store

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.manifest import header_contract_check, load_plan
 from shelfwise.operators.ordering import with_position
 from shelfwise.plans import loads
-from shelfwise.plans.store import OrderStore, Snapshot
+from shelfwise.plans.store import OrderStore, Snapshot, bucket_of
 from shelfwise.session import pin
 from shelfwise.sources.csv_extracts import MissingColumnsError, fingerprint_files, scan_order_csv
 from shelfwise.schema import COMMITTED, FACT_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS, RUN_SCHEMA
@@ -59,6 +59,32 @@ def new_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def commit_loads(
+    store: OrderStore,
+    snapshot: Snapshot,
+    accepted: DataFrame,
+    rejects: DataFrame,
+    runs: DataFrame,
+    epoch: int | None = None,
+    before_publish: Callable[[], None] | None = None,
+) -> Snapshot:
+    """Upsert ``accepted`` onto ``snapshot`` and commit it with the new reject and run logs.
+
+    In a bucketed store whose snapshot is already bucketed, only the buckets
+    holding an accepted order id are read, merged and rewritten (their
+    numbers are collected: at most the bucket count); otherwise the whole
+    fact table is rewritten.
+    """
+    spark = store.spark
+    if store.buckets and snapshot.fact_parts is not None:
+        bucket = bucket_of("order_id", store.buckets)
+        touched = [r[0] for r in accepted.select(bucket.alias("b")).distinct().collect()]
+        merged = loads.upsert(snapshot.facts(spark, touched), accepted)
+        return store.commit(merged, rejects, runs, epoch, before_publish, touched_buckets=touched)
+    merged = loads.upsert(snapshot.facts(spark), accepted)
+    return store.commit(merged, rejects, runs, epoch, before_publish)
+
+
 def ingest_pending(
     spark: SparkSession,
     store: OrderStore,
@@ -84,11 +110,10 @@ def ingest_pending(
         # Validated rows feed the fact, reject and summary outputs; pin them once.
         classified = pin(loads.classified_rows(rows, part))
         accepted = loads.accepted_rows(classified)
-        new_facts = loads.upsert(facts, accepted)
         new_rejects = loads.replace_rejects(rejects, loads.rejected_rows(classified), part)
         new_log = runs.unionByName(new_runs(part, runs))
         summaries.append(lambda f=facts, p=part, c=classified: loads.run_summary(f, p, c))
-        snapshot = store.commit(new_facts, new_rejects, new_log, before_publish=before_publish)
+        snapshot = commit_loads(store, snapshot, accepted, new_rejects, new_log, before_publish=before_publish)
         facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
     if not summaries:
         summaries.append(lambda f=facts: loads.run_summary(f, plan, loads.classified_rows(rows, plan)))

@@ -9,6 +9,12 @@ are never reused or overwritten, so a snapshot stays readable while later
 loads run.  One writer per store is assumed; two writers racing for the same
 number make one of them fail, because a commit record is written only if
 absent.
+
+With ``buckets`` set, facts are stored in order-id hash buckets, one folder
+per bucket, and a commit may rewrite only the buckets its new rows touch:
+the commit record lists every bucket's folder, carrying untouched ones over
+from the previous snapshot.  Small, frequent loads then rewrite a small part
+of a large table.
 """
 
 from __future__ import annotations
@@ -31,10 +37,28 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("rejects", T.StringType()),
         T.StructField("runs", T.StringType()),
         T.StructField("epoch", T.LongType()),
+        T.StructField("fact_parts", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
 
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a written folder holds any Parquet file (an empty write leaves only its marker)."""
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
+            "recursiveFileLookup", "true"
+        ).load(folder)
+    except AnalysisException:
+        return False
+    return not files.select("path").isEmpty()
+
+
+def bucket_of(order_id: F.Column | str, buckets: int) -> F.Column:
+    """Hash bucket of an order id, in [0, buckets)."""
+    col = F.col(order_id) if isinstance(order_id, str) else order_id
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One committed state of the store."""
@@ -44,9 +68,16 @@ class Snapshot:
     rejects_path: str
     runs_path: str
     epoch: int | None
+    fact_parts: dict[int, str] | None = None
 
-    def facts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(FACT_SCHEMA).parquet(self.facts_path).select(*FACT_COLUMNS)
+    def facts(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """The fact table, or with a bucketed layout only the rows of ``buckets``."""
+        if self.fact_parts is None:
+            return spark.read.schema(FACT_SCHEMA).parquet(self.facts_path).select(*FACT_COLUMNS)
+        wanted = sorted(self.fact_parts) if buckets is None else [b for b in sorted(buckets) if b in self.fact_parts]
+        if not wanted:
+            return spark.createDataFrame([], FACT_SCHEMA)
+        return spark.read.schema(FACT_SCHEMA).parquet(*[self.fact_parts[b] for b in wanted]).select(*FACT_COLUMNS)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
@@ -58,9 +89,10 @@ class Snapshot:
 class OrderStore:
     """Versioned order store rooted at a folder (local, HDFS or object storage)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def current(self) -> Snapshot | None:
         """The committed snapshot with the highest number, or None when the store is absent."""
@@ -76,15 +108,20 @@ class OrderStore:
         if not latest:
             return None
         row = latest[0]
-        return Snapshot(row["number"], row["facts"], row["rejects"], row["runs"], row["epoch"])
+        stored = row["fact_parts"]
+        parts = {int(b): path for b, path in stored.items()} if stored is not None else None
+        return Snapshot(row["number"], row["facts"], row["rejects"], row["runs"], row["epoch"], parts)
 
     def exists(self) -> bool:
         return self.current() is not None
 
-    def _publish(self, number: int, facts: str, rejects: str, runs: str, epoch: int | None) -> Snapshot:
-        record = self.spark.createDataFrame([(number, facts, rejects, runs, epoch)], _COMMIT_SCHEMA)
+    def _publish(
+        self, number: int, facts: str, rejects: str, runs: str, epoch: int | None, parts: dict[int, str] | None = None
+    ) -> Snapshot:
+        stored = {str(b): path for b, path in parts.items()} if parts is not None else None
+        record = self.spark.createDataFrame([(number, facts, rejects, runs, epoch, stored)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{number:012d}")
-        return Snapshot(number, facts, rejects, runs, epoch)
+        return Snapshot(number, facts, rejects, runs, epoch, parts)
 
     def attach(self, facts_path: str, rejects_path: str, runs_path: str) -> Snapshot:
         """Publish existing Parquet tables as the first snapshot, without copying them."""
@@ -99,22 +136,37 @@ class OrderStore:
         runs: DataFrame,
         epoch: int | None = None,
         before_publish: Callable[[], None] | None = None,
+        touched_buckets: list[int] | None = None,
     ) -> Snapshot:
         """Write the three tables into a fresh folder, then publish them as the next snapshot.
 
         ``before_publish`` runs after the data is written and before the
         commit record; an exception there (or anywhere earlier) leaves the
-        current snapshot unchanged.
+        current snapshot unchanged.  In a bucketed store, ``touched_buckets``
+        says that ``facts`` holds exactly the rows of those buckets; every
+        other bucket keeps its folder from the current snapshot.
         """
         current = self.current()
         number = 1 if current is None else current.number + 1
         folder = f"{self.root}/data/{number:012d}-{uuid.uuid4().hex}"
-        facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/facts")
+        parts = None
+        if self.buckets:
+            written = facts.select(*FACT_COLUMNS, bucket_of("order_id", self.buckets).alias("bucket"))
+            written.write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/facts")
+            carried = {}
+            if touched_buckets is not None and current is not None and current.fact_parts is not None:
+                carried = {b: p for b, p in current.fact_parts.items() if b not in set(touched_buckets)}
+            # Bucket numbers come back from the written folder names, not by recomputing ``facts``.
+            listed = self.spark.read.parquet(f"{folder}/facts") if _has_files(self.spark, f"{folder}/facts") else None
+            fresh = [] if listed is None else [r["bucket"] for r in listed.select("bucket").distinct().collect()]
+            parts = {**carried, **{b: f"{folder}/facts/bucket={b}" for b in fresh}}
+        else:
+            facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/facts")
         rejects.select("batch_id", "order_id", "reasons").write.mode("errorifexists").parquet(f"{folder}/rejects")
         runs.select(*RUN_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/runs")
         if before_publish is not None:
             before_publish()
-        return self._publish(number, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", epoch)
+        return self._publish(number, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", epoch, parts)
 
     def create_empty(self) -> Snapshot:
         """Commit empty fact, reject and run tables."""

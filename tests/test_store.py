@@ -150,3 +150,23 @@ def test_csv_files_load_end_to_end_and_views_read_the_committed_state(spark, tmp
     assert spark.sql("SELECT count(*) AS n FROM fact_orders").collect()[0].n == 1
     assert spark.sql("SELECT count(*) AS n FROM quality_rejects").collect()[0].n == 1
     assert spark.sql("SELECT order_count FROM operations_kpis").collect()[0].order_count == 1
+
+
+def test_bucketed_store_rewrites_only_touched_buckets_and_ends_the_same(spark):
+    files = Files()
+    files.add(1, [{"order_id": f"A{j}"} for j in range(40)])
+    files.add(2, [{"order_id": "A3", "quantity": "7"}, {"order_id": "B1"}])
+    extracts, rows = files.frames(spark)
+    plain = OrderStore(spark, store_root(spark))
+    bucketed = OrderStore(spark, store_root(spark), buckets=16)
+    ingest_pending(spark, plain, extracts.where("extract_id = 1"), rows)
+    ingest_pending(spark, bucketed, extracts.where("extract_id = 1"), rows)
+    first = bucketed.current().fact_parts
+    ingest_pending(spark, plain, extracts, rows)
+    ingest_pending(spark, bucketed, extracts, rows)
+    second = bucketed.current().fact_parts
+    assert sorted(map(tuple, plain.current().facts(spark).collect())) == sorted(
+        map(tuple, bucketed.current().facts(spark).collect())
+    )
+    carried = [b for b in first if second.get(b) == first[b]]
+    assert len(carried) >= len(first) - 2 and len(second) >= len(first)
