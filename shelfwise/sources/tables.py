@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.schema import FACT_COLUMNS
 
 
+# Inputs with fewer scan splits than this (and than the core count) are spread over all cores.
+SPREAD_BELOW_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the input arrives in fewer splits than that.
 
     A table written as one large row group is scanned by a single task, which
     leaves every other core idle through the scan and the map side of every
-    aggregation; a round-robin repartition pays for itself.  Inputs already
-    split at least that finely are left alone, so on a cluster reading many
-    files this adds no shuffle.
+    aggregation; a round-robin repartition pays for itself.  Only inputs of
+    fewer than ``SPREAD_BELOW_SPLITS`` splits (a few gigabytes at most) are
+    spread, so a large table on a cluster is never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, SPREAD_BELOW_SPLITS):
         return df
     return df.repartition(cores)
 
