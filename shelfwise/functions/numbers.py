@@ -24,7 +24,7 @@ MONEY_INFINITY_PATTERN = r"^[+-]?(?i)(inf|infinity)$"
 
 
 @cache
-def _digit_translation() -> tuple[str, str]:
+def digit_translation() -> tuple[str, str]:
     """Map every non-ASCII decimal digit (Unicode category Nd) to its ASCII digit."""
     source, target = [], []
     for code in range(0x80, 0x110000):
@@ -41,7 +41,7 @@ def ascii_digits(text: Column) -> Column:
 
     Pure ASCII text (as many bytes as characters) is passed through untouched.
     """
-    source, target = _digit_translation()
+    source, target = digit_translation()
     return F.when(F.length(text) == F.octet_length(text), text).otherwise(F.translate(text, source, target))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_iso_date
-from shelfwise.functions.numbers import parse_integer, parse_money
+from shelfwise.functions.numbers import digit_translation, parse_integer, parse_money
 from shelfwise.functions.text import cell_text, is_untrimmed, strip_cell, trim_characters
 from shelfwise.schema import FACT_COLUMNS, INTEGER_COLUMNS, KEY_TEXT_COLUMNS, MONEY_COLUMNS, REQUIRED_COLUMNS
 
@@ -172,3 +172,53 @@ SELECT count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE NOT coalesce(regexp_full_match(batch_id, '[0-9a-f]{{16}}'), false))::BIGINT AS bad_batch_rows
 FROM order_facts
 """
+
+
+def _row_validation_sql() -> str:
+    source, target = digit_translation()
+    trimmed = ",\n               ".join(f"trim(coalesce({c}, ''), {_TRIM}) AS {c}" for c in REQUIRED_COLUMNS)
+    digits = ",\n               ".join(
+        f"replace(translate({c}, {_sql_text(source)}, {_sql_text(target)}), '_', '') AS {c}_digits, "
+        f"regexp_full_match(translate({c}, {_sql_text(source)}, {_sql_text(target)}), '[+-]?[0-9]+(_[0-9]+)*') AS {c}_ok"
+        for c in INTEGER_COLUMNS
+    )
+    number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    codes = ["CASE WHEN len(coalesce(extra_cells, [])) > 0 THEN 'malformed_row' END"]
+    codes += [f"CASE WHEN {c} = '' THEN 'missing_{c}' END" for c in KEY_TEXT_COLUMNS]
+    codes.append(
+        "CASE WHEN NOT regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR substr(order_date, 1, 4) = '0000'"
+        " OR try_strptime(order_date, '%Y-%m-%d') IS NULL THEN 'invalid_order_date' END"
+    )
+    for c in INTEGER_COLUMNS:
+        codes.append(
+            f"CASE WHEN {c}_ok AND regexp_full_match({c}_digits, '-0*[1-9][0-9]*') THEN 'negative_{c}' "
+            f"WHEN NOT {c}_ok OR try_cast({c}_digits AS INTEGER) IS NULL THEN 'invalid_{c}' END"
+        )
+    for c in MONEY_COLUMNS:
+        numeric = f"regexp_full_match({c}, '{number}')"
+        infinite = f"regexp_full_match(lower({c}), '[+-]?(inf|infinity)')"
+        mantissa = f"regexp_extract({c}, '^[+-]?([0-9.]*)', 1)"
+        codes.append(
+            f"CASE WHEN starts_with({c}, '-') AND ({infinite} OR ({numeric} AND regexp_matches({mantissa}, '[1-9]'))) "
+            f"THEN 'negative_{c}' WHEN NOT {numeric} OR try_cast({c} AS DECIMAL(12,2)) IS NULL THEN 'invalid_{c}' END"
+        )
+    checks = ",\n        ".join(codes)
+    return f"""
+WITH trimmed AS (
+    SELECT extract_id, row_no, extra_cells,
+               {trimmed}
+    FROM order_extract_rows
+), parsed AS (
+    SELECT *,
+               {digits}
+    FROM trimmed
+)
+SELECT extract_id, row_no, order_id,
+       list_filter([
+        {checks}
+       ], lambda x: x IS NOT NULL) AS reasons
+FROM parsed
+"""
+
+
+ROW_VALIDATION_SQL = _row_validation_sql()

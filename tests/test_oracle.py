@@ -50,6 +50,7 @@ STATEMENTS = {
     "duplicate_order_ids": quality.DUPLICATE_ORDER_IDS_SQL,
     "duplicate_row_classification": quality.DUPLICATE_ROW_CLASSIFICATION_SQL,
     "fact_integrity_check": quality.FACT_INTEGRITY_CHECK_SQL,
+    "row_validation": quality.ROW_VALIDATION_SQL,
 }
 
 
