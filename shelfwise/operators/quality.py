@@ -174,7 +174,8 @@ FROM order_facts
 """
 
 
-def _row_validation_sql() -> str:
+def _validated_rows_sql() -> str:
+    """CTEs ``trimmed``, ``parsed`` and ``validated``: trimmed cells, typed values and rule codes."""
     source, target = digit_translation()
     trimmed = ",\n               ".join(f"trim(coalesce({c}, ''), {_TRIM}) AS {c}" for c in REQUIRED_COLUMNS)
     digits = ",\n               ".join(
@@ -183,12 +184,13 @@ def _row_validation_sql() -> str:
         for c in INTEGER_COLUMNS
     )
     number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    date_ok = (
+        "regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(order_date, 1, 4) <> '0000'"
+        " AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL"
+    )
     codes = ["CASE WHEN len(coalesce(extra_cells, [])) > 0 THEN 'malformed_row' END"]
     codes += [f"CASE WHEN {c} = '' THEN 'missing_{c}' END" for c in KEY_TEXT_COLUMNS]
-    codes.append(
-        "CASE WHEN NOT regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR substr(order_date, 1, 4) = '0000'"
-        " OR try_strptime(order_date, '%Y-%m-%d') IS NULL THEN 'invalid_order_date' END"
-    )
+    codes.append(f"CASE WHEN NOT ({date_ok}) THEN 'invalid_order_date' END")
     for c in INTEGER_COLUMNS:
         codes.append(
             f"CASE WHEN {c}_ok AND regexp_full_match({c}_digits, '-0*[1-9][0-9]*') THEN 'negative_{c}' "
@@ -203,8 +205,14 @@ def _row_validation_sql() -> str:
             f"THEN 'negative_{c}' WHEN NOT {numeric} OR try_cast({c} AS DECIMAL(12,2)) IS NULL THEN 'invalid_{c}' END"
         )
     checks = ",\n        ".join(codes)
+    typed = ", ".join(
+        [f"{c}" for c in KEY_TEXT_COLUMNS]
+        + [f"CASE WHEN {date_ok} THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS order_date_value"]
+        + [f"try_cast({c}_digits AS INTEGER) AS {c}_value" for c in INTEGER_COLUMNS]
+        + [f"try_cast({c} AS DECIMAL(12,2)) AS {c}_value" for c in MONEY_COLUMNS]
+    )
     return f"""
-WITH trimmed AS (
+trimmed AS (
     SELECT extract_id, row_no, extra_cells,
                {trimmed}
     FROM order_extract_rows
@@ -212,13 +220,42 @@ WITH trimmed AS (
     SELECT *,
                {digits}
     FROM trimmed
-)
-SELECT extract_id, row_no, order_id,
-       list_filter([
+), validated AS (
+    SELECT extract_id, row_no, {typed},
+           list_filter([
         {checks}
-       ], lambda x: x IS NOT NULL) AS reasons
-FROM parsed
+           ], lambda x: x IS NOT NULL) AS reasons
+    FROM parsed
+)"""
+
+
+_LOADABLE_SQL = f"""
+pending AS (
+    SELECT * FROM order_extracts e
+    WHERE NOT EXISTS (SELECT 1 FROM load_runs r WHERE r.extract_id = e.extract_id AND r.status = 'committed')
+), loadable AS (
+    SELECT extract_id, substr(checksum, 1, 16) AS batch_id FROM pending
+    WHERE len(list_filter([{", ".join(f"'{c}'" for c in REQUIRED_COLUMNS)}], lambda x: NOT list_contains(header, x))) = 0
+), repeated AS (
+    SELECT extract_id, order_id FROM validated WHERE order_id <> '' GROUP BY ALL HAVING count(*) >= 2
+), judged AS (
+    SELECT v.*, l.batch_id,
+           CASE WHEN r.order_id IS NOT NULL THEN list_append(v.reasons, 'duplicate_order_id') ELSE v.reasons END AS all_reasons
+    FROM validated v JOIN loadable l USING (extract_id)
+    LEFT JOIN repeated r ON r.extract_id = v.extract_id AND r.order_id = v.order_id
+)"""
+
+ROW_VALIDATION_SQL = f"WITH {_validated_rows_sql()}\nSELECT extract_id, row_no, order_id, reasons FROM validated"
+
+REJECTED_ORDER_ROWS_SQL = f"""WITH {_validated_rows_sql()}, {_LOADABLE_SQL}
+SELECT extract_id, row_no, batch_id, order_id, array_to_string(all_reasons, ',') AS reasons
+FROM judged WHERE len(all_reasons) > 0
 """
 
-
-ROW_VALIDATION_SQL = _row_validation_sql()
+ACCEPTED_ORDER_ROWS_SQL = f"""WITH {_validated_rows_sql()}, {_LOADABLE_SQL}
+SELECT extract_id, row_no, batch_id, order_id, order_date_value AS order_date, store_id, product_id, category,
+       quantity_value AS quantity, unit_price_value AS unit_price, unit_cost_value AS unit_cost,
+       inventory_on_hand_value AS inventory_on_hand, reorder_level_value AS reorder_level,
+       fulfillment_days_value AS fulfillment_days
+FROM judged WHERE len(all_reasons) = 0
+"""

@@ -51,6 +51,8 @@ STATEMENTS = {
     "duplicate_row_classification": quality.DUPLICATE_ROW_CLASSIFICATION_SQL,
     "fact_integrity_check": quality.FACT_INTEGRITY_CHECK_SQL,
     "row_validation": quality.ROW_VALIDATION_SQL,
+    "rejected_order_rows": quality.REJECTED_ORDER_ROWS_SQL,
+    "accepted_order_rows": quality.ACCEPTED_ORDER_ROWS_SQL,
 }
 
 
