@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_iso_date, utc_date
 from shelfwise.functions.text import cell_text, reason_codes
+from shelfwise.operators import quality
 
 
 def _with_reason(df: DataFrame) -> DataFrame:
@@ -114,3 +115,37 @@ SELECT reason, example_rank, batch_id, order_id, reasons FROM (
           FROM (SELECT DISTINCT batch_id, order_id, reasons FROM quality_rejects)))
 WHERE example_rank <= 3
 """
+
+_JUDGED = f"WITH {quality.validated_rows_cte()}, {quality.LOADABLE_ROWS_CTE}"
+
+REJECT_REASON_TREND_SQL = f"""{_JUDGED}
+SELECT (e.received_at AT TIME ZONE 'UTC')::DATE AS received_date, x.reason, count(*)::BIGINT AS rows
+FROM (SELECT extract_id, unnest(list_distinct(all_reasons)) AS reason FROM judged WHERE len(all_reasons) > 0) x
+JOIN order_extracts e USING (extract_id)
+GROUP BY ALL
+"""
+
+REJECT_RATE_BY_SOURCE_SQL = f"""{_JUDGED}
+SELECT e.source_system, count(j.row_no)::BIGINT AS rows,
+       count(j.row_no) FILTER (WHERE len(j.all_reasons) > 0)::BIGINT AS rejected,
+       CASE WHEN count(j.row_no) > 0
+            THEN (count(j.row_no) FILTER (WHERE len(j.all_reasons) > 0))::DOUBLE / count(j.row_no)::DOUBLE END AS reject_rate
+FROM loadable l JOIN order_extracts e USING (extract_id) LEFT JOIN judged j USING (extract_id)
+GROUP BY e.source_system
+"""
+
+LATE_ORDER_LINES_SQL = f"""{_JUDGED}
+SELECT j.extract_id, j.row_no, j.order_id, j.store_id, j.order_date_value AS order_date,
+       ((e.received_at AT TIME ZONE 'UTC')::DATE - j.order_date_value)::INTEGER AS lag_days
+FROM judged j JOIN order_extracts e USING (extract_id)
+WHERE len(j.all_reasons) = 0 AND (e.received_at AT TIME ZONE 'UTC')::DATE - j.order_date_value > 14
+"""
+
+EXTRACT_ARRIVAL_LATENESS_SQL = f"""{_JUDGED}
+SELECT v.extract_id, (p.received_at AT TIME ZONE 'UTC')::DATE AS received_date, count(*)::BIGINT AS rows,
+       count(v.order_date_value)::BIGINT AS dated_rows, min(v.order_date_value) AS min_order_date,
+       max(v.order_date_value) AS max_order_date,
+       ((p.received_at AT TIME ZONE 'UTC')::DATE - min(v.order_date_value))::INTEGER AS max_lag_days
+FROM validated v JOIN pending p USING (extract_id)
+GROUP BY v.extract_id, p.received_at
+"""

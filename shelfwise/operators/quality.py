@@ -174,7 +174,7 @@ FROM order_facts
 """
 
 
-def _validated_rows_sql() -> str:
+def validated_rows_cte() -> str:
     """CTEs ``trimmed``, ``parsed`` and ``validated``: trimmed cells, typed values and rule codes."""
     source, target = digit_translation()
     trimmed = ",\n               ".join(f"trim(coalesce({c}, ''), {_TRIM}) AS {c}" for c in REQUIRED_COLUMNS)
@@ -229,7 +229,7 @@ trimmed AS (
 )"""
 
 
-_LOADABLE_SQL = f"""
+LOADABLE_ROWS_CTE = f"""
 pending AS (
     SELECT * FROM order_extracts e
     WHERE NOT EXISTS (SELECT 1 FROM load_runs r WHERE r.extract_id = e.extract_id AND r.status = 'committed')
@@ -245,14 +245,14 @@ pending AS (
     LEFT JOIN repeated r ON r.extract_id = v.extract_id AND r.order_id = v.order_id
 )"""
 
-ROW_VALIDATION_SQL = f"WITH {_validated_rows_sql()}\nSELECT extract_id, row_no, order_id, reasons FROM validated"
+ROW_VALIDATION_SQL = f"WITH {validated_rows_cte()}\nSELECT extract_id, row_no, order_id, reasons FROM validated"
 
-REJECTED_ORDER_ROWS_SQL = f"""WITH {_validated_rows_sql()}, {_LOADABLE_SQL}
+REJECTED_ORDER_ROWS_SQL = f"""WITH {validated_rows_cte()}, {LOADABLE_ROWS_CTE}
 SELECT extract_id, row_no, batch_id, order_id, array_to_string(all_reasons, ',') AS reasons
 FROM judged WHERE len(all_reasons) > 0
 """
 
-ACCEPTED_ORDER_ROWS_SQL = f"""WITH {_validated_rows_sql()}, {_LOADABLE_SQL}
+ACCEPTED_ORDER_ROWS_SQL = f"""WITH {validated_rows_cte()}, {LOADABLE_ROWS_CTE}
 SELECT extract_id, row_no, batch_id, order_id, order_date_value AS order_date, store_id, product_id, category,
        quantity_value AS quantity, unit_price_value AS unit_price, unit_cost_value AS unit_cost,
        inventory_on_hand_value AS inventory_on_hand, reorder_level_value AS reorder_level,

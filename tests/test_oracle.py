@@ -47,6 +47,10 @@ STATEMENTS = {
     "load_run_history": manifest.LOAD_RUN_HISTORY_SQL,
     "reject_reason_counts": audit.REJECT_REASON_COUNTS_SQL,
     "reject_examples_per_reason": audit.REJECT_EXAMPLES_PER_REASON_SQL,
+    "reject_reason_trend": audit.REJECT_REASON_TREND_SQL,
+    "reject_rate_by_source": audit.REJECT_RATE_BY_SOURCE_SQL,
+    "late_order_lines": audit.LATE_ORDER_LINES_SQL,
+    "extract_arrival_lateness": audit.EXTRACT_ARRIVAL_LATENESS_SQL,
     "duplicate_order_ids": quality.DUPLICATE_ORDER_IDS_SQL,
     "duplicate_row_classification": quality.DUPLICATE_ROW_CLASSIFICATION_SQL,
     "fact_integrity_check": quality.FACT_INTEGRITY_CHECK_SQL,
