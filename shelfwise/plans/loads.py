@@ -388,3 +388,69 @@ __all__ = [
     "upsert",
     "version_chain",
 ]
+
+
+# DuckDB statements of the load outcomes, over tables registered under their names.
+_FACT_LIST = ", ".join(FACT_COLUMNS)
+
+LOADS_CTE = f"""WITH {quality.validated_rows_cte()}, {quality.LOADABLE_ROWS_CTE},
+ordered AS (
+    SELECT extract_id, row_number() OVER (ORDER BY received_at, extract_id) AS load_seq FROM pending
+), accepted AS (
+    SELECT j.order_id, j.batch_id, j.order_date_value AS order_date, j.store_id, j.product_id, j.category,
+           j.quantity_value AS quantity, j.unit_price_value AS unit_price, j.unit_cost_value AS unit_cost,
+           j.inventory_on_hand_value AS inventory_on_hand, j.reorder_level_value AS reorder_level,
+           j.fulfillment_days_value AS fulfillment_days, j.extract_id, o.load_seq
+    FROM judged j JOIN ordered o USING (extract_id)
+    WHERE len(j.all_reasons) = 0
+)"""
+
+
+def facts_after_cte(limit: str) -> str:
+    return f"""{LOADS_CTE},
+newest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY load_seq DESC) AS rn FROM accepted
+        WHERE load_seq <= {limit})
+    WHERE rn = 1
+), final AS (
+    SELECT {_FACT_LIST} FROM order_facts WHERE order_id NOT IN (SELECT order_id FROM newest)
+    UNION ALL
+    SELECT {_FACT_LIST} FROM newest
+)"""
+
+
+ORDER_EXTRACT_INGEST_SQL = facts_after_cte("1e18") + "\nSELECT * FROM final"
+
+FACTS_AS_OF_LOAD_SQL = facts_after_cte("3") + "\nSELECT * FROM final"
+
+_LAST_OF_BATCH = """last_of_batch AS (
+    SELECT batch_id, arg_max(l.extract_id, o.load_seq) AS extract_id
+    FROM loadable l JOIN ordered o USING (extract_id) GROUP BY batch_id
+)"""
+
+_LOG_AFTER = """SELECT batch_id, order_id, reasons FROM quality_rejects WHERE batch_id NOT IN (SELECT batch_id FROM last_of_batch)
+UNION ALL
+SELECT batch_id, order_id, array_to_string(all_reasons, ',')
+FROM judged WHERE len(all_reasons) > 0 AND extract_id IN (SELECT extract_id FROM last_of_batch)"""
+
+REJECT_LOG_AFTER_INGEST_SQL = f"{LOADS_CTE},\n{_LAST_OF_BATCH}\n{_LOG_AFTER}\n"
+
+ORDER_VERSION_HISTORY_SQL = f"""{LOADS_CTE}
+SELECT order_id, count(*)::BIGINT AS writes, arg_min(extract_id, load_seq) AS first_extract_id,
+       arg_max(extract_id, load_seq) AS last_extract_id,
+       order_id IN (SELECT order_id FROM order_facts) AS existed_before
+FROM accepted GROUP BY order_id
+"""
+
+REFRESHED_SCORECARD_SQL = f"""{facts_after_cte("1e18")},
+{_LAST_OF_BATCH},
+log AS ({_LOG_AFTER})
+SELECT count(DISTINCT order_id)::BIGINT AS orders,
+       coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2) AS gross_revenue,
+       coalesce(sum(quantity * (unit_price - unit_cost)), 0)::DECIMAL(38,2) AS gross_margin,
+       count(*) FILTER (WHERE inventory_on_hand <= reorder_level)::BIGINT AS low_stock_lines,
+       coalesce(round(avg(fulfillment_days::DOUBLE) * 100) / 100, 0)::DOUBLE AS average_fulfillment_days,
+       (SELECT count(*) FROM log)::BIGINT AS rejected_records
+FROM final
+"""

@@ -5,6 +5,7 @@ import pytest
 from compare import differences
 from shelfwise import jobs
 from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality
+from shelfwise.plans import loads
 
 STATEMENTS = {
     "operations_kpis": marts.OPERATIONS_KPIS_SQL,
@@ -57,6 +58,11 @@ STATEMENTS = {
     "row_validation": quality.ROW_VALIDATION_SQL,
     "rejected_order_rows": quality.REJECTED_ORDER_ROWS_SQL,
     "accepted_order_rows": quality.ACCEPTED_ORDER_ROWS_SQL,
+    "order_extract_ingest": loads.ORDER_EXTRACT_INGEST_SQL,
+    "facts_as_of_load": loads.FACTS_AS_OF_LOAD_SQL,
+    "reject_log_after_ingest": loads.REJECT_LOG_AFTER_INGEST_SQL,
+    "order_version_history": loads.ORDER_VERSION_HISTORY_SQL,
+    "refreshed_scorecard": loads.REFRESHED_SCORECARD_SQL,
 }
 
 
