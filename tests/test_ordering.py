@@ -1,4 +1,4 @@
-"""Global positions and running totals agree with a sort on the driver, whatever the partitioning."""
+"""Global positions and running totals agree with a plain sort in Python, whatever the partitioning."""
 
 from pyspark.sql import functions as F
 
