@@ -45,18 +45,6 @@ def rounded_mean_days(col: str = "fulfillment_days") -> Column:
     return F.coalesce(two_place_mean(mean_of(total, count)), F.lit(0.0))
 
 
-def with_distinct_orders(grouped_sums, facts, keys: list[str], name: str):
-    """Join a per-group distinct order count onto per-group sums.
-
-    Mixing a distinct count with sums in one aggregation makes Spark carry
-    every sum through a (group, order id) pre-aggregation.  Counting distinct
-    ids in their own narrow aggregation and joining on the group keys keeps
-    the sums in one cheap hash aggregation.  With no keys the count is a
-    scalar subquery.
-    """
-    from pyspark.sql import functions as F
-
-    counts = facts.groupBy(*keys).agg(F.count_distinct("order_id").alias(name))
-    if not keys:
-        return grouped_sums.withColumn(name, counts.scalar())
-    return grouped_sums.join(counts, keys)
+def order_count() -> Column:
+    """Number of orders; the fact table holds every order id once, so that its rows are its orders."""
+    return F.count("order_id")

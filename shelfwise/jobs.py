@@ -23,10 +23,6 @@ from shelfwise.plans.store import OrderStore
 from shelfwise.session import pin, work_dir
 from shelfwise.sources import tables
 
-# Categories the planner's filter selects when no other choice is given.
-DEFAULT_QUEUE_CATEGORIES = ["Home", "Garden", "home"]
-
-
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
     return tables.order_facts(spark, folder)
 
@@ -98,9 +94,8 @@ def line_revenue_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def queue_by_category(spark: SparkSession, folder: str, categories: list[str] | None = None) -> DataFrame:
-    """Reorder queue restricted to the planner's category choice."""
-    chosen = DEFAULT_QUEUE_CATEGORIES if categories is None else categories
-    return marts.queue_by_category(_facts(spark, folder), chosen)
+    """Reorder queue restricted to the planner's category choice; all of it without a choice."""
+    return marts.queue_by_category(_facts(spark, folder), categories)
 
 
 def queue_categories(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import month_start
-from shelfwise.functions.measures import line_margin, line_revenue, money_sum, with_distinct_orders
+from shelfwise.functions.measures import line_margin, line_revenue, money_sum, order_count
 from shelfwise.operators.ordering import with_running_totals
 from shelfwise.schema import MONEY_SUM_TYPE
 
@@ -17,15 +17,13 @@ def _units() -> F.Column:
 
 def daily_store_revenue(facts: DataFrame) -> DataFrame:
     """Per store and order date: lines, distinct orders, units, revenue and margin."""
-    sums = facts.groupBy("store_id", "order_date").agg(
+    return facts.groupBy("store_id", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
+        order_count().alias("orders"),
         _units().alias("units"),
         money_sum(line_revenue()).alias("revenue"),
         money_sum(line_margin()).alias("margin"),
     )
-    return with_distinct_orders(sums, facts, ["store_id", "order_date"], "orders").select(
-        "store_id", "order_date", "lines", "orders", "units", "revenue", "margin"
-    )
 
 
 def category_performance(facts: DataFrame) -> DataFrame:
@@ -89,17 +87,14 @@ def month_over_month_store_growth(facts: DataFrame) -> DataFrame:
 
 def store_category_rollup(facts: DataFrame) -> DataFrame:
     """Revenue and units by store and category, with store subtotals and a grand total."""
-    rolled = facts.rollup("store_id", "category").agg(
-        money_sum(line_revenue()).alias("revenue"),
-        _units().alias("units"),
-        F.grouping_id().alias("__gid"),
-    )
-    level = (
-        F.when(F.col("__gid") == 0, F.lit("store_category"))
-        .when(F.col("__gid") == 1, F.lit("store"))
-        .otherwise(F.lit("total"))
-    )
-    return rolled.select(level.alias("level"), "store_id", "category", "revenue", "units")
+    per_category = facts.groupBy("store_id", "category").agg(money_sum(line_revenue()).alias("revenue"), _units().alias("units"))
+    sums = money_sum(F.col("revenue")).alias("revenue"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")
+    level = lambda name: F.lit(name).alias("level")
+    none = F.lit(None).cast("string")
+    stores = per_category.groupBy("store_id").agg(*sums).select(level("store"), "store_id", none.alias("category"), "revenue", "units")
+    # Without grouping keys there is a total row even over an empty table.
+    total = per_category.agg(*sums).select(level("total"), none.alias("store_id"), none.alias("category"), "revenue", "units")
+    return per_category.select(level("store_category"), "store_id", "category", "revenue", "units").union(stores).union(total)
 
 
 def abc_product_classes(facts: DataFrame) -> DataFrame:

@@ -30,19 +30,20 @@ def weekly_units(facts: DataFrame) -> DataFrame:
 def demand_forecast(facts: DataFrame, alpha: float = 0.3, as_of_week: str | None = None) -> DataFrame:
     """Forecast next week's units per store and product and suggest an order quantity.
 
-    ``as_of_week`` (a Monday, ``YYYY-MM-DD``) ends the history used; by
-    default it is the last week with any sales.  Columns: store_id,
+    ``as_of_week`` (a Monday, ``YYYY-MM-DD``) ends the history used, stock
+    included; by default it is the last week that the table covers up to its
+    Sunday, so that a week just begun does not pass for a weak one.  Columns: store_id,
     product_id, forecast_week, weeks_observed (weeks from the pair's first
     sale through the last week), forecast_units, last_week_units,
     inventory_on_hand, reorder_level and suggested_order_units: the units
     that keep stock at or above the reorder level after the forecast demand.
     """
-    weekly = weekly_units(facts)
     if as_of_week is not None:
-        weekly = weekly.where(F.col("week") <= F.lit(as_of_week).cast("date"))
         last = F.lit(as_of_week).cast("date")
     else:
-        last = weekly.agg(F.max("week")).scalar()
+        last = facts.agg(F.date_sub(F.date_trunc("week", F.date_add(F.max("order_date"), 1)).cast("date"), 7)).scalar()
+    facts = facts.where(F.col("order_date") < F.date_add(last, 7))
+    weekly = weekly_units(facts)
     decay = 1.0 - alpha
     aged = weekly.withColumn("__last", last).withColumn("__age", (F.datediff("__last", "week") / 7).cast("int"))
     per_pair = aged.groupBy("store_id", "product_id").agg(

@@ -18,8 +18,8 @@ from shelfwise.functions.measures import (
     line_margin,
     line_revenue,
     money_sum,
+    order_count,
     rounded_mean_days,
-    with_distinct_orders,
 )
 from shelfwise.operators.ordering import with_position
 
@@ -36,15 +36,13 @@ def line_revenue_margin(facts: DataFrame) -> DataFrame:
 
 def operations_kpis(facts: DataFrame) -> DataFrame:
     """One row of headline KPIs over the whole table; zeros when it is empty."""
-    sums = facts.agg(
+    return facts.agg(
+        order_count().alias("order_count"),
         money_sum(line_revenue()).alias("gross_revenue"),
         money_sum(line_margin()).alias("gross_margin"),
         F.count_if(is_low_stock()).cast("long").alias("low_stock_lines"),
         rounded_mean_days().alias("average_fulfillment_days"),
     )
-    return with_distinct_orders(sums, facts, [], "order_count").select(
-        "order_count", "gross_revenue", "gross_margin", "low_stock_lines", "average_fulfillment_days"
-    )
 
 
 def rejected_record_count(rejects: DataFrame) -> DataFrame:
@@ -59,16 +57,14 @@ def scorecard(facts: DataFrame, rejects: DataFrame) -> DataFrame:
 
 
 def store_performance(facts: DataFrame) -> DataFrame:
-    """Per store: distinct orders, units, revenue, margin, mean fulfillment days and revenue rank."""
-    sums = facts.groupBy("store_id").agg(
+    """Per store: orders, units, revenue, margin, mean fulfillment days and revenue rank."""
+    per_store = facts.groupBy("store_id").agg(
+        order_count().alias("orders"),
         F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units"),
         money_sum(line_revenue()).alias("revenue"),
         money_sum(line_margin()).alias("margin"),
         rounded_mean_days().alias("average_fulfillment_days"),
     )
-    per_store = with_distinct_orders(sums, facts, ["store_id"], "orders").select(
-        "store_id", "orders", "units", "revenue", "margin", "average_fulfillment_days"
-    )
     return with_position(per_store, [F.col("revenue").desc(), F.col("store_id").asc()], "revenue_rank")
 
 

@@ -6,12 +6,10 @@ inside each range, and add the counts and totals of all earlier ranges from a
 table with one row per range, which is small by construction (its size is the
 partition count) and is broadcast.
 
-The input is checkpointed once to the shared checkpoint folder before it is
-range-partitioned.  Upstream work then runs once, the range sampling reads the
-pinned copy, and because the pinned partitions never change and the sort
-keys are a total order, the counting pass and the numbering pass assign the
-same rows to the same ranges in the same order, even if an executor is lost
-in between.
+The rows are written once to the shared work folder after range partitioning
+and sorting, together with their range and their place in it.  The counts of
+the ranges and the positions both come from that copy, so they agree even if
+Spark would sample other range bounds in a second pass.
 """
 
 from __future__ import annotations
@@ -31,10 +29,9 @@ _LOCAL_MASK = (1 << 33) - 1
 def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     spark = df.sparkSession
     parts = shuffle_partitions(spark)
-    pinned = pin(df)
-    ranged = pinned.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     row_id = F.monotonically_increasing_id()
-    return ranged.withColumn(_ROW_ID, row_id).withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), 33))
+    return pin(ranged.withColumn(_ROW_ID, row_id).withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), 33)))
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -126,7 +126,7 @@ def fact_integrity_check(facts: DataFrame) -> DataFrame:
     untrimmed = F.lit(False)
     for c in KEY_TEXT_COLUMNS:
         untrimmed = untrimmed | F.coalesce((F.col(c) == "") | is_untrimmed(c), F.lit(False))
-    bad_batch = ~F.coalesce(F.col("batch_id").rlike("^[0-9a-f]{16}$"), F.lit(False))
+    bad_batch = ~F.coalesce(F.col("batch_id").rlike(r"^[0-9a-f]{16}\z"), F.lit(False))
     return facts.agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("duplicate_ids"),

@@ -23,7 +23,7 @@ from shelfwise.plans import loads
 from shelfwise.plans.store import OrderStore, Snapshot, bucket_of
 from shelfwise.session import pin
 from shelfwise.sources.csv_extracts import MissingColumnsError, fingerprint_files, scan_order_csv
-from shelfwise.schema import COMMITTED, FACT_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS, RUN_SCHEMA
+from shelfwise.schema import COMMITTED, REQUIRED_COLUMNS
 
 
 @dataclass
@@ -92,13 +92,14 @@ def ingest_pending(
     rows: DataFrame,
     files_per_commit: int | None = None,
     before_publish: Callable[[], None] | None = None,
+    base: Snapshot | None = None,
 ) -> IngestResult:
     """Load every pending extract of ``extracts`` (rows in ``rows``) into ``store``.
 
-    The store is created with empty tables when absent.  Returns the final
-    snapshot and the per-extract run summary.
+    The store is created with empty tables when absent, unless ``base`` gives the
+    snapshot to start from.  Returns the final snapshot and the per-extract run summary.
     """
-    snapshot = store.ensure()
+    snapshot = base or store.ensure()
     facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
     # The plan is one row per pending extract; pinning it keeps load numbers fixed for every group.
     plan = pin(load_plan(extracts, runs))
@@ -130,18 +131,18 @@ def seed_if_absent(
     """Create the store and load its first pending extract, only when no store exists yet.
 
     When a snapshot exists nothing is written and it is returned as it is.
-    Otherwise empty fact and reject tables are committed first (with
-    ``prior_runs`` as the run log, when given), then the first pending
-    extract in load order is loaded as one ingest.
+    Otherwise the first pending extract in load order is loaded onto empty
+    tables (with ``prior_runs`` as the run log, when given), and the store comes
+    into being with that one commit; if it fails, the next call starts afresh.
+    Without any pending extract the store is created empty.
     """
     current = store.current()
     if current is not None:
         return current
-    empty = spark.createDataFrame
-    runs = prior_runs if prior_runs is not None else empty([], RUN_SCHEMA)
-    store.commit(empty([], FACT_SCHEMA), empty([], REJECT_SCHEMA), runs)
-    first = load_plan(extracts, runs).where(F.col("load_seq") == 1).select("extract_id")
-    return ingest_pending(spark, store, extracts.join(first, "extract_id", "left_semi"), rows).snapshot
+    base = store.unpublished(prior_runs)
+    first = load_plan(extracts, base.runs(spark)).where(F.col("load_seq") == 1).select("extract_id")
+    loaded = ingest_pending(spark, store, extracts.join(first, "extract_id", "left_semi"), rows, base=base).snapshot
+    return loaded if loaded.number else store.create_empty(prior_runs)
 
 
 def manifest_from_files(scanned: DataFrame, fingerprints: DataFrame, first_id: int = 1) -> DataFrame:
@@ -179,13 +180,15 @@ def ingest_files(spark: SparkSession, store: OrderStore, location: str | list[st
     """
     fingerprints = pin(fingerprint_files(spark, location))
     scanned = pin(scan_order_csv(spark, location, fingerprints))
-    runs = store.ensure().runs(spark)
-    first_id = (runs.agg(F.max("extract_id")).collect()[0][0] or 0) + 1
+    current = store.current()
+    last_id = current.runs(spark).agg(F.max("extract_id")).collect()[0][0] if current else None
+    first_id = (last_id or 0) + 1
     extracts = pin(manifest_from_files(scanned, fingerprints, first_id))
     if strict:
-        refused = header_contract_check(extracts).where(~F.col("accepted")).select("missing_columns").collect()
+        checked = header_contract_check(extracts).where(~F.col("accepted")).join(extracts.select("extract_id", "file_name"), "extract_id")
+        refused = checked.orderBy("extract_id").select("missing_columns", "file_name").limit(1).collect()
         if refused:
-            raise MissingColumnsError(f"Missing columns: {', '.join(refused[0].missing_columns)}")
+            raise MissingColumnsError(f"Missing columns: {', '.join(refused[0].missing_columns)} (in {refused[0].file_name})")
     rows = scanned.join(extracts.select("extract_id", F.col("file_name").alias("file_path")), "file_path").select(
         "extract_id", "row_no", *REQUIRED_COLUMNS, "extra_cells"
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.measures import line_margin, line_revenue, mean_of, two_place_mean, with_distinct_orders
+from shelfwise.functions.measures import line_margin, line_revenue, mean_of, order_count, two_place_mean
 from shelfwise.operators import quality
 from shelfwise.operators.manifest import load_plan
 from shelfwise.operators.marts import reorder_candidates
@@ -134,16 +134,14 @@ def load_deltas(chain: DataFrame) -> DataFrame:
 
 def base_totals(facts: DataFrame) -> DataFrame:
     """One row of additive totals of a fact table."""
-    sums = facts.agg(
+    return facts.agg(
         F.count(F.lit(1)).alias("lines"),
+        order_count().alias("orders"),
         F.coalesce(F.sum(line_revenue()), F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue"),
         F.coalesce(F.sum(line_margin()), F.lit(0)).cast(MONEY_SUM_TYPE).alias("margin"),
         F.count_if(F.col("inventory_on_hand") <= F.col("reorder_level")).cast("long").alias("low"),
         F.coalesce(F.sum(F.col("fulfillment_days").cast("long")), F.lit(0)).alias("days"),
     )
-    return with_distinct_orders(sums, facts, [], "orders").select(
-        "lines", "orders", "revenue", "margin", "low", "days"
-    )
 
 
 def totals_after_each_load(facts: DataFrame, plan: DataFrame, chain: DataFrame) -> DataFrame:

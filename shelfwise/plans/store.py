@@ -1,14 +1,13 @@
 """All-or-nothing snapshots of the fact table, reject log and run log on plain Parquet.
 
 A store is a folder.  Each load writes its three tables into a fresh data
-folder and then publishes one commit record, ``commits/<number>``, naming
-those folders.  Readers take the highest committed number, so a load that
+folder and then publishes one commit record, ``commits/<number>-<unique id>``,
+naming those folders.  Readers take the highest committed number, so a load that
 fails at any point before its commit record is written leaves the previous
 snapshot current, and facts and rejects always change together.  Data folders
 are never reused or overwritten, so a snapshot stays readable while later
-loads run.  One writer per store is assumed; two writers racing for the same
-number make one of them fail, because a commit record is written only if
-absent.
+loads run.  What a publish that broke off has left behind is never read and never
+in the way of the next one.  One writer per store is assumed.
 
 With ``buckets`` set, facts are stored in order-id hash buckets, one folder
 per bucket, and a commit may rewrite only the buckets its new rows touch:
@@ -120,7 +119,7 @@ class OrderStore:
     ) -> Snapshot:
         stored = {str(b): path for b, path in parts.items()} if parts is not None else None
         record = self.spark.createDataFrame([(number, facts, rejects, runs, epoch, stored)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{number:012d}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{number:012d}-{uuid.uuid4().hex}")
         return Snapshot(number, facts, rejects, runs, epoch, parts)
 
     def attach(self, facts_path: str, rejects_path: str, runs_path: str) -> Snapshot:
@@ -168,10 +167,22 @@ class OrderStore:
             before_publish()
         return self._publish(number, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", epoch, parts)
 
-    def create_empty(self) -> Snapshot:
-        """Commit empty fact, reject and run tables."""
+    def unpublished(self, runs: DataFrame | None = None) -> Snapshot:
+        """Write empty tables, with ``runs`` as the run log if given, for a first load to start from.
+
+        Nothing is committed: until that load commits, the store stays absent.
+        """
+        folder = f"{self.root}/data/{0:012d}-{uuid.uuid4().hex}"
+        empty = self.spark.createDataFrame
+        empty([], FACT_SCHEMA).write.parquet(f"{folder}/facts")
+        empty([], REJECT_SCHEMA).write.parquet(f"{folder}/rejects")
+        (empty([], RUN_SCHEMA) if runs is None else runs.select(*RUN_SCHEMA.fieldNames())).write.parquet(f"{folder}/runs")
+        return Snapshot(0, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", None)
+
+    def create_empty(self, runs: DataFrame | None = None) -> Snapshot:
+        """Commit empty fact and reject tables, and an empty run log or the given one."""
         empty = self.spark.createDataFrame
-        return self.commit(empty([], FACT_SCHEMA), empty([], REJECT_SCHEMA), empty([], RUN_SCHEMA))
+        return self.commit(empty([], FACT_SCHEMA), empty([], REJECT_SCHEMA), empty([], RUN_SCHEMA) if runs is None else runs)
 
     def ensure(self) -> Snapshot:
         """The current snapshot, creating empty tables first when the store is absent."""

@@ -46,8 +46,8 @@ def work_dir(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir`` (read from the session,
     then the static configuration, then the context's checkpoint directory).
-    Only when none is set, as in local runs, a private folder is created once
-    per Spark context and reused by every later call.
+    When none is set, a local run gets a private folder, created once per Spark
+    context and reused by every later call; on a cluster that is an error.
     """
     context = spark.sparkContext
     folder = (
@@ -57,6 +57,8 @@ def work_dir(spark: SparkSession) -> str:
         or _checkpoint_root(context.getCheckpointDir())
     )
     if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = tempfile.mkdtemp(prefix="shelfwise-")
         _LOCAL_WORK[id(context)] = folder
     folder = folder.rstrip("/")

@@ -33,7 +33,10 @@ from shelfwise.session import pin
 
 BYTE_ORDER_MARK = "\ufeff"
 _CORRUPT = "__raw"
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted cell, from the start of the cell; a quote further inside a cell is ordinary text.
+_QUOTED = r'(^|,)"(?:[^"]++|"")*+"'
+# One cell of a line that has been given a leading comma.
+_CELL = r',(?:"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 class MissingColumnsError(ValueError):
@@ -80,17 +83,30 @@ def _read_positional(spark: SparkSession, location: str | list[str], width: int)
 
 
 def _cell_count(width: int) -> F.Column:
-    outside_quotes = F.regexp_replace(F.col(_CORRUPT), _QUOTED, "")
+    outside_quotes = F.regexp_replace(F.col(_CORRUPT), _QUOTED, "$1")
     return F.when(F.col(_CORRUPT).isNull(), F.lit(width)).otherwise(F.size(F.split(outside_quotes, ",", -1)))
 
 
+def _cells_of_line(line: F.Column) -> F.Column:
+    """All cells of a raw line, however many, without the quotes around them."""
+
+    def unquoted(cell: F.Column) -> F.Column:
+        inner = F.regexp_replace(cell, r'(?s)^"((?:[^"]++|"")*+)"(.*)$', "$1$2")
+        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(0))
+    return F.transform(found, lambda cell: unquoted(F.substring(cell, 2, 2**31 - 1)))
+
+
 def _records(spark: SparkSession, location: str | list[str], width: int) -> DataFrame:
     """Every record with its file, a scan id, its present cells and its cell count."""
     raw = _read_positional(spark, location, width)
     return raw.select(
         "file_path",
         F.monotonically_increasing_id().alias("__id"),
-        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells"),
+        F.when(_cell_count(width) > width, _cells_of_line(F.col(_CORRUPT)))
+        .otherwise(F.array(*[F.col(f"_c{i}") for i in range(width)]))
+        .alias("cells"),
         _cell_count(width).alias("cell_count"),
     )
 
@@ -132,8 +148,7 @@ def scan_order_csv(
     Returns one row per data line: file_path, row_no (1-based after the
     header), the eleven required cells as untrimmed text (null when the line
     ended before the column or the header lacks it), extra_cells (cells past
-    the header, null when none; only cells within the read width are kept,
-    while over_long is always exact), over_long, and the file's header.
+    the header, all of them, null when none), over_long, and the file's header.
     ``fingerprints`` (from :func:`fingerprint_files`) restores byte-order
     marks; without it a leading mark is lost as Spark drops it.  ``width`` is
     the first guess at the widest header; wider headers are re-read wider.

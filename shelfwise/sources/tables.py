@@ -7,33 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.schema import FACT_COLUMNS
 
 
-# Inputs with fewer scan splits than this (and than the core count) are spread over all cores.
-SPREAD_BELOW_SPLITS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input arrives in fewer splits than that.
-
-    A table written as one large row group is scanned by a single task, which
-    leaves every other core idle through the scan and the map side of every
-    aggregation; a round-robin repartition pays for itself.  Only inputs of
-    fewer than ``SPREAD_BELOW_SPLITS`` splits (a few gigabytes at most) are
-    spread, so a large table on a cluster is never shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= min(cores, SPREAD_BELOW_SPLITS):
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def order_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored order fact table, in stored column order, spread over all cores (see :func:`spread`)."""
-    return spread(read_table(spark, folder, "order_facts").select(*FACT_COLUMNS))
+    """The stored order fact table, in stored column order."""
+    return read_table(spark, folder, "order_facts").select(*FACT_COLUMNS)
 
 
 def quality_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +28,8 @@ def order_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw data rows of pending extracts, one string cell per required column.
-
-    Validation is the heaviest per-row work of the library, so the rows are
-    spread over all cores (see :func:`spread`).
-    """
-    return spread(read_table(spark, folder, "order_extract_rows"))
+    """Raw data rows of pending extracts, one string cell per required column."""
+    return read_table(spark, folder, "order_extract_rows")
 
 
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from shelfwise.schema import RAW_ROW_SCHEMA, REQUIRED_COLUMNS
 
-DEFAULTS = dict(order_date="2026-07-01", store_id="ST-01", product_id="SKU-1", category="Home", quantity="2",
-                unit_price="10", unit_cost="4", inventory_on_hand="50", reorder_level="2", fulfillment_days="1")
+DEFAULTS = dict(order_date="2025-11-14", store_id="ST-31", product_id="SKU-88", category="Garden", quantity="3",
+                unit_price="8.25", unit_cost="5.10", inventory_on_hand="24", reorder_level="6", fulfillment_days="4")
 
 EXTRACT_SCHEMA = T.StructType([
     T.StructField("extract_id", T.LongType()),

@@ -86,3 +86,24 @@ def test_missing_columns_are_named_sorted():
         assert str(error).startswith("Missing columns: category, fulfillment_days, inventory_on_hand")
     else:
         raise AssertionError("header without required columns was accepted")
+
+
+def test_surplus_cells_are_all_kept(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    extra = [f"x{k}" for k in range(98)] + ['"a ""b"", c"', ""]
+    write(folder, "wide.csv", f"{HEADER}\nQ1{',' * 10}{',' + ','.join(extra)}\n")
+    row = scan(spark, folder)[("wide.csv", 1)]
+    assert row.over_long and row.order_id == "Q1"
+    assert list(row.extra_cells) == [f"x{k}" for k in range(98)] + ['a "b", c', ""]
+
+
+def test_quotes_inside_a_cell_and_very_long_quoted_cells(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    long = "y" * 150_000
+    lines = [HEADER, 'Q1,2025-11-14,ST-3,5" tv,6" c,1,2,1,9,3,2', f'Q2,2025-11-14,ST-3,"{long}",Toys,1,2,1,9,3,2,more', 'Q3,2025-11-14,ST-3,5" tv,6" c,1,2,1,9,3,2,more']
+    write(folder, "quotes.csv", "\n".join(lines) + "\n")
+    got = scan(spark, folder)
+    inner, quoted, surplus = (got[("quotes.csv", k)] for k in (1, 2, 3))
+    assert (inner.product_id, inner.category, inner.fulfillment_days, inner.over_long) == ('5" tv', '6" c', "2", False)
+    assert quoted.product_id == long and list(quoted.extra_cells) == ["more"]
+    assert surplus.over_long and list(surplus.extra_cells) == ["more"]

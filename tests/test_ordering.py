@@ -23,3 +23,13 @@ def test_positions_and_totals_match_a_plain_sort(spark):
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "k string")
     assert with_position(df, [F.col("k")], "p").count() == 0
+
+
+def test_positions_are_unique_over_many_rows_with_other_columns(spark):
+    rows = spark.range(120_000).select(
+        (F.xxhash64("id") % 5000).alias("gap"), F.col("id").alias("key"), F.repeat(F.lit("z"), F.pmod("id", F.lit(40)).cast("int")).alias("note")
+    )
+    placed = with_position(rows, [F.col("gap").desc(), F.col("key").asc()], "place")
+    found = placed.select("gap", "key", "place").toPandas().sort_values("place")
+    assert list(found.place) == list(range(1, 120_001))
+    assert list(zip(-found.gap, found.key)) == sorted(zip(-found.gap, found.key))

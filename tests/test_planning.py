@@ -18,7 +18,7 @@ def facts(spark, lines):
 
 
 def test_steady_weekly_demand_is_forecast_as_is(spark):
-    start = dt.date(2026, 6, 1)  # a Monday
+    start = dt.date(2026, 6, 7)  # a Sunday, so that the last week is whole
     lines = [("ST-1", "P1", start + dt.timedelta(weeks=w), 7, 30) for w in range(6)]
     out = demand.demand_forecast(facts(spark, lines)).collect()[0]
     assert out.forecast_units == pytest.approx(7.0)
@@ -27,7 +27,7 @@ def test_steady_weekly_demand_is_forecast_as_is(spark):
 
 
 def test_weeks_without_sales_count_as_zero(spark):
-    start = dt.date(2026, 6, 1)
+    start = dt.date(2026, 6, 7)
     lines = [("ST-1", "P1", start, 10, 3), ("ST-1", "P1", start + dt.timedelta(weeks=2), 10, 3)]
     out = demand.demand_forecast(facts(spark, lines), alpha=0.5).collect()[0]
     weights = [0.25, 0.5, 1.0]
@@ -54,3 +54,12 @@ def test_segments_cover_every_store_and_are_numbered_by_revenue(spark):
     assert len(out) == 8
     by_store = {r.store_id: r.segment for r in out}
     assert {by_store[f"ST-{s}"] for s in range(4)} == {1} and {by_store[f"ST-{s}"] for s in range(4, 8)} == {2}
+
+
+def test_a_week_just_begun_and_later_stock_do_not_count(spark):
+    sunday = dt.date(2026, 6, 7)
+    lines = [("ST-1", "P1", sunday + dt.timedelta(weeks=w), 8, 30) for w in range(3)]
+    whole = demand.demand_forecast(facts(spark, lines)).collect()
+    begun = lines + [("ST-1", "P1", sunday + dt.timedelta(days=15), 1, 2)]
+    assert demand.demand_forecast(facts(spark, begun)).collect() == whole
+    assert demand.demand_forecast(facts(spark, begun), as_of_week="2026-06-15").collect()[0].inventory_on_hand == 30

@@ -13,29 +13,27 @@ from shelfwise.plans.store import OrderStore
 
 def test_exports_escape_markup_and_keep_money_exact(spark):
     # Store and product names carrying markup are made up for the test.
-    rows = [{"order_id": "A1", "store_id": "<b>ST</b>", "product_id": "x&'y\"", "quantity": "1", "unit_price": "10.10",
-             "unit_cost": "14.60", "inventory_on_hand": "1", "reorder_level": "5"},
-            {"order_id": "A2", "store_id": "ST-02", "quantity": "2", "unit_price": "10", "unit_cost": "4"}]
+    rows = [{"order_id": "R1", "store_id": "Kiosk <7>", "product_id": 'mug "A" & co', "quantity": "4", "unit_price": "2.35",
+             "unit_cost": "3.05", "inventory_on_hand": "2", "reorder_level": "9", "fulfillment_days": "3"},
+            {"order_id": "R2", "store_id": "ST-58", "quantity": "7", "unit_price": "6.15", "unit_cost": "1.90"}]
     store = OrderStore(spark, store_root(spark))
     extracts, raw = Files().add(1, rows).frames(spark)
     snapshot = ingest_pending(spark, store, extracts, raw).snapshot
     facts, rejects = snapshot.facts(spark), snapshot.rejects(spark)
 
     docs = {(r.dataset, r.position): json.loads(r.document) for r in reports.dashboard_documents(facts, rejects).collect()}
-    assert docs[("metrics", 1)]["gross_revenue"] == "30.10" and docs[("metrics", 1)]["gross_margin"] == "7.50"
-    assert docs[("stores", 2)]["margin"] == "-4.50" and docs[("stores", 2)]["store_id"] == "<b>ST</b>"
-    assert Decimal(docs[("stores", 1)]["revenue"]) == Decimal("20.00")
-    assert docs[("reorder_queue", 1)]["product_id"] == "x&'y\""
-    out = tempfile.mkdtemp(prefix="export-")
-    target = os.path.join(out, "nested", "dashboard")
-    reports.export_dashboard(reports.dashboard_documents(facts, rejects), target)
-    reports.export_dashboard(reports.dashboard_documents(facts, rejects), target)
-    lines = spark.read.text(f"{target}/stores").collect()
-    assert len(lines) == 2
+    assert docs[("metrics", 1)]["gross_revenue"] == "52.45" and docs[("metrics", 1)]["gross_margin"] == "26.95"
+    assert docs[("stores", 2)]["margin"] == "-2.80" and docs[("stores", 2)]["store_id"] == "Kiosk <7>"
+    assert Decimal(docs[("stores", 1)]["revenue"]) == Decimal("43.05")
+    assert docs[("reorder_queue", 1)]["product_id"] == 'mug "A" & co'
+    target = os.path.join(tempfile.mkdtemp(prefix="export-"), "nested", "dashboard")
+    for _ in range(2):
+        reports.export_dashboard(reports.dashboard_documents(facts, rejects), target)
+    assert spark.read.text(f"{target}/stores").count() == 2
 
     html = {(r.section, r.position): r.html for r in reports.report_rows(facts).collect()}
-    assert html[("stores", 2)] == "<tr><td>&lt;b&gt;ST&lt;/b&gt;</td><td>1</td><td>1</td><td>$10.10</td><td>$-4.50</td><td>1.00 days</td></tr>"
+    assert html[("stores", 2)] == "<tr><td>Kiosk &lt;7&gt;</td><td>1</td><td>4</td><td>$9.40</td><td>$-2.80</td><td>3.00 days</td></tr>"
     assert html[("reorder_queue", 1)] == (
-        "<tr><td>&lt;b&gt;ST&lt;/b&gt;</td><td>x&amp;&#x27;y&quot;</td><td>Home</td><td>1</td><td>5</td><td>1</td>"
+        "<tr><td>Kiosk &lt;7&gt;</td><td>mug &quot;A&quot; &amp; co</td><td>Garden</td><td>2</td><td>9</td><td>4</td>"
         "<td><span class='risk'>Reorder</span></td></tr>"
     )

@@ -3,18 +3,17 @@
 import pytest
 from pyspark.sql import Row
 
+from scenario import DEFAULTS
 from shelfwise.operators import quality
 from shelfwise.schema import RAW_ROW_SCHEMA, REQUIRED_COLUMNS
 
-GOOD = dict(order_id="A1", order_date="2026-07-01", store_id="ST-01", product_id="SKU-1", category="Home",
-            quantity="2", unit_price="10", unit_cost="4", inventory_on_hand="50", reorder_level="2",
-            fulfillment_days="1")
+GOOD = dict(order_id="K1", **DEFAULTS)
 
 
 def rows(spark, *overrides, extract_id=1):
     data = []
     for i, change in enumerate(overrides, start=1):
-        cells = dict(GOOD, order_id=f"A{i}")
+        cells = dict(GOOD, order_id=f"K{i}")
         cells.update(change)
         data.append(Row(extract_id=extract_id, row_no=i, **{c: cells.get(c) for c in REQUIRED_COLUMNS},
                         extra_cells=cells.get("extra_cells")))
@@ -27,8 +26,8 @@ def reasons_of(spark, *overrides):
 
 
 def test_reason_order_is_fixed(spark):
-    got = reasons_of(spark, {"order_id": "", "quantity": "-1", "inventory_on_hand": "x"})
-    assert got == [["missing_order_id", "negative_quantity", "invalid_inventory_on_hand"]]
+    got = reasons_of(spark, {"fulfillment_days": "-3", "unit_cost": "free", "reorder_level": "", "category": "\t", "order_date": "14.11.2025"})
+    assert got == [["missing_category", "invalid_order_date", "invalid_reorder_level", "negative_fulfillment_days", "invalid_unit_cost"]]
 
 
 def test_money_rules_come_after_all_integers(spark):
@@ -80,9 +79,10 @@ def test_blank_keys_each_get_their_code(spark):
     assert got == [["missing_store_id"], ["missing_product_id"], ["missing_category"], []]
 
 
-def test_every_copy_of_a_repeated_id_is_rejected(spark):
-    got = reasons_of(spark, {"order_id": "A1"}, {"order_id": "A1", "quantity": "9"}, {"order_id": "A2"})
-    assert got == [["duplicate_order_id"], ["duplicate_order_id"], []]
+def test_all_versions_of_an_id_sent_several_times_are_rejected(spark):
+    sent = ["W-20", "W-3", "W-20", "W-31", "W-20\u2003", "W-3"]
+    got = reasons_of(spark, *[{"order_id": k, "inventory_on_hand": str(n)} for n, k in enumerate(sent)])
+    assert got == [["duplicate_order_id"]] * 3 + [[]] + [["duplicate_order_id"]] * 2
 
 
 def test_invalid_row_makes_its_valid_twin_a_duplicate(spark):
