@@ -20,10 +20,14 @@ LANE_BYTES = 512
 
 @dataclass(frozen=True)
 class Automaton:
-    """``following[state * 256 + byte]`` is the next state, ``ends[state]`` a bit per pattern; state 0 is the start."""
+    """``following[state * 256 + byte]`` is the next state, ``ends[state]`` a bit per pattern; state 0 is the start.
+
+    Texts are never cut between two bytes of ``joined``, so that what follows a match in these bytes stays with it.
+    """
 
     following: np.ndarray
     ends: np.ndarray
+    joined: np.ndarray
 
     @cached_property
     def cuts(self) -> np.ndarray:
@@ -39,6 +43,7 @@ class Automaton:
         free = np.stack([(columns[columns[:, k]] == columns[0]).all(0) for k in range(columns.shape[1])])
         free = free[classes.ravel()][:, classes.ravel()]
         free[:, 128:192] = False
+        free[np.ix_(self.joined, self.joined)] = False
         return free.ravel()
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +141,7 @@ def _byte_set(name: str, value, any_case: bool) -> np.ndarray:
     return allowed
 
 
-def compile_patterns(patterns: list[bytes]) -> Automaton:
+def compile_patterns(patterns: list[bytes], joined: bytes = b"") -> Automaton:
     """Combine up to 16 patterns of literals, sets, groups, alternatives and repeats."""
     builder, last = _Builder(), {}
     for bit, pattern in enumerate(patterns):
@@ -159,7 +164,7 @@ def compile_patterns(patterns: list[bytes]) -> Automaton:
         rows.append(row)
     following = np.array(rows)
     ends = np.array([sum({last.get(s, 0) for s in subset}) for subset in waiting], np.uint16)
-    return Automaton(*_merged(following, ends, classes.ravel()))
+    return Automaton(*_merged(following, ends, classes.ravel()), np.isin(np.arange(256), list(joined)))
 
 
 def _merged(following: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from shelfwise.llm.texts import slices
 
 @dataclass(frozen=True)
 class Rule:
-    """``sign`` is what the automaton looks for: it occurs in every span, and its rules' bytes cover those of all spans.  ``span`` finds the leftmost spans that do not
+    """``sign`` is what the automaton looks for: it occurs in every span, and only ``TAIL`` characters follow it there.  ``span`` finds the leftmost spans that do not
     overlap; those whose ``group`` is shorter than ``least`` characters are dropped."""
 
     kind: str
@@ -37,7 +37,7 @@ RULES = (
     Rule("assign", _ASSIGNMENT + rb"[A-Za-z0-9+/_.=-]{8}", _ASSIGNMENT + rb"([A-Za-z0-9+/_.=-]+)", 2, 8),
     Rule("access", rb"AKIA[A-Z0-9]{12}", rb"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", rb"[0-9a-f]{32}", rb"[0-9a-f]+", 0, 32),
-    Rule("private_key", rb"-----BEGIN ", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host", rb"gh[opsur]_", rb"gh[opsur]_[A-Za-z0-9]+", 0, 40),
     Rule("chat", rb"xox[abprs]-", rb"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("maps", rb"AIza", rb"AIza[A-Za-z0-9_-]+", 0, 39),
@@ -50,9 +50,13 @@ SCAN_BYTES = 8 << 20
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
+# Characters with which a span can go on after its sign.
+TAIL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+
+
 @cache
 def _automaton() -> Automaton:
-    return compile_patterns([rule.sign for rule in RULES])
+    return compile_patterns([rule.sign for rule in RULES], TAIL)
 
 
 _spans_of = [re.compile(rule.span) for rule in RULES]
@@ -130,8 +134,8 @@ def secrets_of_documents(documents: DataFrame) -> DataFrame:
     A null or empty text has none.  Offsets count code points; ends are exclusive.
     """
     spans = F.col("found")
-    count = {kind: F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long") for kind in BASE_KINDS}
-    base = F.filter(spans, lambda s: s["kind"].isin(*BASE_KINDS))
+    of_kinds = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    count = {kind: F.size(of_kinds(kind)).cast("long") for kind in BASE_KINDS}
     return documents.select("doc_id", secrets("text").alias("found")).select(
-        "doc_id", *[c.alias(f"n_{kind}") for kind, c in count.items()], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans")
+        "doc_id", *[c.alias(f"n_{kind}") for kind, c in count.items()], F.sha2(_listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"), _listed(spans).alias("spans")
     )
