@@ -46,7 +46,7 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 # Text scanned side by side in one go.
-SCAN_BYTES = 8 << 20
+SCAN_BYTES = 2 << 20
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 
 from shelfwise.llm.texts import SPACES, TextSlice, rolling_sums, slices, span_hashes
 
-SLOTS = 1 << 22
-MOST_PIECES = 2_000_000
+SLOTS = 1 << 21
+MOST_PIECES = 1_000_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -114,7 +114,7 @@ class Encoder:
         if self.known > MOST_PIECES:
             self.forget()
         hashes = span_hashes(rolling_sums(self.fold[part.data]), starts, ends)
-        slots = (hashes >> np.uint64(42)).astype(np.int64)
+        slots = (hashes >> np.uint64(43)).astype(np.int64)
         entries = self.entries[slots]
         missing = np.flatnonzero(self.hashes[slots] != hashes)
         if len(missing):
