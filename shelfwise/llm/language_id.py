@@ -144,8 +144,11 @@ def logistic_bits(x: np.ndarray, targets: np.ndarray, steps: int = 300, rate: fl
 
 
 def identify(model: LanguageModel) -> Callable[[str], Column]:
-    """Column function: ``identify(model)("text")`` gives struct(lang, score, ambiguous)."""
-    return F.arrow_udf(model.predict, PREDICTION)
+    """Column function: ``identify(model)("text")`` gives struct(lang, score, ambiguous).
+
+    Spark would run a deterministic function once for each use of its column, in a Python process each.
+    """
+    return F.arrow_udf(model.predict, PREDICTION).asNondeterministic()
 
 
 def documents_by_language(documents: DataFrame) -> DataFrame:
