@@ -20,9 +20,10 @@ from shelfwise.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language stays ambiguous; ``lang`` becomes the language found
     where it was missing."""
-    found = language_id.identify(language_id.fit(docs))("text")
-    clear = (found["lang"] != language_id.UNDETERMINED) & ~found["ambiguous"]
-    return docs.filter(clear) if "lang" not in docs.columns else docs.withColumn("lang", F.coalesce("lang", F.when(clear, found["lang"]))).filter(clear)
+    name = f"language_{uuid.uuid4().hex}"
+    found = docs.withColumn(name, language_id.identify(language_id.fit(docs))("text"))
+    clear = found.filter((F.col(name)["lang"] != language_id.UNDETERMINED) & ~F.col(name)["ambiguous"])
+    return clear.withColumn("lang", F.coalesce("lang", F.col(name)["lang"])).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
