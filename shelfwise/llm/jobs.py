@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import (
-    language_id, mixing, near_duplicates, packing, perplexity, pseudo_likelihood, secret_scan, similar_vectors, token_files,
+    language_id, mixing, near_duplicates, packing, perplexity, pseudo_likelihood, repeated_passages, secret_scan,
+    similar_vectors, token_files,
 )
 from shelfwise.sources.tables import read_table
 
@@ -15,6 +16,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return perplexity.quality_of_documents(read_table(spark, folder, "documents"))
 
 
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages of 400 bytes that stand in more than one place."""
+    return repeated_passages.repeated_passages_of_documents(read_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2,048."""
     return packing.pack_documents(read_table(spark, folder, "documents"))
