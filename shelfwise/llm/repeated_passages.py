@@ -15,6 +15,7 @@ sorted themselves.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import TextSlice, mix, rolling_sums, slices, span_hashes
-from shelfwise.session import pin
+from shelfwise.session import pin, shuffle_partitions, work_dir
 
 PASSAGE_BYTES = 400
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Text whose samples are sorted together in one task.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
+# The most parts that Spark lets a bucketed table have.
+MOST_PARTS = 100_000
 
 # Perfect difference sets by period: every remainder but 0 is the difference of exactly one pair.
 COVERS = {
@@ -42,11 +45,11 @@ COVERS = {
 # that differ around it; found again, but in other surroundings.
 ALONE, SAME, EXAMPLE, OPEN = range(4)
 
-_NAME_BYTES, _DETAIL_BYTES = 5, 7
+_NAME_BYTES, _DETAIL_BYTES = 4, 7
 _LEFT, _RIGHT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 _OTHER_BYTES = np.random.default_rng(11).permutation(256).astype(np.uint8)
 
-BLOCKS = "block long, n_bytes long, doc_ids array<long>, offsets array<long>, data binary"
+BLOCKS = "block long, doc_ids array<long>, offsets array<long>, data binary"
 KEYS = "bucket long, block long, keys binary"
 RANKS = "bucket long, block long, ranks binary"
 KEPT = "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
@@ -196,12 +199,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in slices(batch.column(1), BLOCK_BYTES, batch.num_rows):
-            row = [number, len(part.data), batch.column(0)[part.first : part.last].to_pylist(), part.offsets, part.data.tobytes()]
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], ["block", "n_bytes", "doc_ids", "offsets", "data"])
+            row = [number, batch.column(0)[part.first : part.last].to_pylist(), part.offsets, part.data.tobytes()]
+            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], ["block", "doc_ids", "offsets", "data"])
             number += 1
 
 
+def _stored_blocks(documents: DataFrame, parts: int) -> DataFrame:
+    """Blocks of whole texts, stored in buckets by number: joins on it never move the texts again."""
+    spark, name = documents.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+    blocks = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, BLOCKS)
+    writer = blocks.write.bucketBy(parts, "block").option("path", f"{work_dir(spark)}/{name}").option("compression", "zstd")
+    writer.saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay, and the frame knows them
+    return stored
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[tuple[pa.RecordBatch, int, Passages]]:
     for batch in batches:
         for k in range(batch.num_rows):
@@ -229,9 +243,9 @@ def without_repeated_passages(documents: DataFrame, width: int = PASSAGE_BYTES)
     text or another; all copies go, the first as well.  Strings never run from one text into the next.  Null texts
     count as empty, and every row is a text of its own, even where ids repeat or are null.
     """
-    blocks = pin(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, BLOCKS))
-    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(total / BUCKET_BYTES))
+    blocks = _stored_blocks(documents, min(MOST_PARTS, max(buckets, shuffle_partitions(documents.sparkSession))))
 
     def sample_keys(batches):
         for batch, k, passages in _read_blocks(batches, width, buckets):
