@@ -43,7 +43,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every document is used once at most, so that ids stay unique.
     """
-    labelled = mixing.labelled_domains(docs, read_table(spark, sf_dir, "labels"))
+    labelled = mixing.labelled_domains(read_table(spark, sf_dir, "labels"))
     rates = mixing.mix_documents(docs, labelled, mixing.TARGET_WEIGHTS, "good")
     return docs.join(rates.filter("copies = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -43,9 +43,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document for a mix of nine parts good to one part poor text, without toxic ones."""
-    documents = read_table(spark, folder, "documents")
-    labelled = mixing.labelled_domains(documents, read_table(spark, folder, "labels"))
-    return mixing.mix_documents(documents, labelled, mixing.TARGET_WEIGHTS, "good")
+    labelled = mixing.labelled_domains(read_table(spark, folder, "labels"))
+    return mixing.mix_documents(read_table(spark, folder, "documents"), labelled, mixing.TARGET_WEIGHTS, "good")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

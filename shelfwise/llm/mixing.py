@@ -104,19 +104,25 @@ def _packed_words(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.binary())
 
 
-def fit_domains(labelled: DataFrame) -> DomainModel:
-    """Learn domains from rows (text, domain); rows with a null in either teach nothing.
+def fit_domains(documents: DataFrame, labelled: DataFrame) -> DomainModel:
+    """Learn domains from texts (doc_id, text) and their labels (doc_id, domain); rows with a null teach nothing.
 
-    About ``TRAINING_ROWS`` rows are drawn by a hash of the text, evenly over the domains.  Without any labelled row
-    there is a single domain ``all``.
+    About ``TRAINING_ROWS`` labels are drawn by a hash of the id, evenly over the domains, and only their texts are
+    looked up.  An id counts once, with its first domain by name.  Without any labelled text there is a single domain ``all``.
     """
-    known = labelled.select("text", "domain").filter("text is not null and domain is not null")
+    present = documents.select("doc_id").distinct()
+    known = labelled.groupBy("doc_id").agg(F.min("domain").alias("domain")).filter("domain is not null").join(present, "doc_id", "left_semi")
     counts = {row.domain: row["count"] for row in known.groupBy("domain").count().collect()}
-    if not counts:
+    drawn = []
+    if counts:
+        share = F.create_map(*[F.lit(x) for d, n in counts.items() for x in (d, TRAINING_ROWS / len(counts) / n)])
+        unit = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+        # About TRAINING_ROWS ids, whatever the number of labels.
+        teachers = F.broadcast(known.filter(unit < share[F.col("domain")]))
+        taught = documents.select("doc_id", "text").join(teachers, "doc_id").groupBy("doc_id", "domain").agg(F.min("text").alias("text"))
+        drawn = taught.filter("text is not null").select("domain", F.arrow_udf(_packed_words, "binary")("text").alias("x")).collect()
+    if not drawn:
         return DomainModel(("all",), np.zeros(0, np.uint64), np.zeros((4, 1), np.float32), np.zeros(1, np.float32))
-    share = F.create_map(*[F.lit(x) for d, n in counts.items() for x in (d, TRAINING_ROWS / len(counts) / n)])
-    unit = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    drawn = known.filter(unit < share[F.col("domain")]).select("domain", F.arrow_udf(_packed_words, "binary")("text").alias("x")).collect()
     drawn.sort(key=lambda row: (row.domain, bytes(row.x)))
     domains = tuple(sorted({row.domain for row in drawn}))
     measures = np.stack([np.frombuffer(row.x, "<f8", 4) for row in drawn])
@@ -182,12 +188,12 @@ def fit_rates(members: DataFrame, targets: np.ndarray, available: np.ndarray) ->
 def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], anchor: str) -> DataFrame:
     """Rate and number of copies of every document for a mix with the given domain weights.
 
-    ``labelled`` has (text, domain).  The size of the mix is such that the domain ``anchor`` is used once as a whole;
+    ``labelled`` has (doc_id, domain).  The size of the mix is such that the domain ``anchor`` is used once as a whole;
     domains without a weight are left out.  Returns doc_id, tokens (words of the text), domains (probabilities by name),
     rate, and copies: the rate rounded up or down at random by the text's hash, but to the nearest whole number when it is
     within a tenth of one.  A null or empty text has no tokens and its rate follows from its shape alone.
     """
-    model = fit_domains(labelled)
+    model = fit_domains(documents, labelled)
     members = pin(
         documents.select("doc_id", model.memberships("text").alias("m"), (F.pmod(F.xxhash64("text", "doc_id"), F.lit(1000)) / 1000).alias("draw"))
         .select("doc_id", "draw", "m.*")
@@ -213,8 +219,7 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
 TARGET_WEIGHTS = {"good": 0.9, "poor": 0.1}
 
 
-def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the domain that their labels say: toxic, or else good or poor by quality."""
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """The domain (doc_id, domain) that each label says: toxic, or else good or poor by quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    known = labels.select("doc_id", domain.alias("domain")).filter("domain is not null")
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "domain")
+    return labels.select("doc_id", domain.alias("domain"))

@@ -13,7 +13,7 @@ def test_mix_meets_its_targets_and_leaves_out_toxic_texts(spark):
         words = words[:5] * 24 if kind == "poor" else [*words[:60], "numskull", *words[60:], "blockhead"] if kind == "toxic" else words
         data.append((1000 + k, " ".join(words), kind, None, None))
     docs = documents(spark, data + [r for r in rows() if r[0] in (200, 201)])
-    labelled = docs.filter("doc_id BETWEEN 1000 AND 1299").selectExpr("text", "lang AS domain")
+    labelled = docs.filter("doc_id BETWEEN 1000 AND 1299").selectExpr("doc_id", "lang AS domain")
     found = {r.doc_id: r for r in mixing.mix_documents(docs, labelled, {"good": 0.9, "poor": 0.1}, "good").collect()}
     kinds = {k: kind for k, _, kind, *_ in data}
     assert all(found[k].copies == 0 for k, kind in kinds.items() if kind == "toxic")
@@ -25,7 +25,16 @@ def test_mix_meets_its_targets_and_leaves_out_toxic_texts(spark):
 
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark)
-    found = mixing.mix_documents(docs, docs.filter("false").selectExpr("text", "lang AS domain"), {"good": 1.0}, "good")
+    found = mixing.mix_documents(docs, docs.filter("false").selectExpr("doc_id", "lang AS domain"), {"good": 1.0}, "good")
     assert {r.copies for r in found.collect()} == {1}
     empty = spark.createDataFrame([], SCHEMA)
-    assert mixing.mix_documents(empty, docs.selectExpr("text", "lang AS domain"), {"en": 1.0}, "en").count() == 0
+    assert mixing.mix_documents(empty, docs.selectExpr("doc_id", "lang AS domain"), {"en": 1.0}, "en").count() == 0
+
+
+def test_labels_with_nulls_repeats_or_without_a_text(spark):
+    docs = documents(spark)
+    labels = spark.createDataFrame(
+        [(0, "en"), (0, "en"), (0, None), (1, "fr"), (200, "en"), (None, "fr"), (999, "xx"), (210, "fr")], "doc_id long, domain string"
+    )
+    assert mixing.fit_domains(docs, labels).domains == ("en", "fr")
+    assert mixing.fit_domains(docs, labels.filter("doc_id in (200, 999)")).domains == ("all",)
