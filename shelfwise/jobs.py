@@ -408,8 +408,6 @@ def kpis_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.kpis_after_each_load(_facts(spark, folder), plan, loads.accepted_rows(classified))
 
 
-
-
 # ---- exports -----------------------------------------------------------------------------
 
 

@@ -1,9 +1,9 @@
 """Stock and fulfillment views over the order fact table.
 
 Per store-and-product sequences are the skew risk here: one pair can hold a
-large share of all lines.  Ordered views therefore work in two levels: lines
-are ordered within one (store, product, day), and days are ordered over the
-pair's one-row-per-day summary, so no task ever holds a whole hot pair.
+large share of all lines.  Lines are therefore ordered in ranges that may cut
+through a pair, and days over the pair's one-row-per-day summary, so no task
+ever holds a whole hot pair.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import is_low_stock, line_revenue, money_sum
 from shelfwise.operators.manifest import batch_id_of
+from shelfwise.operators.ordering import with_previous
 
 PAIR = ["store_id", "product_id"]
 PAIR_DAY = ["store_id", "product_id", "order_date"]
@@ -21,28 +22,15 @@ PAIR_DAY = ["store_id", "product_id", "order_date"]
 def stock_position_changes(facts: DataFrame) -> DataFrame:
     """Every line with the stock of the line just before it for the same store and product.
 
-    Lines are ordered by date, then order id as text.  The previous line of a
-    day's first line is the last line of the pair's previous active day.
+    Lines are ordered by date, then order id as text.
     """
     lines = facts.select("order_id", *PAIR_DAY, "inventory_on_hand")
-    in_day = Window.partitionBy(*PAIR_DAY).orderBy("order_id")
-    within = lines.withColumn("__first", F.row_number().over(in_day) == 1).withColumn(
-        "__prev_in_day", F.lag("inventory_on_hand").over(in_day)
-    )
-    day_last = lines.groupBy(*PAIR_DAY).agg(F.max_by("inventory_on_hand", "order_id").alias("__day_last"))
-    by_day = Window.partitionBy(*PAIR).orderBy("order_date")
-    prev_day = day_last.select(*PAIR_DAY, F.lag("__day_last").over(by_day).alias("__prev_day_last"))
-    previous = F.when(F.col("__first"), F.col("__prev_day_last")).otherwise(F.col("__prev_in_day"))
-    return (
-        within.join(prev_day, PAIR_DAY)
-        .withColumn("previous_on_hand", previous)
-        .select(
-            "order_id",
-            *PAIR_DAY,
-            "inventory_on_hand",
-            "previous_on_hand",
-            (F.col("inventory_on_hand") - F.col("previous_on_hand")).alias("change"),
-        )
+    return with_previous(lines, PAIR, ["order_date", "order_id"], "inventory_on_hand", "previous_on_hand").select(
+        "order_id",
+        *PAIR_DAY,
+        "inventory_on_hand",
+        "previous_on_hand",
+        (F.col("inventory_on_hand") - F.col("previous_on_hand")).alias("change"),
     )
 
 

@@ -51,6 +51,24 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFram
     )
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the ``value`` of the row just before in ``order`` among those with the same ``keys``, null for the first.
+
+    Ranges are cut by keys and order together, so the rows of a single key may
+    span many tasks.  ``keys`` and ``order`` together must be unique.
+    """
+    ranged = _ranged(df, [F.col(c).asc() for c in (*keys, *order)])
+    row = F.struct(*keys, F.col(value).alias("__value"))
+    last = ranged.groupBy(_RANGE).agg(F.max_by(row, _ROW_ID).alias("__last"))
+    carried = last.select(_RANGE, F.lag("__last").over(Window.orderBy(_RANGE)).alias("__carried"))
+    inside = F.lag(row).over(Window.partitionBy(_RANGE).orderBy(_ROW_ID))
+    out = ranged.join(F.broadcast(carried), _RANGE).withColumn("__before", F.coalesce(inside, F.col("__carried")))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"__before.{key}"))
+    return out.withColumn(name, F.when(same, F.col("__before.__value"))).drop(_ROW_ID, _RANGE, "__carried", "__before")
+
+
 def with_running_totals(
     df: DataFrame, order: Sequence[Column], totals: dict[str, str], position_name: str | None = None
 ) -> DataFrame:

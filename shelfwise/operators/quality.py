@@ -84,11 +84,13 @@ def with_duplicate_rule(parsed: DataFrame, duplicates: DataFrame) -> DataFrame:
 
     The repeated-id table has one row per (extract, id), so the join is
     many-to-one; adaptive execution splits a hot id's partition if needed.
+    Blank ids never repeat: their row number keeps them from all meeting in one task.
     """
-    flagged = duplicates.select("extract_id", "order_id", F.lit(True).alias("__dup"))
-    joined = parsed.join(flagged, ["extract_id", "order_id"], "left")
+    spread = F.when(F.col("order_id") == "", F.col("row_no")).otherwise(0)
+    flagged = duplicates.select("extract_id", "order_id", F.lit(0).alias("__spread"), F.lit(True).alias("__dup"))
+    joined = parsed.withColumn("__spread", spread).join(flagged, ["extract_id", "order_id", "__spread"], "left")
     reasons = F.when(F.col("__dup"), F.array_append("reasons", F.lit(DUPLICATE_CODE))).otherwise(F.col("reasons"))
-    return joined.withColumn("reasons", reasons).drop("__dup")
+    return joined.withColumn("reasons", reasons).drop("__dup", "__spread")
 
 
 def classify_rows(rows: DataFrame) -> DataFrame:
@@ -102,10 +104,11 @@ def duplicate_row_classification(rows: DataFrame) -> DataFrame:
 
     Contents are the eleven trimmed cells plus the extra cells, null equal to
     null.  One version means harmless copies; more means conflicting rows.
+    Contents are compared by their SHA-256, so that whole rows are not shuffled.
     """
-    content = F.struct(*[strip_cell(c).alias(c) for c in REQUIRED_COLUMNS], F.col("extra_cells"))
+    content = F.to_json(F.struct(*[strip_cell(c).alias(c) for c in REQUIRED_COLUMNS], F.col("extra_cells")))
     versions = (
-        rows.select("extract_id", cell_text("order_id").alias("order_id"), content.alias("__c"))
+        rows.select("extract_id", cell_text("order_id").alias("order_id"), F.unhex(F.sha2(content, 256)).alias("__c"))
         .where(F.col("order_id") != "")
         .groupBy("extract_id", "order_id")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("__c").alias("distinct_versions"))

@@ -151,7 +151,9 @@ class OrderStore:
         parts = None
         if self.buckets:
             written = facts.select(*FACT_COLUMNS, bucket_of("order_id", self.buckets).alias("bucket"))
-            written.write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/facts")
+            # Rows of a bucket come together first: few files per bucket, and large buckets are still split.
+            gathered = written.hint("rebalance", F.col("bucket"))
+            gathered.write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/facts")
             carried = {}
             if touched_buckets is not None and current is not None and current.fact_parts is not None:
                 carried = {b: p for b, p in current.fact_parts.items() if b not in set(touched_buckets)}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ordering import with_position, with_running_totals
+from shelfwise.operators.ordering import with_position, with_previous, with_running_totals
 
 
 def test_positions_and_totals_match_a_plain_sort(spark):
@@ -33,3 +33,13 @@ def test_positions_are_unique_over_many_rows_with_other_columns(spark):
     found = placed.select("gap", "key", "place").toPandas().sort_values("place")
     assert list(found.place) == list(range(1, 120_001))
     assert list(zip(-found.gap, found.key)) == sorted(zip(-found.gap, found.key))
+
+
+def test_previous_values_across_ranges_of_one_large_key(spark):
+    data = [("hot" if i % 3 else f"k{i % 9}", i, None if i % 10 == 0 else i * 7 % 13) for i in range(900)]
+    df = spark.createDataFrame(data, "key string, at int, v int").repartition(5)
+    before, expected = {}, {}
+    for key, at, v in data:
+        expected[at] = before.get(key)
+        before[key] = v
+    assert {r.at: r.earlier for r in with_previous(df, ["key"], ["at"], "v", "earlier").collect()} == expected
