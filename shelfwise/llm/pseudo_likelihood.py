@@ -1,139 +1,252 @@
-"""Language-model scores: every symbol of a text predicted from both of its sides.
+"""Language-model scores: every token of a text predicted from both of its sides.
 
-A small network reads the two symbols before and the two after a position and gives
-the probabilities of the symbol between them.  It learns from the counts of all
-five-symbol windows of the collection.  A text's score is the sum of the
-log-probabilities of its symbols, each given its neighbours.
+A small network reads the two tokens before and the two after a position and gives the
+probability of the token between them, as three choices down a tree over all ids.  It
+learns from every window of the collection: Spark tasks take training steps over shares
+of it, and after each round their changes to the weights are averaged.  A text's score is
+the sum of the log-probabilities of its tokens, each given its neighbours.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import SYMBOL_BITS, SYMBOLS, count_windows, slices, windows
+from shelfwise.llm.texts import slices
+from shelfwise.llm.tokens import encoder, read_vocabulary
+from shelfwise.session import pin
 
+VOCABULARY = "byte_bpe_50k.json"
+# Stands on both sides of every text.
+FRAME_ID = 50256
 SIDE = 2
-WIDTH = 2 * SIDE + 1
-HIDDEN = 48
-STEPS = 1500
-BATCH = 2048
-SCORES = "n_symbols long, log_likelihood double"
+# Every inner node of the tree has so many branches; three choices tell 50,653 ids apart.
+BRANCHES = 37
+LEVELS = 3
+HIDDEN = 23
+# Successive tokens learnt from in one step, at most.
+BATCH = 1 << 14
+RATE = 0.1
+# Weights stay within this bound, so that no exponential of their sums overflows.
+MOST_WEIGHT = 3.0
+# Tokens that one task learns from in a round, and the most rounds; every token belongs to one share of one round.
+SHARE_TOKENS = 1 << 21
+MOST_ROUNDS = 4
+# Smaller collections are gone through several times, but not so often that single texts are learnt by heart.
+LEAST_TOKENS = 1 << 21
+MOST_PASSES = 8
+# Tokens scored at once, and the last text's.
+SCORED_TOKENS = 1 << 19
+# Weights summed by one task after a round.
+BLOCK = 1 << 18
+CHANGES = "block int, n long, changes binary"
+SCORES = "doc_id long, n_symbols long, log_likelihood double"
+
+
+def framed(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' ids in one line with frame ids around each text, and the places of the texts' own ids."""
+    places = np.arange(len(ids)) + SIDE * (1 + np.repeat(np.arange(len(lengths)), lengths))
+    line = np.full(len(ids) + SIDE * (len(lengths) + 1), FRAME_ID, np.int32)
+    line[places] = ids
+    return line, places
+
+
+class TokenNetwork:
+    """One hidden layer over the embedded neighbours, and a softmax at every node of the tree."""
+
+    SHAPES = {
+        "embedding": (BRANCHES**LEVELS, HIDDEN), "sides": (2 * SIDE + 1, HIDDEN), **{f"level{k}": (BRANCHES**k, BRANCHES, HIDDEN + 1) for k in range(LEVELS)},
+        # Sums of squared slopes, one for each row of weights, which set its step length.
+        "embedding_squares": (BRANCHES**LEVELS,), "sides_squares": (2 * SIDE + 1,), **{f"level{k}_squares": (BRANCHES**k, BRANCHES) for k in range(LEVELS)},
+    }
+    SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, begin = weights, 0
+        for name, shape in self.SHAPES.items():
+            end = begin + int(np.prod(shape))
+            setattr(self, name, weights[begin:end].reshape(shape))
+            begin = end
 
+    @classmethod
+    def new(cls, seed: int = 1) -> TokenNetwork:
+        network, random = cls(np.zeros(cls.SIZE, np.float32)), np.random.default_rng(seed)
+        network.embedding[:] = random.normal(0, 0.3, network.embedding.shape)
+        network.sides[:] = random.normal(1, 0.5, network.sides.shape)
+        network.sides[SIDE] = 0
+        return network
+
+    def hidden(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values at the given places of a line, with a one for the bias; and the line's embedded tokens."""
+        embedded, n = self.embedding[line], len(line) - 2 * SIDE
+        inner = sum(embedded[k : k + n] * self.sides[k] for k in range(2 * SIDE + 1) if k != SIDE)
+        values = np.ones((len(places), HIDDEN + 1), np.float32)
+        values[:, :-1] = np.tanh(inner[places - SIDE])
+        return values, embedded
+
+    def choices(self, hidden: np.ndarray, tokens: np.ndarray):
+        """Per level, for rows sorted by token: the nodes met, their rows' edges, unscaled chances of all branches, and the branch taken."""
+        for level in range(LEVELS):
+            path = tokens // BRANCHES ** (LEVELS - 1 - level)
+            nodes, starts = np.unique(path // BRANCHES, return_index=True)
+            edges, weights = [*starts.tolist(), len(tokens)], getattr(self, f"level{level}")
+            chances = np.empty((len(tokens), BRANCHES), np.float32)
+            for node, a, b in zip(nodes.tolist(), edges[:-1], edges[1:], strict=True):
+                np.matmul(hidden[a:b], weights[node].T, out=chances[a:b])
+            yield level, nodes, edges, np.exp(chances, out=chances), path % BRANCHES
+
+    def log_probability(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log-probability of the token at each of the sorted places of a line between its neighbours."""
+        result = np.zeros(len(places))
+        for begin in range(0, len(places), BATCH):
+            part = places[begin : begin + BATCH]
+            first, tokens = part[0] - SIDE, line[part]
+            order, rows = np.argsort(tokens, kind="stable"), np.arange(len(part))
+            hidden = self.hidden(line[first : part[-1] + SIDE + 1], part - first)[0][order]
+            for *_, chances, taken in self.choices(hidden, tokens[order]):
+                result[begin + order] += np.log(chances[rows, taken] / chances.sum(1))
+        return result
+
+    @staticmethod
+    def _step(weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rows=slice(None)) -> None:
+        squares[rows] += np.einsum("...j,...j->...", slopes, slopes) / slopes.shape[-1]
+        slopes *= (RATE / (np.sqrt(squares[rows]) + 1e-6))[..., None]
+        weights[rows] = np.clip(weights[rows] - slopes, -MOST_WEIGHT, MOST_WEIGHT)
+
+    def learn(self, line: np.ndarray, places: np.ndarray) -> None:
+        """One step down the slope of the mean loss at the places of a line."""
+        tokens = line[places]
+        order, rows = np.argsort(tokens, kind="stable"), np.arange(len(places))
+        values, embedded = self.hidden(line, places)
+        hidden, back = values[order], np.zeros_like(values)
+        for level, nodes, edges, chances, taken in self.choices(hidden, tokens[order]):
+            # Slopes of the loss, but for each row's scale.
+            scale = chances.sum(1)
+            chances[rows, taken] -= scale
+            scale = 1 / (scale[:, None] * len(places))
+            scaled, inner, weights = hidden * scale, np.empty_like(hidden), getattr(self, f"level{level}")
+            slopes = np.empty((len(nodes), BRANCHES, HIDDEN + 1), np.float32)
+            for k, (node, a, b) in enumerate(zip(nodes.tolist(), edges[:-1], edges[1:], strict=True)):
+                np.matmul(chances[a:b], weights[node], out=inner[a:b])
+                np.matmul(chances[a:b].T, scaled[a:b], out=slopes[k])
+            back += inner * scale
+            self._step(weights, getattr(self, f"level{level}_squares"), slopes, nodes)
+        n = len(line) - 2 * SIDE
+        spread, outer = np.zeros((n, HIDDEN), np.float32), np.zeros_like(embedded)
+        spread[places[order] - SIDE] = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+        sides = np.zeros_like(self.sides)
+        for k in range(2 * SIDE + 1):
+            if k != SIDE:
+                outer[k : k + n] += spread * self.sides[k]
+                sides[k] = np.einsum("ij,ij->j", spread, embedded[k : k + n])
+        order = np.argsort(line, kind="stable")
+        touched, starts = np.unique(line[order], return_index=True)
+        self._step(self.embedding, self.embedding_squares, np.add.reduceat(outer[order], starts), touched)
+        self._step(self.sides, self.sides_squares, sides)
+
+    def learn_all(self, line: np.ndarray, places: np.ndarray, batch: int) -> None:
+        """Steps over all places, ``batch`` successive ones at a time."""
+        for begin in range(0, len(places), batch):
+            part = places[begin : begin + batch]
+            first = part[0] - SIDE
+            self.learn(line[first : part[-1] + SIDE + 1], part - first)
+
+
+def _texts(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids and the length of each text."""
+    return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy())
+
+
+def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Token ids of every text, stored once: (doc_id, place, ids), with a hash that deals texts out to shares."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for part in slices(texts):
+            found, offsets = encoder(vocabulary).encode(part)
+            ids.append(found)
+            lengths.append(np.diff(offsets))
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
 
-def split(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The context symbols (one column each) and the middle symbol of window codes."""
-    symbols = (codes[:, None] >> (SYMBOL_BITS * np.arange(WIDTH - 1, -1, -1))) & (SYMBOLS - 1)
-    return np.delete(symbols, SIDE, 1), symbols[:, SIDE]
-
+    return pin(documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("place"), F.arrow_udf(encode, "array<int>")("text").alias("ids")))
 
-@dataclass
-class WindowNetwork:
-    """One hidden layer over the embedded context symbols, and a softmax over the middle symbol."""
 
-    embedding: np.ndarray
-    hidden_bias: np.ndarray
-    output: np.ndarray
-    output_bias: np.ndarray
+def _trainer(weights: np.ndarray, batch: int, passes: int):
+    """Function that learns from a share, starting from the given weights, and returns the changes times the share's tokens."""
 
-    @classmethod
-    def new(cls, seed: int = 1) -> WindowNetwork:
-        random = np.random.default_rng(seed)
-        embedding = random.normal(0, 0.3, (WIDTH - 1, SYMBOLS, HIDDEN)).astype(np.float32)
-        output = random.normal(0, 0.1, (HIDDEN, SYMBOLS)).astype(np.float32)
-        return cls(embedding, np.zeros(HIDDEN, np.float32), output, np.zeros(SYMBOLS, np.float32))
-
-    def hidden(self, context: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.embedding[k][context[:, k]] for k in range(WIDTH - 1)) + self.hidden_bias)
-
-    def log_probabilities(self, context: np.ndarray) -> np.ndarray:
-        logits = self.hidden(context) @ self.output + self.output_bias
-        logits -= logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-    def train(self, codes: np.ndarray, counts: np.ndarray, seed: int = 1) -> WindowNetwork:
-        """Adam steps on windows drawn in proportion to their counts in the whole collection."""
-        random = np.random.default_rng(seed)
-        edges = np.cumsum(counts, dtype=np.float64)
-        weights = [self.embedding, self.hidden_bias, self.output, self.output_bias]
-        first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-        for step in range(1, STEPS + 1):
-            drawn = codes[np.minimum(np.searchsorted(edges, random.random(BATCH) * edges[-1], "right"), len(codes) - 1)]
-            context, middle = split(drawn)
-            hidden = self.hidden(context)
-            error = np.exp(self.log_probabilities(context))
-            error[np.arange(BATCH), middle] -= 1
-            error /= BATCH
-            back = (error @ self.output.T) * (1 - hidden**2)
-            one_hot = np.eye(SYMBOLS, dtype=np.float32)
-            slopes = [np.stack([one_hot[context[:, k]].T @ back for k in range(WIDTH - 1)]), back.sum(0), hidden.T @ error, error.sum(0)]
-            rate = 0.01 * (1 - step / (STEPS + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for w, g, m, v in zip(weights, slopes, first, second, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= (rate * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
-        return self
-
-    def table(self) -> np.ndarray:
-        """Log-probability of the middle symbol of every possible window, in window order."""
-        result = np.empty((SYMBOLS**SIDE, SYMBOLS, SYMBOLS**SIDE), np.float16)
-        right = np.arange(SYMBOLS**SIDE)
-        symbols = np.stack([right >> SYMBOL_BITS, right & (SYMBOLS - 1)], 1)
-        for left in range(SYMBOLS**SIDE):
-            context = np.concatenate([np.broadcast_to(symbols[left], (len(right), SIDE)), symbols], 1)
-            result[left] = self.log_probabilities(context).T
-        return result.ravel()
-
-
-def fit(documents: DataFrame) -> WindowNetwork:
-    """Count the windows of every text with Spark and train the network on the counts.
-
-    At most ``SYMBOLS ** WIDTH`` distinct windows exist; the counts of all of them fit the training process.
-    With no text at all, the untrained network is returned.
-    """
-    counted = documents.select("text").mapInArrow(partial(count_windows, width=WIDTH), "window long, n long")
-    totals = counted.groupBy("window").agg(F.sum("n").alias("n")).select(F.col("window").cast("int"), "n").toArrow().sort_by("window")
-    network = WindowNetwork.new()
-    return network.train(totals["window"].to_numpy(), totals["n"].to_numpy()) if totals.num_rows else network
+    def train(group):
+        own = TokenNetwork(weights.copy())
+        line, places = framed(*_texts(group.sort_by("place")["ids"].combine_chunks()))
+        for _ in range(passes):
+            own.learn_all(line, places, batch)
+        changes = (own.weights - weights) * np.float32(len(places))
+        parts = [changes[k : k + BLOCK].tobytes() for k in range(0, len(changes), BLOCK)]
+        return pa.table({"block": pa.array(range(len(parts)), pa.int32()), "n": pa.array([len(places)] * len(parts), pa.int64()), "changes": pa.array(parts, pa.binary())})
 
+    return train
 
-_tables: dict[bytes, np.ndarray] = {}
 
+def _mean_changes(group):
+    """The mean change of a block of weights, by the tokens of the shares."""
+    n, total = sum(group["n"].to_pylist()), np.zeros(len(group["changes"][0].as_buffer()) // 4)
+    for part in group["changes"]:
+        total += np.frombuffer(part.as_buffer(), np.float32)
+    return pa.table({"block": group["block"][:1], "n": pa.array([n], pa.int64()), "changes": pa.array([(total / max(n, 1)).astype(np.float32).tobytes()], pa.binary())})
 
-def _table(network: WindowNetwork) -> np.ndarray:
-    """The network's table, worked out once per Python worker."""
-    key = network.output.tobytes()
-    if key not in _tables:
-        _tables.clear()
-        _tables[key] = network.table()
-    return _tables[key]
 
+def fit(texts: DataFrame) -> TokenNetwork:
+    """Train the network on every window of the texts of :func:`encoded`.
 
-def score(network: WindowNetwork):
-    """Column function giving the struct ``SCORES`` of a text; a null or empty text has no symbols and a sum of 0."""
-
-    def scores(texts: pa.Array) -> pa.Array:
-        table, lengths, sums = _table(network), [np.zeros(0, np.int64)], [np.zeros(0)]
-        for part in slices(texts):
-            codes, offsets = windows(part, WIDTH)
-            # Windows whose middle symbol lies in the frame around the text predict nothing of the text.
-            values = table[codes].astype(np.float32)
-            empty = offsets[1:] == offsets[:-1]
-            begin, end = np.where(empty, offsets[:-1], offsets[:-1] + SIDE), np.where(empty, offsets[1:], offsets[1:] - SIDE)
-            running = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-            sums.append(running[end] - running[begin])
-            lengths.append(np.diff(part.offsets))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(lengths)), pa.array(np.concatenate(sums))], ["n_symbols", "log_likelihood"])
-
-    return F.arrow_udf(scores, SCORES)
-
-
-def score_documents(documents: DataFrame) -> DataFrame:
-    """Pseudo-log-likelihood of every document, in total and per symbol (null for a text without symbols)."""
-    found = documents.select("doc_id", score(fit(documents))("text").alias("s")).select("doc_id", "s.*")
+    With no token at all, the untrained network is returned.
+    """
+    network = TokenNetwork.new()
+    total = texts.agg(F.sum(F.size("ids"))).first()[0] or 0
+    if not total:
+        return network
+    shares = -(-total // SHARE_TOKENS)
+    rounds = min(shares, MOST_ROUNDS)
+    batch = int(np.clip(total // 32, 2048, BATCH))
+    passes = min(MOST_PASSES, -(-LEAST_TOKENS // total))
+    dealt = texts.select("place", "ids", F.pmod("place", F.lit(shares)).alias("share"))
+    for turn in range(rounds):
+        changed = dealt.filter(F.col("share") % rounds == turn).groupBy("share").applyInArrow(_trainer(network.weights, batch, passes), CHANGES)
+        found = changed.groupBy("block").applyInArrow(_mean_changes, CHANGES).toArrow().sort_by("block")
+        if found.num_rows:
+            network = TokenNetwork(network.weights + np.frombuffer(b"".join(found["changes"].to_pylist()), np.float32))
+    return network
+
+
+def score(texts: DataFrame, network: TokenNetwork) -> DataFrame:
+    """Rows ``SCORES`` of the texts of :func:`encoded`; a null or empty text has no tokens and a sum of 0."""
+    weights = network.weights
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = TokenNetwork(weights)
+        for whole in batches:
+            sizes = np.diff(whole.column(1).offsets.to_numpy())
+            # A few texts at a time, so that memory does not depend on the batch size.
+            cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SCORED_TOKENS)) + 1
+            for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), whole.num_rows], strict=True):
+                batch = whole.slice(first, last - first)
+                line, places = framed(*_texts(batch.column(1)))
+                running, lengths = np.concatenate([[0.0], np.cumsum(own.log_probability(line, places))]), sizes[first:last].astype(np.int64)
+                ends = np.cumsum(lengths)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths), pa.array(running[ends] - running[ends - lengths])], ["doc_id", "n_symbols", "log_likelihood"])
+
+    return texts.select("doc_id", "ids").mapInArrow(scores, SCORES)
+
+
+def score_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Pseudo-log-likelihood of every document, in total and per token (null for a text without tokens).
+
+    ``n_symbols`` is the text's number of tokens.  ``vocabulary`` is the content of a tokenizer file
+    with ids below ``BRANCHES ** LEVELS``.
+    """
+    texts = encoded(documents, vocabulary or read_vocabulary(VOCABULARY))
+    found = score(texts, fit(texts))
     return found.withColumn("mean_log_likelihood", F.when(F.col("n_symbols") > 0, F.col("log_likelihood") / F.col("n_symbols")))

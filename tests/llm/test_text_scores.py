@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 from samples import SCHEMA, documents, rows
+from tokenizers import Tokenizer
 
 from shelfwise.llm import perplexity, pseudo_likelihood
+from shelfwise.llm.tokens import read_vocabulary
 
 
 def plain_measures(text):
@@ -47,10 +49,27 @@ def test_usual_text_is_likelier_than_noise_and_sums_match_the_network(spark):
     assert found[300].mean_log_likelihood < min(found[k].mean_log_likelihood for k in range(40))
     assert (found[301].n_symbols, found[301].log_likelihood, found[302].mean_log_likelihood) == (0, 0, None)
 
-    network = pseudo_likelihood.fit(docs)
-    text = "the market"
-    symbols = [0, 0, *(ord(c) - 96 if c != " " else 0 for c in text), 0, 0]
-    context = np.array([[*symbols[k : k + 2], *symbols[k + 3 : k + 5]] for k in range(len(text))])
-    expected = network.log_probabilities(context)[np.arange(len(text)), symbols[2:-2]].sum()
-    scored = documents(spark, [(1, text, None, None, None)]).select(pseudo_likelihood.score(network)("text")["log_likelihood"]).first()[0]
-    assert math.isclose(scored, expected, rel_tol=1e-2)
+    texts = pseudo_likelihood.encoded(documents(spark, [*rows()[:5], (400, "the market", "en", None, None)]), read_vocabulary(pseudo_likelihood.VOCABULARY))
+    network = pseudo_likelihood.fit(texts)
+    ids = Tokenizer.from_str(read_vocabulary(pseudo_likelihood.VOCABULARY)).encode("the market", add_special_tokens=False).ids
+    line, expected = [50256, 50256, *ids, 50256, 50256], 0
+    for k, token in enumerate(ids, 2):
+        hidden = np.tanh(sum(network.embedding[line[k + d]] * network.sides[2 + d] for d in (-2, -1, 1, 2)))
+        chances = np.ones(1)
+        for weights in (network.level0, network.level1, network.level2):
+            branches = np.exp(weights @ np.append(hidden, 1).astype(float))
+            chances = (chances[:, None] * branches / branches.sum(1, keepdims=True)).ravel()
+        assert math.isclose(chances.sum(), 1, rel_tol=1e-6)
+        expected += math.log(chances[token])
+    scored = {r.doc_id: r for r in pseudo_likelihood.score(texts, network).collect()}[400]
+    assert scored.n_symbols == len(ids) and math.isclose(scored.log_likelihood, expected, rel_tol=1e-3)
+
+
+def test_letters_of_other_scripts_and_digits_count(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "SHARE_TOKENS", 8000)
+    words, pick = "рынок утро письмо гавань зима окно сад год 1984 2001".split(), random.Random(4)
+    data = [(k, " ".join(pick.choices(words, k=60)), "ru", None, None) for k in range(80)]
+    swapped = str.maketrans("рыноктписьмгавзд1980", "ыронткипьсмгавдз0891")
+    data += [(100 + k, data[k][1].translate(swapped), "ru", None, None) for k in range(3)]
+    found = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score_documents(documents(spark, data)).collect()}
+    assert max(found[100 + k] for k in range(3)) < min(found[k] for k in range(80)) - 0.5
