@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
-from samples import SCHEMA, documents, rows
+from samples import SCHEMA, documents, rows, sentence
 from tokenizers import Tokenizer
 
 from shelfwise.llm import perplexity, pseudo_likelihood
@@ -35,6 +35,16 @@ def test_word_rules_and_perplexity_bands(spark):
     assert perplexity.quality_of_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_noise_is_rejected_when_it_is_a_third_of_a_language(spark):
+    # Random letters, made up for the test.
+    pick = random.Random(5)
+    noise = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 9))) for _ in range(90)) for _ in range(60)]
+    data = [(k, sentence("en", 90, k), "en", None, None) for k in range(120)] + [(500 + k, text, "en", None, None) for k, text in enumerate(noise)]
+    found = {r.doc_id: r for r in perplexity.quality_of_documents(documents(spark, data)).collect()}
+    assert not any(found[500 + k].kept for k in range(60))
+    assert all(found[k].kept for k in range(120) if not found[k].base_failed)
+
+
 def test_model_probabilities_add_up_to_one():
     draws = np.random.default_rng(3)
     codes = np.unique(draws.integers(0, 32**4, 5000))
