@@ -2,7 +2,8 @@
 
 Texts are cut into pieces at places that no token of the supported vocabularies
 crosses: after a letter before an ASCII character that is none, and before white
-space.  The tokenizers library encodes each new piece; known ones are looked up by hash.
+space.  Special tokens of the vocabulary, such as <|endoftext|>, are pieces of their own.
+The tokenizers library encodes each new piece; known ones are looked up by hash.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _VISIBLE = (np.arange(256) > 32) & (np.arange(256) < 127)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SAME = np.arange(256, dtype=np.uint8)
+_SPECIAL = np.uint64(0xD6E8FEB86659FD93)
 
 
 # One word of Latin letters, maybe after a space: a single token sequence in every supported vocabulary.
@@ -48,7 +50,21 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def piece_edges(part: TextSlice) -> np.ndarray:
+def special_spans(part: TextSlice, special: re.Pattern | None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every special token in the texts of a slice."""
+    spans = []
+    if special:
+        whole, place = part.data.tobytes(), 0
+        while found := special.search(whole, place):
+            # What begins in one text and ends in the next is no token, but one may begin within it.
+            inside = part.offsets[np.searchsorted(part.offsets, found.start(), "right")] >= found.end()
+            place = found.end() if inside else found.start() + 1
+            if inside:
+                spans.append(found.span())
+    return tuple(np.array(spans, np.int64).reshape(-1, 2).T)
+
+
+def piece_edges(part: TextSlice, special: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Sorted byte positions that start a piece, with every text's start and the end of the last text."""
     data = part.data
     before, after = data[:-1], data[1:]
@@ -59,6 +75,9 @@ def piece_edges(part: TextSlice) -> np.ndarray:
     cut = (letter & _OTHER_ASCII[after]) | ((letter | _VISIBLE[before]) & SPACES[after])
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = cut
+    for begin, end in zip(*special, strict=True):
+        starts[begin:end] = False
+        starts[[begin, end]] = True
     starts[part.offsets] = True
     starts[-1] = True
     return np.flatnonzero(starts)
@@ -72,7 +91,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special)) if special else None
         self.model = self.tokenizer.model
         self.lower = self.tokenizer.normalizer is not None and '"Lowercase"' in vocabulary
         self.fold = _LOWER if self.lower else _SAME
@@ -107,13 +127,16 @@ class Encoder:
 
     def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, and the offset of each text's ids."""
-        edges = piece_edges(part)
+        special = special_spans(part, self.special)
+        edges = piece_edges(part, special)
         starts, ends = edges[:-1], edges[1:]
         if not len(part.data):
             return np.zeros(0, np.uint32), np.zeros(part.rows + 1, np.int64)
         if self.known > MOST_PIECES:
             self.forget()
         hashes = span_hashes(rolling_sums(self.fold[part.data]), starts, ends)
+        # In other case, the same letters are ordinary text.
+        hashes[np.searchsorted(starts, special[0])] ^= _SPECIAL
         slots = (hashes >> np.uint64(43)).astype(np.int64)
         entries = self.entries[slots]
         missing = np.flatnonzero(self.hashes[slots] != hashes)

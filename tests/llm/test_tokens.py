@@ -3,22 +3,31 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from samples import SCHEMA, documents, rows
 from tokenizers import Tokenizer
 
 from shelfwise.llm import packing, range_coder, token_files
-from shelfwise.llm.tokens import read_vocabulary
+from shelfwise.llm.tokens import encoded_texts, read_vocabulary
 
 ODD = "It's 'stuff' don't!  a\n\n b\t c é÷x ×é  Émile's x　y é áb 12ab34 <|endoftext|> ﬁ Σας 漢字 of.  x "
 
 
 def expected_ids(name, end_id, data):
     tokenizer = Tokenizer.from_str(read_vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return {k: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4") for k, text, *_ in data}
 
 
+@pytest.mark.parametrize("name", [token_files.VOCABULARY, packing.VOCABULARY])
+def test_special_tokens_in_a_text_are_single_ids_in_their_exact_case_only(name):
+    texts = ["a log <|endoftext|> line", "a log <|ENDOFTEXT|> line", "x<|endoftext|><|startoftext|>y  <|endoftext|>", "cut <|endof", "text|> here", "<|endof<|endoftext|>", ""]
+    tokenizer, vocabulary = Tokenizer.from_str(read_vocabulary(name)), read_vocabulary(name)
+    for order in (texts, texts[::-1]):
+        found = [ids.tolist() for _, ids in encoded_texts(vocabulary, pa.array(order), 7)]
+        assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in order]
+
+
 def test_token_files_return_all_ids_in_document_order(spark):
     data = rows() + [(-5, ODD, None, None, None)]
     found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.token_files_of_documents(documents(spark, data)).collect()}
