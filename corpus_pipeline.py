@@ -27,9 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the smallest id, of every group of similar ones; documents without an id stay."""
-    groups = near_duplicates.near_duplicates_of_documents(docs)
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the smallest id, of every group that shares 80 percent of its shingles; documents without an id stay."""
+    groups = near_duplicates.near_duplicate_groups(docs, percent=80)
+    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
