@@ -41,10 +41,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the mix of nine parts good to one part poor text has no use for, toxic ones first.
 
-    Every document is used once at most, so that ids stay unique.
+    Every document is used once at most, so that ids stay unique; the scarcer of the two sets the size of the mix.
     """
     labelled = mixing.labelled_domains(read_table(spark, sf_dir, "labels"))
-    rates = mixing.mix_documents(docs, labelled, mixing.TARGET_WEIGHTS, "good")
+    rates = mixing.mix_documents(docs, labelled, mixing.TARGET_WEIGHTS, None)
     return docs.join(rates.filter("copies = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

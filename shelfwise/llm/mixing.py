@@ -28,7 +28,8 @@ WORDS = 1500
 LEAST_DOCUMENTS = 5
 STEPS = 40
 CLOSE_ENOUGH = 1e-3
-MOST_COPIES = 4.0
+# With a limit on rates, steps after which the mix is made small enough for all domains to reach their shares.
+STEPS_PER_SIZE = 8
 
 _BREAKS = np.ones(256, bool)
 _BREAKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -146,7 +147,7 @@ def fit_domains(documents: DataFrame, labelled: DataFrame) -> DomainModel:
     return DomainModel(domains, vocabulary[chosen], weights, bias + usual)
 
 
-def rates_after(steps: list[np.ndarray], domains: np.ndarray, most: float = MOST_COPIES) -> np.ndarray:
+def rates_after(steps: list[np.ndarray], domains: np.ndarray, most: float = np.inf) -> np.ndarray:
     """Each document's rate after the given steps, from one copy each; never below 0 or above ``most``."""
     rates = np.ones(len(domains))
     for step in steps:
@@ -158,26 +159,29 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, available: np.ndarray) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, targets: np.ndarray, available: np.ndarray, most: float = np.inf) -> list[np.ndarray]:
     """Steps of projected gradient descent on the squared relative gaps between expected and wanted domain tokens.
 
     ``members`` has (tokens, domains).  With gaps taken relative to what is available, a step of length one never
-    overshoots.  Ends when all gaps are below a thousandth, or after ``STEPS`` steps.
+    overshoots.  Ends when all gaps are below a thousandth, or after ``STEPS`` steps.  Where no rate up to ``most`` meets
+    the targets, all of them are lowered in proportion, so that the shares of the mix stay as wanted.
     """
     steps: list[np.ndarray] = []
-    for _ in range(STEPS):
+    for turn in range(1, STEPS + 1):
 
         def totals(batches: Iterator[pa.RecordBatch], taken=tuple(steps)) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(len(targets))
             for batch in batches:
                 domains = _matrix(batch.column(1), len(targets))
-                sums += (rates_after(taken, domains) * batch.column(0).to_numpy()) @ domains
+                sums += (rates_after(taken, domains, most) * batch.column(0).to_numpy()) @ domains
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(targets))), pa.array(sums)], ["domain", "tokens"])
 
         found = members.select("tokens", "domains").mapInArrow(totals, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens").alias("n")).collect()
         reached = np.zeros(len(targets))
         for row in found:
             reached[row.domain] = row.n
+        if most < np.inf and turn % STEPS_PER_SIZE == 0 and targets.any():
+            targets = targets * min(1.0, (reached[targets > 0] / targets[targets > 0]).min())
         gaps = (reached - targets) / np.maximum(available, 1)
         if np.abs(gaps).max() < CLOSE_ENOUGH:
             break
@@ -185,13 +189,14 @@ def fit_rates(members: DataFrame, targets: np.ndarray, available: np.ndarray) ->
     return steps
 
 
-def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], anchor: str) -> DataFrame:
+def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], anchor: str | None) -> DataFrame:
     """Rate and number of copies of every document for a mix with the given domain weights.
 
     ``labelled`` has (doc_id, domain).  The size of the mix is such that the domain ``anchor`` is used once as a whole;
-    domains without a weight are left out.  Returns doc_id, tokens (words of the text), domains (probabilities by name),
+    domains without a weight are left out.  Without an anchor no document is used more than once, and the mix is as large as
+    the scarcest domain allows.  Returns doc_id, tokens (words of the text), domains (probabilities by name),
     rate, and copies: the rate rounded up or down at random by the text's hash, but to the nearest whole number when it is
-    within a tenth of one.  A null or empty text has no tokens and its rate follows from its shape alone.
+    within a tenth of one and there is an anchor.  A null or empty text has no tokens and its rate follows from its shape alone.
     """
     model = fit_domains(documents, labelled)
     members = pin(
@@ -201,17 +206,24 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     sums = members.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("domains")[k]), F.lit(0.0)).alias(f"d{k}") for k in range(len(model.domains))]).first()
     available = np.array(sums, float)
     wanted = np.array([weights.get(domain, 0.0) for domain in model.domains])
-    whole = model.domains.index(anchor) if anchor in model.domains else None
-    targets = wanted * available[whole] / wanted[whole] if whole is not None else available
-    steps = fit_rates(members, np.minimum(targets, MOST_COPIES * available), available)
+    most = np.inf if anchor else 1.0
+    if anchor in model.domains:
+        whole = model.domains.index(anchor)
+        targets = wanted * available[whole] / wanted[whole]
+    elif anchor is None and wanted.any():
+        targets = wanted * (available[wanted > 0] / wanted[wanted > 0]).min()
+    else:
+        targets = available
+    steps = fit_rates(members, targets, available, most)
 
     def rated(domains: pa.Array) -> pa.Array:
-        return pa.array(rates_after(steps, _matrix(domains, len(targets))))
+        return pa.array(rates_after(steps, _matrix(domains, len(targets)), most))
 
     rate = F.arrow_udf(rated, "double")("domains")
+    copies = F.floor(F.col("rate") + (0.1 + 0.8 * F.col("draw") if anchor else F.col("draw")))
     names = F.array(*[F.lit(domain) for domain in model.domains])
     return members.withColumn("rate", rate).select(
-        "doc_id", "tokens", F.map_from_arrays(names, "domains").alias("domains"), "rate", F.floor(F.col("rate") + 0.1 + 0.8 * F.col("draw")).alias("copies")
+        "doc_id", "tokens", F.map_from_arrays(names, "domains").alias("domains"), "rate", copies.alias("copies")
     )
 
 

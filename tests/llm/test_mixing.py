@@ -1,5 +1,6 @@
 """Domain mixing on texts with planted words; the insults are made up for the tests."""
 
+import pytest
 from samples import SCHEMA, documents, rows, sentence
 
 from shelfwise.llm import mixing
@@ -23,6 +24,18 @@ def test_mix_meets_its_targets_and_leaves_out_toxic_texts(spark):
     assert found[200].tokens == found[201].tokens == 0
 
 
+@pytest.mark.parametrize("anchor", ["good", None])
+def test_scarce_domains_get_their_share(spark, anchor):
+    kinds = {k: "poor" if k % 50 == 1 else "good" for k in range(1000)}
+    data = [(k, " ".join(sentence("en", 120, k).split()[:5] * 24 if kind == "poor" else sentence("en", 120, k).split()), kind, None, None) for k, kind in kinds.items()]
+    docs = documents(spark, data)
+    found = mixing.mix_documents(docs, docs.selectExpr("doc_id", "lang AS domain"), {"good": 0.9, "poor": 0.1}, anchor).collect()
+    used = {kind: sum(r.tokens * r.rate for r in found if kinds[r.doc_id] == kind) for kind in ("good", "poor")}
+    copies = {kind: sum(r.tokens * r.copies for r in found if kinds[r.doc_id] == kind) for kind in ("good", "poor")}
+    assert abs(used["poor"] / used["good"] - 1 / 9) < 0.01 and abs(copies["poor"] / copies["good"] - 1 / 9) < 0.04
+    assert anchor or max(r.copies for r in found) == 1 and used["poor"] > 0.9 * 20 * 120
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark)
     found = mixing.mix_documents(docs, docs.filter("false").selectExpr("doc_id", "lang AS domain"), {"good": 1.0}, "good")
