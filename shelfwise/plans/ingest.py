@@ -22,7 +22,7 @@ from shelfwise.operators.ordering import with_position
 from shelfwise.plans import loads
 from shelfwise.plans.store import OrderStore, Snapshot, bucket_of
 from shelfwise.session import pin
-from shelfwise.sources.csv_extracts import MissingColumnsError, fingerprint_files, scan_order_csv
+from shelfwise.sources.csv_extracts import MissingColumnsError, fingerprint_files, name_batch, scan_order_csv
 from shelfwise.schema import COMMITTED, REQUIRED_COLUMNS
 
 
@@ -168,7 +168,14 @@ def manifest_from_files(scanned: DataFrame, fingerprints: DataFrame, first_id: i
     )
 
 
-def ingest_files(spark: SparkSession, store: OrderStore, location: str | list[str], strict: bool = True) -> IngestResult:
+def ingest_files(
+    spark: SparkSession,
+    store: OrderStore,
+    location: str | list[str],
+    strict: bool = True,
+    batch_id: str | None = None,
+    multi_line: bool = True,
+) -> IngestResult:
     """Load order CSV files end to end: fingerprint, header check, validation, upsert and commit.
 
     Every file is one extract; its batch id is the first 16 characters of the
@@ -177,9 +184,12 @@ def ingest_files(spark: SparkSession, store: OrderStore, location: str | list[st
     naming the sorted missing columns; otherwise such files are refused and
     recorded as failed runs while the others load.  Loading the same file
     again changes nothing unless a later file changed its orders.
+
+    A single file too large for one machine loads with a ``batch_id`` from the caller, which
+    saves the checksum, and without ``multi_line``, when none of its cells spans lines.
     """
-    fingerprints = pin(fingerprint_files(spark, location))
-    scanned = pin(scan_order_csv(spark, location, fingerprints))
+    fingerprints = pin(name_batch(spark, location, batch_id) if batch_id else fingerprint_files(spark, location))
+    scanned = pin(scan_order_csv(spark, location, fingerprints, multi_line=multi_line))
     current = store.current()
     last_id = current.runs(spark).agg(F.max("extract_id")).collect()[0][0] if current else None
     first_id = (last_id or 0) + 1

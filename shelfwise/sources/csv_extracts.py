@@ -17,13 +17,16 @@ Two details need more than the CSV reader:
   ``order_id`` column).  The file fingerprint pass, which reads the bytes
   anyway for the content checksum, also reports the mark.
 
-A file in this mode is read by one task (quoted cells may span lines);
-different files are read in parallel.
+Quoted cells may span lines, so a file is read by one task; different files are
+read in parallel.  For files without such cells, ``multi_line=False`` lets Spark
+split a large file over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,20 +68,39 @@ def fingerprint_files(spark: SparkSession, location: str | list[str]) -> DataFra
     )
 
 
-def _read_positional(spark: SparkSession, location: str | list[str], width: int) -> DataFrame:
+def name_batch(spark: SparkSession, location: str | list[str], batch_id: str) -> DataFrame:
+    """What :func:`fingerprint_files` returns, for a single file of any size whose batch id is given.
+
+    Only the first three bytes of the file are read; the batch id stands for the checksum as well.
+    """
+    if not re.fullmatch("[0-9a-f]{16}", batch_id):
+        raise ValueError("a batch id has 16 lowercase hex characters")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location).select("path").limit(2).collect()
+    if len(files) != 1:
+        raise ValueError("a batch id names exactly one file")
+    path = spark._jvm.org.apache.hadoop.fs.Path(files[0].path)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        has_bom = [stream.read() for _ in range(3)] == [0xEF, 0xBB, 0xBF]
+    finally:
+        stream.close()
+    return spark.createDataFrame([(files[0].path, batch_id, batch_id, has_bom)], "file_path string, checksum string, batch_id string, has_bom boolean")
+
+
+def _read_positional(spark: SparkSession, location: str | list[str], width: int, multi_line: bool) -> DataFrame:
     schema = T.StructType(
         [T.StructField(f"_c{i}", T.StringType()) for i in range(width)] + [T.StructField(_CORRUPT, T.StringType())]
     )
     return (
         spark.read.schema(schema)
         .option("header", "false")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("recursiveFileLookup", "true")
         .csv(location)
-        .select("*", F.col("_metadata.file_path").alias("file_path"))
+        .select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("__block"))
     )
 
 
@@ -98,11 +120,12 @@ def _cells_of_line(line: F.Column) -> F.Column:
     return F.transform(found, lambda cell: unquoted(F.substring(cell, 2, 2**31 - 1)))
 
 
-def _records(spark: SparkSession, location: str | list[str], width: int) -> DataFrame:
-    """Every record with its file, a scan id, its present cells and its cell count."""
-    raw = _read_positional(spark, location, width)
+def _records(spark: SparkSession, location: str | list[str], width: int, multi_line: bool) -> DataFrame:
+    """Every record with its file and block, a scan id, its present cells and its cell count."""
+    raw = _read_positional(spark, location, width, multi_line)
     return raw.select(
         "file_path",
+        "__block",
         F.monotonically_increasing_id().alias("__id"),
         F.when(_cell_count(width) > width, _cells_of_line(F.col(_CORRUPT)))
         .otherwise(F.array(*[F.col(f"_c{i}") for i in range(width)]))
@@ -117,19 +140,21 @@ def _present(cells: F.Column) -> F.Column:
 
 
 def _headers(records: DataFrame) -> DataFrame:
-    """One row per file: the id of its first record and that record's cells as the header.
+    """One row per block of a file: the scan id that its file's header would have in this block, and the header.
 
-    A file is never split across tasks in multi-line mode, so its records
-    hold consecutive scan ids and the smallest belongs to the header line.
-    The result has one row per file and is pinned (see
-    :func:`shelfwise.session.pin`), so the header, the file start and the
-    width check all come from one scan.
+    A block is read by one task, so its records hold consecutive scan ids; those of
+    different blocks may be in any order.  The header is the first record of the
+    first block.  The result is pinned (see :func:`shelfwise.session.pin`), so the
+    header, the row numbers and the width check all come from one scan.
     """
     first = F.min_by(F.struct("cells", "cell_count"), "__id")
-    per_file = records.groupBy("file_path").agg(F.min("__id").alias("__start"), first.alias("__first"))
+    blocks = records.groupBy("file_path", "__block").agg(F.min("__id").alias("__least"), F.count("*").alias("__n"), first.alias("__first"))
+    ordered = Window.partitionBy("file_path").orderBy("__block")
+    before = F.coalesce(F.sum("__n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return pin(
-        per_file.select(
+        blocks.select("file_path", "__block", (F.col("__least") - before).alias("__start"), F.first("__first").over(ordered).alias("__first")).select(
             "file_path",
+            "__block",
             "__start",
             _present(F.slice("__first.cells", 1, F.col("__first.cell_count"))).alias("header"),
             F.col("__first.cell_count").alias("__hw"),
@@ -142,6 +167,7 @@ def scan_order_csv(
     location: str | list[str],
     fingerprints: DataFrame | None = None,
     width: int = 16,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read order CSV files into raw rows bound by header name.
 
@@ -152,18 +178,19 @@ def scan_order_csv(
     ``fingerprints`` (from :func:`fingerprint_files`) restores byte-order
     marks; without it a leading mark is lost as Spark drops it.  ``width`` is
     the first guess at the widest header; wider headers are re-read wider.
+    Without ``multi_line`` every line is a record, and large files are split over many tasks.
     """
-    records = _records(spark, location, width)
+    records = _records(spark, location, width, multi_line)
     headers = _headers(records)
     widest = headers.agg(F.max("__hw").alias("w")).collect()[0]["w"] or 0
     if widest >= width:
-        return scan_order_csv(spark, location, fingerprints, width=max(2 * width, widest + 1))
+        return scan_order_csv(spark, location, fingerprints, width=max(2 * width, widest + 1), multi_line=multi_line)
     if fingerprints is not None:
         marks = fingerprints.select("file_path", "has_bom")
         first = F.concat(F.lit(BYTE_ORDER_MARK), F.element_at("header", 1))
         rest = F.slice("header", 2, F.greatest(F.col("__hw") - 1, F.lit(0)))
         restored = F.when(F.col("has_bom"), F.concat(F.array(first), rest)).otherwise(F.col("header"))
-        headers = headers.join(marks, "file_path", "left").select("file_path", "__start", restored.alias("header"))
+        headers = headers.join(marks, "file_path", "left").select("file_path", "__block", "__start", restored.alias("header"))
 
     size = F.size("header")
     bound = []
@@ -176,7 +203,7 @@ def scan_order_csv(
     over_long = F.col("cell_count") > size
     extra = F.when(over_long, _present(F.slice("cells", size + 1, F.col("cell_count") - size)))
     return (
-        records.join(headers.select("file_path", "__start", "header"), "file_path")
+        records.join(headers.select("file_path", "__block", "__start", "header"), ["file_path", "__block"])
         .withColumn("row_no", F.col("__id") - F.col("__start"))
         .where(F.col("row_no") > 0)
         .select("file_path", "row_no", *bound, extra.alias("extra_cells"), over_long.alias("over_long"), "header")

@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+from shelfwise.plans.ingest import ingest_files
+from shelfwise.plans.store import OrderStore
 from shelfwise.schema import REQUIRED_COLUMNS
-from shelfwise.sources.csv_extracts import MissingColumnsError, check_header, fingerprint_files, scan_order_csv
+from shelfwise.sources.csv_extracts import MissingColumnsError, _read_positional, check_header, fingerprint_files, name_batch, scan_order_csv
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 
@@ -107,3 +109,22 @@ def test_quotes_inside_a_cell_and_very_long_quoted_cells(spark):
     assert (inner.product_id, inner.category, inner.fulfillment_days, inner.over_long) == ('5" tv', '6" c', "2", False)
     assert quoted.product_id == long and list(quoted.extra_cells) == ["more"]
     assert surplus.over_long and list(surplus.extra_cells) == ["more"]
+
+
+def test_a_large_file_is_split_and_loads_under_a_given_batch_id(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    lines = [f"Q{k},2025-11-14,ST-3,SKU-{k},Toys,1,2,1,9,3,2" for k in range(1, 5001)]
+    write(folder, "large.csv", "\n".join([HEADER, *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        scanned = scan_order_csv(spark, folder, name_batch(spark, folder, "0123456789abcdef"), multi_line=False)
+        assert {(r.order_id, r.row_no) for r in scanned.collect()} == {(f"Q{k}", k) for k in range(1, 5001)}
+        assert _read_positional(spark, folder, 16, multi_line=False).rdd.getNumPartitions() > 5
+        store = OrderStore(spark, tempfile.mkdtemp(prefix="store-"))
+        facts = ingest_files(spark, store, folder, batch_id="0123456789abcdef", multi_line=False).snapshot.facts(spark)
+        assert [tuple(r) for r in facts.groupBy("batch_id").count().collect()] == [("0123456789abcdef", 5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    write(folder, "large.csv", "\ufeff" + HEADER + "\nQ1\n")
+    assert name_batch(spark, folder, "0123456789abcdef").first().has_bom
