@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -141,25 +142,12 @@ def compare_list(group: pa.Table, index: VectorIndex, similar: float) -> pa.Tabl
     return pa.table({"vec_id": join(nodes), "parent": join(parents), "links": join(counts)})
 
 
-def similar_vector_groups(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """Rows (vec_id, n_links, component_id) for every row of (vec_id, embedding).
-
-    Vectors that are null or zero, hold a null or a value that is not finite, or have another length than the first
-    vector by id are linked with nothing.  Exact copies are compared once and count as links of each other.
-    """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).filter(
-        finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
-    )
-    everyone = embeddings.select("vec_id")
-    first = usable.agg(F.min_by(F.size("embedding"), "vec_id"), F.count("*")).first()
-    if not first[1]:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = usable.filter(F.size("embedding") == first[0])
+def _linked(usable: DataFrame, length: int, count: int, similar: float) -> DataFrame:
+    """Links and groups of ``count`` usable vectors of one length."""
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
-    drawn = distinct.filter(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < 1e6 * min(1.0, TRAINING_ROWS / first[1])).select("embedding").toArrow()
-    sample = _unit(_vectors(drawn["embedding"].combine_chunks())) if drawn.num_rows else np.eye(1, first[0], dtype=np.float32)
-    index = VectorIndex.fit(sample, int(np.clip(np.sqrt(first[1]) / 2, 1, MOST_LISTS)), similar)
+    drawn = distinct.filter(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < 1e6 * min(1.0, TRAINING_ROWS / count)).select("embedding").toArrow()
+    sample = _unit(_vectors(drawn["embedding"].combine_chunks())) if drawn.num_rows else np.eye(1, length, dtype=np.float32)
+    index = VectorIndex.fit(sample, int(np.clip(np.sqrt(count) / 2, 1, MOST_LISTS)), similar)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,9 +182,26 @@ def similar_vector_groups(embeddings: DataFrame, similar: float = SIMILAR) -> Da
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "leader")
     groups = connected_components(found.filter("vec_id != parent").select("vec_id", "parent")).withColumnRenamed("node", "leader")
     leaders = distinct.join(counts, "leader", "left").join(groups, "leader", "left")
-    linked = usable.join(leaders, "embedding").select(
+    return usable.join(leaders, "embedding").select(
         "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "leader").alias("component_id")
     )
+
+
+def similar_vector_groups(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """Rows (vec_id, n_links, component_id) for every row of (vec_id, embedding).
+
+    Vectors that are null or zero, or hold a null or a value that is not finite, are linked with nothing, and others only
+    with vectors of their own length.  Exact copies are compared once and count as links of each other.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).filter(
+        finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
+    )
+    everyone = embeddings.select("vec_id")
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count().filter("count > 1").orderBy("length").collect()
+    if not lengths:
+        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    linked = reduce(DataFrame.unionByName, [_linked(usable.filter(F.size("embedding") == row.length), row.length, row["count"], similar) for row in lengths])
     return everyone.join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

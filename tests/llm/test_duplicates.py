@@ -67,3 +67,9 @@ def test_similar_vectors_match_all_cosines(spark):
     assert [found[k].component_id for k in range(400)] == grouped(400, linked)
     assert all((found[k].n_links, found[k].component_id) == (0, k) for k, _ in odd)
     assert similar_vectors.near_duplicates_of_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    data = [(0, [1.0, 2.0])] + [(k, [1.0, 2.0, 3.0 + k % 2 * 40]) for k in range(1, 7)] + [(k, [5.0, 1.0, 0.0, k / 100]) for k in range(7, 10)]
+    found = similar_vectors.similar_vector_groups(spark.createDataFrame(data, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (0, 0), **{k: (2, 2 - k % 2) for k in range(1, 7)}, **{k: (2, 7) for k in range(7, 10)}}
