@@ -26,10 +26,11 @@ _RANGE = "__range"
 _LOCAL_MASK = (1 << 33) - 1
 
 
-def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _ranged(df: DataFrame, order: Sequence[Column], cut: Sequence[Column] | None = None, unused: Sequence[str] = ()) -> DataFrame:
+    """``df`` in ``order``, stored without the ``unused`` columns; ``cut`` are coarser keys to cut the ranges by."""
     spark = df.sparkSession
     parts = shuffle_partitions(spark)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(parts, *(cut or order)).sortWithinPartitions(*order).drop(*unused)
     row_id = F.monotonically_increasing_id()
     return pin(ranged.withColumn(_ROW_ID, row_id).withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), 33)))
 
@@ -97,3 +98,47 @@ def with_running_totals(
         out = out.withColumn(position_name, (F.col("__offset") + local + 1).cast("int"))
     drops = [_ROW_ID, _RANGE, "__offset"] + [f"__before_{i}" for i in range(len(totals))]
     return out.drop(*drops)
+
+
+def with_totals_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    totals: dict[str, str],
+    position_name: str | None = None,
+    cut: Sequence[Column] | None = None,
+    unused: Sequence[str] = (),
+) -> DataFrame:
+    """Add running totals that start afresh for each group of rows with the same ``keys``.
+
+    For each ``value -> name`` in ``totals`` (whole numbers or decimals, no nulls), ``name`` is the sum of ``value`` over
+    this row and every row of its group before it in ``order``; ``position_name`` adds the row's 1-based place in the group.
+    Ranges are cut by keys and order together, so the largest group may span many tasks.  Only the last group of
+    a range can go on in the next one, so what is carried over is one row per range, which is broadcast.
+
+    ``cut`` replaces the order as range bounds by something shorter that never decreases along it, such as the first
+    characters of a long text; columns named in ``unused`` only serve the order and are not stored.
+    """
+    by_key = [F.col(c).asc() for c in keys]
+    ranged = _ranged(df.withColumn("__one", F.lit(1).cast("long")), [*by_key, *order], [*by_key, *cut] if cut else None, unused)
+    sums = {"__one": "__place", **totals}
+    key = F.struct(*keys)
+    edges = ranged.groupBy(_RANGE).agg(F.min_by(key, _ROW_ID).alias("__first"), F.max_by(key, _ROW_ID).alias("__last"))
+    tails = (
+        ranged.join(F.broadcast(edges), _RANGE)
+        .where(key.eqNullSafe(F.col("__last")))
+        .groupBy(_RANGE, "__first", "__last")
+        .agg(*[F.sum(value).alias(f"__tail_{i}") for i, value in enumerate(sums)])
+    )
+    in_order, same_last = Window.orderBy(_RANGE), Window.partitionBy("__last").orderBy(_RANGE)
+    summed = tails.select(_RANGE, "__first", "__last", F.struct(*[F.sum(f"__tail_{i}").over(same_last).alias(f"__tail_{i}") for i in range(len(sums))]).alias("__tails"))
+    before = F.lag(F.struct("__last", "__tails")).over(in_order)
+    carried = summed.select(_RANGE, "__first", before.alias("__before")).where(F.col("__before.__last").eqNullSafe(F.col("__first")))
+    inside = Window.partitionBy(_RANGE, *keys).orderBy(_ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(carried), _RANGE, "left")
+    goes_on = key.eqNullSafe(F.col("__first")) & F.col("__before").isNotNull()
+    for i, (value, name) in enumerate(sums.items()):
+        earlier = F.when(goes_on, F.col(f"__before.__tails.__tail_{i}")).otherwise(F.lit(0))
+        out = out.withColumn(name, F.sum(value).over(inside) + earlier)
+    out = out.drop(_ROW_ID, _RANGE, "__one", "__first", "__before")
+    return out.withColumnRenamed("__place", position_name) if position_name else out.drop("__place")

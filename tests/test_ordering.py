@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ordering import with_position, with_previous, with_running_totals
+from shelfwise.operators.ordering import with_position, with_previous, with_running_totals, with_totals_within
 
 
 def test_positions_and_totals_match_a_plain_sort(spark):
@@ -43,3 +43,17 @@ def test_previous_values_across_ranges_of_one_large_key(spark):
         expected[at] = before.get(key)
         before[key] = v
     assert {r.at: r.earlier for r in with_previous(df, ["key"], ["at"], "v", "earlier").collect()} == expected
+
+
+def test_totals_within_groups_that_span_many_ranges(spark):
+    data = [("hot" if i % 3 else f"k{i % 9}" if i % 2 else None, f"{i * 7919 % 1009:04d}" * 3, i % 13) for i in range(900)]
+    df = spark.createDataFrame(data, "key string, note string, v int").repartition(5)
+    totals, expected = {}, []
+    for key, note, v in sorted(data, key=lambda r: r[1]):
+        place, total = totals.get(key, (0, 0))
+        totals[key] = place + 1, total + v
+        expected.append((v, *totals[key]))
+    found = with_totals_within(df, ["key"], [F.col("note")], {"v": "total"}, "place", cut=[F.left("note", F.lit(2))], unused=["note"])
+    assert found.columns == ["key", "v", "place", "total"]
+    assert sorted((r.v, r.place, r.total) for r in found.collect()) == sorted(expected)
+    assert with_totals_within(df.limit(0), ["key"], [F.col("note")], {"v": "total"}).count() == 0
