@@ -1,11 +1,11 @@
-"""Named jobs over a folder of Parquet tables: documents, embeddings and labels."""
+"""Named jobs over a folder of Parquet tables: documents, embeddings, labels and pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import (
-    language_id, mixing, near_duplicates, packing, perplexity, pseudo_likelihood, repeated_passages, secret_scan,
+    language_id, mixing, near_duplicates, packing, page_text, perplexity, pseudo_likelihood, repeated_passages, secret_scan,
     similar_vectors, token_files,
 )
 from shelfwise.sources.tables import read_table
@@ -60,3 +60,8 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word shingles."""
     return near_duplicates.near_duplicates_of_documents(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, folder, "pages"))
