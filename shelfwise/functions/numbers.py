@@ -61,13 +61,14 @@ def parse_integer(text: Column) -> tuple[Column, Column, Column]:
 
 
 def parse_money(text: Column) -> tuple[Column, Column, Column]:
-    """Parse trimmed money text.
+    """Parse trimmed money text; digits of any script count, and underscores are ignored.
 
     Returns ``(value, well_formed, negative)``.  The sign is judged on the
     text before rounding, so ``-0.001`` and ``-Infinity`` are negative while
     ``-0.00`` is not.  ``value`` is rounded half away from zero to cents and
     is null for NaN, infinities and amounts of 10^10 or more after rounding.
     """
+    text = F.replace(ascii_digits(text), F.lit("_"), F.lit(""))
     is_number = F.coalesce(text.rlike(MONEY_NUMBER_PATTERN), F.lit(False))
     is_infinite = F.coalesce(text.rlike(MONEY_INFINITY_PATTERN), F.lit(False))
     well_formed = is_number | is_infinite

@@ -180,7 +180,10 @@ FROM order_facts
 def validated_rows_cte() -> str:
     """CTEs ``trimmed``, ``parsed`` and ``validated``: trimmed cells, typed values and rule codes."""
     source, target = digit_translation()
-    trimmed = ",\n               ".join(f"trim(coalesce({c}, ''), {_TRIM}) AS {c}" for c in REQUIRED_COLUMNS)
+    cells = {c: f"trim(coalesce({c}, ''), {_TRIM})" for c in REQUIRED_COLUMNS}
+    for c in MONEY_COLUMNS:
+        cells[c] = f"replace(translate({cells[c]}, {_sql_text(source)}, {_sql_text(target)}), '_', '')"
+    trimmed = ",\n               ".join(f"{cell} AS {c}" for c, cell in cells.items())
     digits = ",\n               ".join(
         f"replace(translate({c}, {_sql_text(source)}, {_sql_text(target)}), '_', '') AS {c}_digits, "
         f"regexp_full_match(translate({c}, {_sql_text(source)}, {_sql_text(target)}), '[+-]?[0-9]+(_[0-9]+)*') AS {c}_ok"

@@ -189,7 +189,7 @@ def ingest_files(
     saves the checksum, and without ``multi_line``, when none of its cells spans lines.
     """
     fingerprints = pin(name_batch(spark, location, batch_id) if batch_id else fingerprint_files(spark, location))
-    scanned = pin(scan_order_csv(spark, location, fingerprints, multi_line=multi_line))
+    scanned = scan_order_csv(spark, location, fingerprints, multi_line=multi_line)
     current = store.current()
     last_id = current.runs(spark).agg(F.max("extract_id")).collect()[0][0] if current else None
     first_id = (last_id or 0) + 1

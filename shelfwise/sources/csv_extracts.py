@@ -24,8 +24,11 @@ split a large file over many tasks.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,8 @@ from shelfwise.schema import REQUIRED_COLUMNS
 from shelfwise.session import pin
 
 BYTE_ORDER_MARK = "\ufeff"
+WHOLE_FILE_BYTES = 64 << 20
+_CHECKSUMS = pa.schema([("file_path", pa.string()), ("checksum", pa.string()), ("has_bom", pa.bool_())])
 _CORRUPT = "__raw"
 # A quoted cell, from the start of the cell; a quote further inside a cell is ordinary text.
 _QUOTED = r'(^|,)"(?:[^"]++|"")*+"'
@@ -53,19 +58,55 @@ def check_header(header: list[str]) -> None:
         raise MissingColumnsError(f"Missing columns: {', '.join(missing)}")
 
 
-def fingerprint_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
+def _checksum_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of whole files whose lines arrive in order: rows (file_path, checksum, has_bom).
+
+    The reader drops a leading byte-order mark and does not tell whether the last line ends with a line feed; the
+    file's size tells both at the end, so the checksum is kept with and without the mark.
+    """
+    path, size, seen, hashes, done = None, 0, 0, [], []
+
+    def finish() -> None:
+        missing = size - seen
+        if missing in (1, 4):
+            for each in hashes:
+                each.update(b"\n")
+        done.append((path, hashes[missing >= 3].hexdigest(), missing >= 3))
+
+    for batch in batches:
+        for file_path, file_size, line in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if file_path != path:
+                if path is not None:
+                    finish()
+                path, size, seen, hashes = file_path, file_size, len(line), [hashlib.sha256(), hashlib.sha256(b"\xef\xbb\xbf")]
+            else:
+                seen += len(line) + 1
+                line = b"\n" + line
+            for each in hashes:
+                each.update(line)
+    if path is not None:
+        finish()
+    yield pa.RecordBatch.from_pylist([dict(zip(("file_path", "checksum", "has_bom"), row, strict=True)) for row in done], _CHECKSUMS)
+
+
+def fingerprint_files(spark: SparkSession, location: str | list[str], whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Per file: SHA-256 checksum of its bytes, lineage batch id and byte-order-mark flag.
 
-    Columns: file_path, checksum, batch_id, has_bom.
+    Columns: file_path, checksum, batch_id, has_bom.  Files of up to ``whole_bytes`` are hashed as one value each; larger
+    ones pass through a task line by line.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    checksum = F.sha2(F.col("content"), 256)
-    return files.select(
-        F.col("path").alias("file_path"),
-        checksum.alias("checksum"),
-        batch_id_of(checksum).alias("batch_id"),
-        (F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))).alias("has_bom"),
+    small = files.where(F.col("length") <= whole_bytes).select(
+        F.col("path").alias("file_path"), F.sha2("content", 256).alias("checksum"), (F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))).alias("has_bom")
     )
+    large = [row.path for row in files.where(F.col("length") > whole_bytes).select("path").collect()]
+    if large:
+        place = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_block_start").alias("block")]
+        lines = spark.read.option("lineSep", "\n").text(large).select("value", *place).withColumn("id", F.monotonically_increasing_id())
+        in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "block", "id")
+        streamed = in_order.select("file_path", "size", F.col("value").cast("binary")).mapInArrow(_checksum_lines, "file_path string, checksum string, has_bom boolean")
+        small = small.unionByName(streamed)
+    return small.select("file_path", "checksum", batch_id_of("checksum").alias("batch_id"), "has_bom")
 
 
 def name_batch(spark: SparkSession, location: str | list[str], batch_id: str) -> DataFrame:
@@ -121,9 +162,13 @@ def _cells_of_line(line: F.Column) -> F.Column:
 
 
 def _records(spark: SparkSession, location: str | list[str], width: int, multi_line: bool) -> DataFrame:
-    """Every record with its file and block, a scan id, its present cells and its cell count."""
+    """Every record with its file and block, a scan id, its present cells and its cell count.
+
+    The records are stored (see :func:`shelfwise.session.pin`), because Spark cuts files by the number of cores at hand: a
+    second reading, after machines joined or left, may number them differently.
+    """
     raw = _read_positional(spark, location, width, multi_line)
-    return raw.select(
+    return pin(raw.select(
         "file_path",
         "__block",
         F.monotonically_increasing_id().alias("__id"),
@@ -131,7 +176,7 @@ def _records(spark: SparkSession, location: str | list[str], width: int, multi_l
         .otherwise(F.array(*[F.col(f"_c{i}") for i in range(width)]))
         .alias("cells"),
         _cell_count(width).alias("cell_count"),
-    )
+    ))
 
 
 def _present(cells: F.Column) -> F.Column:
@@ -144,8 +189,7 @@ def _headers(records: DataFrame) -> DataFrame:
 
     A block is read by one task, so its records hold consecutive scan ids; those of
     different blocks may be in any order.  The header is the first record of the
-    first block.  The result is pinned (see :func:`shelfwise.session.pin`), so the
-    header, the row numbers and the width check all come from one scan.
+    first block.
     """
     first = F.min_by(F.struct("cells", "cell_count"), "__id")
     blocks = records.groupBy("file_path", "__block").agg(F.min("__id").alias("__least"), F.count("*").alias("__n"), first.alias("__first"))

@@ -14,16 +14,12 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 
-REQUIRED = ["order_id", "order_date", "store_id", "product_id", "category", "quantity", "unit_price", "unit_cost",
-            "inventory_on_hand", "reorder_level", "fulfillment_days"]
-INTS = ["quantity", "inventory_on_hand", "reorder_level", "fulfillment_days"]
-MONEY = ["unit_price", "unit_cost"]
-KEYS = ["order_id", "store_id", "product_id", "category"]
-FACT = ["order_id", "batch_id", "order_date", "store_id", "product_id", "category", "quantity", "unit_price",
-        "unit_cost", "inventory_on_hand", "reorder_level", "fulfillment_days"]
+from shelfwise.schema import FACT_COLUMNS, INTEGER_COLUMNS, KEY_TEXT_COLUMNS, MONEY_COLUMNS, REQUIRED_COLUMNS
+
+REQUIRED, INTS, MONEY, KEYS, FACT = REQUIRED_COLUMNS, INTEGER_COLUMNS, MONEY_COLUMNS, KEY_TEXT_COLUMNS, FACT_COLUMNS
 
 INT_RE = re.compile(r"[+-]?\d+(_\d+)*")
-MONEY_RE = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(inf|infinity)", re.IGNORECASE)
+MONEY_RE = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|[+-]?(inf|infinity)", re.IGNORECASE)
 DATE_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 CENT = Decimal("0.01")
 
@@ -47,6 +43,7 @@ def parse_int(text: str):
 
 
 def parse_money(text: str):
+    text = text.replace("_", "")
     if not MONEY_RE.fullmatch(text):
         return None, False
     value = Decimal(text)

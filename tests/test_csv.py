@@ -1,8 +1,11 @@
 """CSV extract files written by the test: header binding, quoting, ragged rows and byte-order marks."""
 
+import hashlib
 import os
 import tempfile
 
+import pytest
+
 from shelfwise.plans.ingest import ingest_files
 from shelfwise.plans.store import OrderStore
 from shelfwise.schema import REQUIRED_COLUMNS
@@ -26,20 +29,20 @@ def test_quoting_reordering_short_long_and_empty_lines(spark):
     reordered = list(reversed(REQUIRED_COLUMNS)) + ["promo_code"]
     lines = [
         ",".join(reordered),
-        '1,1,50,4,"10,5",2,"Home ""&"" Garden",SKU-1,ST-01,2026-07-01,A1,X',
-        "1,1,50,4,10,2,Home,SKU-2,ST-01,2026-07-01,A2,X,extra",
+        '3,8,27,2.60,"7,15",6,"Toys ""&"" Games",SKU-71,ST-52,2025-11-14,W-1,spring',
+        "3,8,27,2.60,7.15,6,Toys,SKU-72,ST-52,2025-11-14,W-2,spring,extra",
         "",
-        "1,1,50",
-        '1,1,50,4,10,2,"two\nlines",SKU-3,ST-01,2026-07-01,A3,',
+        "3,8,27",
+        '3,8,27,2.60,7.15,6,"two\nlines",SKU-73,ST-52,2025-11-14,W-3,',
     ]
     write(folder, "a.csv", "\n".join(lines) + "\n")
     got = scan(spark, folder)
     first = got[("a.csv", 1)]
-    assert (first.order_id, first.unit_price, first.category, first.over_long) == ("A1", "10,5", 'Home "&" Garden', False)
+    assert (first.order_id, first.unit_price, first.category, first.over_long) == ("W-1", "7,15", 'Toys "&" Games', False)
     long_row = got[("a.csv", 2)]
     assert long_row.over_long and list(long_row.extra_cells) == ["extra"]
     short = got[("a.csv", 3)]
-    assert (short.fulfillment_days, short.reorder_level, short.inventory_on_hand, short.unit_cost) == ("1", "1", "50", None)
+    assert (short.fulfillment_days, short.reorder_level, short.inventory_on_hand, short.unit_cost) == ("3", "8", "27", None)
     assert not short.over_long and short.order_id is None
     multi = got[("a.csv", 4)]
     assert multi.category == "two\nlines" and not multi.over_long
@@ -65,15 +68,13 @@ def test_wide_headers_are_read_in_full(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     extra = [f"x{i}" for i in range(30)]
     header = extra + REQUIRED_COLUMNS
-    values = ["-"] * 30 + ["A1", "2026-07-01", "ST-01", "SKU-1", "Home", "2", "10", "4", "50", "2", "1"]
+    values = ["-"] * 30 + ["W-9", "2025-11-14", "ST-52", "SKU-71", "Toys", "6", "7.15", "2.60", "27", "8", "3"]
     write(folder, "d.csv", ",".join(header) + "\n" + ",".join(values) + "\n")
     row = scan(spark, folder)[("d.csv", 1)]
-    assert (row.order_id, row.fulfillment_days, row.over_long) == ("A1", "1", False)
+    assert (row.order_id, row.fulfillment_days, row.over_long) == ("W-9", "3", False)
 
 
 def test_fingerprint_is_the_sha256_of_the_bytes(spark):
-    import hashlib
-
     folder = tempfile.mkdtemp(prefix="csv-")
     text = HEADER + "\nA1\n"
     write(folder, "e.csv", text)
@@ -128,3 +129,29 @@ def test_a_large_file_is_split_and_loads_under_a_given_batch_id(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     write(folder, "large.csv", "\ufeff" + HEADER + "\nQ1\n")
     assert name_batch(spark, folder, "0123456789abcdef").first().has_bom
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_every_row_comes_once_although_files_are_cut_anew_meanwhile(spark, multi_line):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for name in "abcdef":
+        lines = [f"{name}{k},2025-11-14,ST-3,SKU-{k},Toys,1,2,1,9,3,2" for k in range(1, 1501)]
+        write(folder, f"{name}.csv", "\n".join([HEADER, *lines]) + "\n")
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "2")
+        scanned = scan_order_csv(spark, folder, multi_line=multi_line)
+        spark.conf.set(setting, "23")
+        rows = [(r.order_id, r.row_no) for r in scanned.collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(rows) == sorted((f"{name}{k}", k) for name in "abcdef" for k in range(1, 1501))
+
+
+def test_large_files_are_hashed_line_by_line(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    texts = ["a\nb\r\n\nc", "a\nb\n", "\ufeffa\nb", "\ufeffa\nb\n", "x", "\n", "\n\n", "é\n" * 5000]
+    for k, text in enumerate(texts):
+        write(folder, f"{k}.csv", text)
+    found = {os.path.basename(r.file_path): (r.checksum, r.has_bom) for r in fingerprint_files(spark, folder, whole_bytes=0).collect()}
+    assert found == {f"{k}.csv": (hashlib.sha256(text.encode()).hexdigest(), text.startswith("\ufeff")) for k, text in enumerate(texts)}

@@ -7,6 +7,9 @@ from shelfwise import jobs
 from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality
 from shelfwise.plans import loads
 
+# The planner's choice that the statement of the filtered queue is written for.
+CHOICES = {"queue_by_category": {"categories": ["Home", "Garden", "home"]}}
+
 STATEMENTS = {
     "operations_kpis": marts.OPERATIONS_KPIS_SQL,
     "store_performance": marts.STORE_PERFORMANCE_SQL,
@@ -70,4 +73,4 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
-    assert differences(getattr(jobs, name)(spark, folder), folder, STATEMENTS[name]) == []
+    assert differences(getattr(jobs, name)(spark, folder, **CHOICES.get(name, {})), folder, STATEMENTS[name]) == []

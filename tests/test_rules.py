@@ -59,7 +59,8 @@ def test_integer_domain(spark, text, code):
      ("-0.001", "negative", None), ("-Infinity", "negative", None), ("-inf", "negative", None),
      ("NaN", "invalid", None), ("Infinity", "invalid", None), ("+Infinity", "invalid", None),
      ("12345678901.00", "invalid", None), ("9999999999.995", "invalid", None), ("", "invalid", None),
-     ("1_000", "invalid", None), ("x", "invalid", None)],
+     ("1_000", None, "1000.00"), ("_٣٤.५_", None, "34.50"), ("-१", "negative", None), ("in_f", "invalid", None),
+     ("_", "invalid", None), ("x", "invalid", None)],
 )
 def test_money_domain(spark, text, code, value):
     out = quality.classify_rows(rows(spark, {"unit_price": text})).collect()[0]
