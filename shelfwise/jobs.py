@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import analytics, audit, demand, inventory, manifest, marts, quality, segments
-from shelfwise.plans import loads, reports
+from shelfwise.functions.measures import line_revenue, money_sum
+from shelfwise.operators import analytics, audit, demand, inventory, manifest, marts, quality, segments, supply
+from shelfwise.plans import dimensions, loads, reconcile, reports
 from shelfwise.plans.ingest import ingest_pending
 from shelfwise.plans.ingest import seed_if_absent as seed_store
 from shelfwise.plans.store import OrderStore
@@ -497,3 +498,79 @@ def store_segmentation(spark: SparkSession, folder: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     """Days of stock left per store and product at the last four weeks' sales rate."""
     return demand.days_of_cover(_facts(spark, folder))
+
+
+def supplier_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from purchase order to first goods received, per product and supplier."""
+    return supply.supplier_lead_time(tables.purchase_orders(spark, folder), tables.deliveries(spark, folder))
+
+
+def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to buy now, with goods on order and demand until delivery taken into account."""
+    return supply.replenishment_plan(_facts(spark, folder), tables.purchase_orders(spark, folder), tables.deliveries(spark, folder))
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that stores can send each other to close reorder gaps."""
+    return supply.stock_transfer_plan(_facts(spark, folder))
+
+
+# ---- models and upkeep of the fact table ---------------------------------------------------
+
+
+def dimensional_model(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write products with their category history and orders keyed to them; returns every order with its product version."""
+    target = output_dir or f"{work_dir(spark)}/models/orders-{uuid.uuid4().hex}"
+    products, orders = dimensions.write_dimensional_model(_facts(spark, folder), target)
+    return orders.select("order_id", "product_id", "product_version").join(products, ["product_id", "product_version"]).select(
+        "order_id", "product_id", "product_version", "product_category", "valid_from", "valid_to"
+    )
+
+
+def fact_table_compaction(spark: SparkSession, folder: str, max_file_rows: int = 1_000_000) -> DataFrame:
+    """Rewrite the fact table clustered by store and product; returns every row with the file that holds it."""
+    return attached_store(spark, folder, "compaction").compact(max_file_rows).facts_with_files(spark)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every pending extract, and account for the rows and revenue of each in the committed fact table."""
+    store = attached_store(spark, folder, "reconciliation")
+    before = store.current().facts(spark)
+    result = ingest_pending(spark, store, tables.order_extracts(spark, folder), tables.order_extract_rows(spark, folder))
+    return reconcile.reconcile(before, result.snapshot.facts(spark), result)
+
+
+def unresolved_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every pending extract, and list the rejected orders that are still missing."""
+    store = attached_store(spark, folder, "ingest")
+    done = ingest_pending(spark, store, tables.order_extracts(spark, folder), tables.order_extract_rows(spark, folder)).snapshot
+    return reconcile.unresolved_rejects(done.facts(spark), done.rejects(spark))
+
+
+def load_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the pending extracts one by one, every other one after a first attempt that breaks off before its commit.
+
+    One row per attempt describes what a reader of the store sees right after it.  Each attempt starts from the committed
+    state alone; what broken attempts have written stays behind unread.
+    """
+    store = attached_store(spark, folder, "recovery", buckets=64)
+    extracts, rows = tables.order_extracts(spark, folder), tables.order_extract_rows(spark, folder)
+    plan = _plan(spark, folder).where("accepted").select("extract_id").orderBy("load_seq")
+
+    def stop() -> None:
+        raise InjectedFailure("load stopped before its commit")
+
+    attempts = []
+    for number, extract in enumerate(plan.toLocalIterator(), start=1):
+        one, its_rows = extracts.where(F.col("extract_id") == extract.extract_id), rows.where(F.col("extract_id") == extract.extract_id)
+        for breaks_off in [True, False] if number % 2 else [False]:
+            try:
+                ingest_pending(spark, store, one, its_rows, before_publish=stop if breaks_off else None)
+            except InjectedFailure:
+                pass
+            seen = store.current()
+            facts = seen.facts(spark).agg(F.count("*").alias("n"), money_sum(line_revenue()).alias("revenue")).first()
+            attempts.append((len(attempts) + 1, extract.extract_id, not breaks_off, facts.n, seen.rejects(spark).count(), facts.revenue))
+    return spark.createDataFrame(
+        attempts, "attempt_seq int, extract_id long, committed boolean, fact_rows long, reject_rows long, gross_revenue decimal(38,2)"
+    )

@@ -35,8 +35,8 @@ def _ranged(df: DataFrame, order: Sequence[Column], cut: Sequence[Column] | None
     return pin(ranged.withColumn(_ROW_ID, row_id).withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), 33)))
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
+def with_position(df: DataFrame, order: Sequence[Column], name: str, kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``, as an ``int`` or a ``long``.
 
     ``order`` must be a total order (unique keys), so positions are stable.
     """
@@ -47,7 +47,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFram
     local = F.col(_ROW_ID).bitwiseAND(F.lit(_LOCAL_MASK))
     return (
         ranged.join(F.broadcast(offsets), _RANGE)
-        .withColumn(name, (F.col("__offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("__offset") + local + 1).cast(kind))
         .drop(_ROW_ID, _RANGE, "__offset")
     )
 

@@ -31,11 +31,13 @@ class IngestResult:
     """What an ingest did: the final snapshot and, on demand, one summary row per pending extract.
 
     The summary is built only when asked for, from the immutable snapshots
-    each group of loads started from.
+    each group of loads started from.  ``groups`` holds the load plan and the
+    validated rows of each group.
     """
 
     snapshot: Snapshot
     summary_parts: list[Callable[[], DataFrame]]
+    groups: list[tuple[DataFrame, DataFrame]]
 
     @property
     def summary(self) -> DataFrame:
@@ -105,7 +107,7 @@ def ingest_pending(
     plan = pin(load_plan(extracts, runs))
     bounds = plan.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     group = files_per_commit or max(bounds, 1)
-    summaries = []
+    summaries, groups = [], []
     for low in range(1, bounds + 1, group):
         part = plan.where(F.col("load_seq").between(low, low + group - 1))
         # Validated rows feed the fact, reject and summary outputs; pin them once.
@@ -114,11 +116,13 @@ def ingest_pending(
         new_rejects = loads.replace_rejects(rejects, loads.rejected_rows(classified), part)
         new_log = runs.unionByName(new_runs(part, runs))
         summaries.append(lambda f=facts, p=part, c=classified: loads.run_summary(f, p, c))
+        groups.append((part, classified))
         snapshot = commit_loads(store, snapshot, accepted, new_rejects, new_log, before_publish=before_publish)
         facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
     if not summaries:
-        summaries.append(lambda f=facts: loads.run_summary(f, plan, loads.classified_rows(rows, plan)))
-    return IngestResult(snapshot, summaries)
+        groups.append((plan, loads.classified_rows(rows, plan)))
+        summaries.append(lambda f=facts: loads.run_summary(f, *groups[0]))
+    return IngestResult(snapshot, summaries, groups)
 
 
 def seed_if_absent(

@@ -422,17 +422,17 @@ ORDER_EXTRACT_INGEST_SQL = facts_after_cte("1e18") + "\nSELECT * FROM final"
 
 FACTS_AS_OF_LOAD_SQL = facts_after_cte("3") + "\nSELECT * FROM final"
 
-_LAST_OF_BATCH = """last_of_batch AS (
+LAST_OF_BATCH_CTE = """last_of_batch AS (
     SELECT batch_id, arg_max(l.extract_id, o.load_seq) AS extract_id
     FROM loadable l JOIN ordered o USING (extract_id) GROUP BY batch_id
 )"""
 
-_LOG_AFTER = """SELECT batch_id, order_id, reasons FROM quality_rejects WHERE batch_id NOT IN (SELECT batch_id FROM last_of_batch)
+LOG_AFTER_LOADS = """SELECT batch_id, order_id, reasons FROM quality_rejects WHERE batch_id NOT IN (SELECT batch_id FROM last_of_batch)
 UNION ALL
 SELECT batch_id, order_id, array_to_string(all_reasons, ',')
 FROM judged WHERE len(all_reasons) > 0 AND extract_id IN (SELECT extract_id FROM last_of_batch)"""
 
-REJECT_LOG_AFTER_INGEST_SQL = f"{LOADS_CTE},\n{_LAST_OF_BATCH}\n{_LOG_AFTER}\n"
+REJECT_LOG_AFTER_INGEST_SQL = f"{LOADS_CTE},\n{LAST_OF_BATCH_CTE}\n{LOG_AFTER_LOADS}\n"
 
 ORDER_VERSION_HISTORY_SQL = f"""{LOADS_CTE}
 SELECT order_id, count(*)::BIGINT AS writes, arg_min(extract_id, load_seq) AS first_extract_id,
@@ -442,8 +442,8 @@ FROM accepted GROUP BY order_id
 """
 
 REFRESHED_SCORECARD_SQL = f"""{facts_after_cte("1e18")},
-{_LAST_OF_BATCH},
-log AS ({_LOG_AFTER})
+{LAST_OF_BATCH_CTE},
+log AS ({LOG_AFTER_LOADS})
 SELECT count(DISTINCT order_id)::BIGINT AS orders,
        coalesce(sum(quantity * unit_price), 0)::DECIMAL(38,2) AS gross_revenue,
        coalesce(sum(quantity * (unit_price - unit_cost)), 0)::DECIMAL(38,2) AS gross_margin,

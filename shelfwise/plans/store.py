@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.operators.ordering import with_position
 from shelfwise.schema import FACT_COLUMNS, FACT_SCHEMA, REJECT_SCHEMA, RUN_SCHEMA
 
 _COMMIT_SCHEMA = T.StructType(
@@ -78,6 +79,12 @@ class Snapshot:
             return spark.createDataFrame([], FACT_SCHEMA)
         return spark.read.schema(FACT_SCHEMA).parquet(*[self.fact_parts[b] for b in wanted]).select(*FACT_COLUMNS)
 
+    def facts_with_files(self, spark: SparkSession) -> DataFrame:
+        """The fact table with ``data_file``, the place of each row's file in the snapshot."""
+        paths = [self.facts_path] if self.fact_parts is None else list(self.fact_parts.values())
+        stored = spark.read.schema(FACT_SCHEMA).parquet(*paths)
+        return stored.select(*FACT_COLUMNS, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*=[^/]*/)?[^/]+$", 0).alias("data_file"))
+
     def rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
 
@@ -169,6 +176,26 @@ class OrderStore:
             before_publish()
         return self._publish(number, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", epoch, parts)
 
+    def compact(self, max_file_rows: int = 1_000_000) -> Snapshot:
+        """Publish the facts anew, clustered by store and product in files of at most ``max_file_rows`` rows.
+
+        Rows are numbered by store, product and order id, and every ``max_file_rows`` of them form a file, so the rows of a
+        store and product lie in one file or two, unless there are more of them than fit a file.  The reject log and the run log
+        stay as they are.  In a bucketed store the next load goes back to buckets.
+        """
+        current = self.current()
+        if current is None:
+            raise ValueError(f"store {self.root} has no committed snapshot")
+        order = [F.col(c).asc() for c in ("store_id", "product_id", "order_id")]
+        placed = with_position(current.facts(self.spark), order, "place", "long")
+        files = placed.withColumn("file_no", F.floor((F.col("place") - 1) / max_file_rows)).drop("place")
+        count = (files.agg(F.max("file_no")).first()[0] or 0) + 1
+        folder = f"{self.root}/data/{current.number + 1:012d}-{uuid.uuid4().hex}/facts"
+        # A file's rows meet in one task, which writes them as one file.
+        by_file = files.repartition(count, "file_no").sortWithinPartitions("file_no", *order)
+        by_file.write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("file_no").parquet(folder)
+        return self._publish(current.number + 1, folder, current.rejects_path, current.runs_path, current.epoch)
+
     def unpublished(self, runs: DataFrame | None = None) -> Snapshot:
         """Write empty tables, with ``runs`` as the run log if given, for a first load to start from.
 

@@ -35,3 +35,13 @@ def order_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Log of load attempts per extract."""
     return read_table(spark, folder, "load_runs")
+
+
+def purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed with suppliers to restock one product at one store."""
+    return read_table(spark, folder, "purchase_orders")
+
+
+def deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods received against purchase orders."""
+    return read_table(spark, folder, "deliveries")

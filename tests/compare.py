@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["order_facts", "quality_rejects", "order_extracts", "order_extract_rows", "load_runs"]
+TABLES = ["order_facts", "quality_rejects", "order_extracts", "order_extract_rows", "load_runs", "purchase_orders", "deliveries"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

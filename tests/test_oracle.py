@@ -4,8 +4,8 @@ import pytest
 
 from compare import differences
 from shelfwise import jobs
-from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality
-from shelfwise.plans import loads
+from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality, supply
+from shelfwise.plans import dimensions, loads, reconcile
 
 # The planner's choice that the statement of the filtered queue is written for.
 CHOICES = {"queue_by_category": {"categories": ["Home", "Garden", "home"]}}
@@ -66,6 +66,12 @@ STATEMENTS = {
     "reject_log_after_ingest": loads.REJECT_LOG_AFTER_INGEST_SQL,
     "order_version_history": loads.ORDER_VERSION_HISTORY_SQL,
     "refreshed_scorecard": loads.REFRESHED_SCORECARD_SQL,
+    "supplier_lead_time": supply.SUPPLIER_LEAD_TIME_SQL,
+    "replenishment_plan": supply.REPLENISHMENT_PLAN_SQL,
+    "stock_transfer_plan": supply.STOCK_TRANSFER_PLAN_SQL,
+    "dimensional_model": dimensions.DIMENSIONAL_MODEL_SQL,
+    "load_reconciliation": reconcile.LOAD_RECONCILIATION_SQL,
+    "unresolved_rejects": reconcile.UNRESOLVED_REJECTS_SQL,
 }
 
 
