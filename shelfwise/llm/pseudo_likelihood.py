@@ -2,9 +2,10 @@
 
 A small network reads the two tokens before and the two after a position and gives the
 probability of the token between them, as three choices down a tree over all ids.  It
-learns from every window of the collection: Spark tasks take training steps over shares
-of it, and after each round their changes to the weights are averaged.  A text's score is
-the sum of the log-probabilities of its tokens, each given its neighbours.
+learns from every window of the collection, in a fixed number of rounds: in each, every task
+takes training steps through its part of the round's texts, and the changes to the weights are
+averaged.  A text's score is the sum of the log-probabilities of its tokens, each given its
+neighbours.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import slices
-from shelfwise.llm.tokens import encoder, read_vocabulary
+from shelfwise.llm.tokens import encoder, read_vocabulary, release_encoders
 from shelfwise.session import pin
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -28,22 +30,20 @@ SIDE = 2
 BRANCHES = 37
 LEVELS = 3
 HIDDEN = 23
-# Successive tokens learnt from in one step, at most.
+# Successive tokens learnt from in one step: few at first, then twice as many each time up to the most.
+FIRST_BATCH = 64
 BATCH = 1 << 14
 RATE = 0.1
 # Weights stay within this bound, so that no exponential of their sums overflows.
 MOST_WEIGHT = 3.0
-# Tokens that one task learns from in a round, and the most rounds; every token belongs to one share of one round.
-SHARE_TOKENS = 1 << 21
-MOST_ROUNDS = 4
-# Smaller collections are gone through several times, but not so often that single texts are learnt by heart.
-LEAST_TOKENS = 1 << 21
-MOST_PASSES = 8
-# Tokens scored at once, and the last text's.
-SCORED_TOKENS = 1 << 19
-# Weights summed by one task after a round.
+# Every text belongs to one round.
+ROUNDS = 4
+# Tokens learnt from or scored at once, and the last text's.
+LINE_TOKENS = 1 << 19
+# Weights summed by one task after a round, and how many tasks sum parts of a block first.
 BLOCK = 1 << 18
-CHANGES = "block int, n long, changes binary"
+LANES = 64
+CHANGES = "lane int, block int, n long, changes binary"
 SCORES = "doc_id long, n_symbols long, log_likelihood double"
 
 
@@ -148,21 +148,23 @@ class TokenNetwork:
         self._step(self.embedding, self.embedding_squares, np.add.reduceat(outer[order], starts), touched)
         self._step(self.sides, self.sides_squares, sides)
 
-    def learn_all(self, line: np.ndarray, places: np.ndarray, batch: int) -> None:
-        """Steps over all places, ``batch`` successive ones at a time."""
-        for begin in range(0, len(places), batch):
-            part = places[begin : begin + batch]
-            first = part[0] - SIDE
-            self.learn(line[first : part[-1] + SIDE + 1], part - first)
 
+def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few texts at a time, so that memory does not depend on the batch size: their rows, line, places and lengths.
 
-def _texts(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Flat ids and the length of each text."""
-    return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy())
+    The last column of the batches holds the ids.
+    """
+    for whole in batches:
+        sizes = np.diff(whole.column(whole.num_columns - 1).offsets.to_numpy())
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // LINE_TOKENS)) + 1
+        for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), whole.num_rows], strict=True):
+            rows = whole.slice(first, last - first)
+            line, places = framed(rows.column(rows.num_columns - 1).flatten().to_numpy(), sizes[first:last])
+            yield rows, line, places, sizes[first:last].astype(np.int64)
 
 
 def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids of every text, stored once: (doc_id, place, ids), with a hash that deals texts out to shares."""
+    """Token ids of every text, stored once: (doc_id, place, ids), with a hash that deals texts out to rounds."""
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
@@ -176,48 +178,61 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     return pin(documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("place"), F.arrow_udf(encode, "array<int>")("text").alias("ids")))
 
 
-def _trainer(weights: np.ndarray, batch: int, passes: int):
-    """Function that learns from a share, starting from the given weights, and returns the changes times the share's tokens."""
-
-    def train(group):
-        own = TokenNetwork(weights.copy())
-        line, places = framed(*_texts(group.sort_by("place")["ids"].combine_chunks()))
-        for _ in range(passes):
-            own.learn_all(line, places, batch)
-        changes = (own.weights - weights) * np.float32(len(places))
-        parts = [changes[k : k + BLOCK].tobytes() for k in range(0, len(changes), BLOCK)]
-        return pa.table({"block": pa.array(range(len(parts)), pa.int32()), "n": pa.array([len(places)] * len(parts), pa.int64()), "changes": pa.array(parts, pa.binary())})
+def _trainer(weights: np.ndarray):
+    """Function that learns from a task's texts, starting from the given weights, and returns the changes times their tokens."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
+        own, step, learnt = TokenNetwork(weights.copy()), FIRST_BATCH, 0
+        for _, line, places, _ in lines(batches):
+            begin = 0
+            while begin < len(places):
+                part = places[begin : begin + step]
+                first = part[0] - SIDE
+                own.learn(line[first : part[-1] + SIDE + 1], part - first)
+                begin, step = begin + step, min(2 * step, BATCH)
+            learnt += len(places)
+        if learnt:
+            changes, lane = (own.weights - weights) * np.float32(learnt), TaskContext.get().partitionId() % LANES
+            for block, begin in enumerate(range(0, len(changes), BLOCK)):
+                yield _change(lane, block, learnt, changes[begin : begin + BLOCK])
 
     return train
 
 
-def _mean_changes(group):
-    """The mean change of a block of weights, by the tokens of the shares."""
-    n, total = sum(group["n"].to_pylist()), np.zeros(len(group["changes"][0].as_buffer()) // 4)
-    for part in group["changes"]:
-        total += np.frombuffer(part.as_buffer(), np.float32)
-    return pa.table({"block": group["block"][:1], "n": pa.array([n], pa.int64()), "changes": pa.array([(total / max(n, 1)).astype(np.float32).tobytes()], pa.binary())})
+def _change(lane: int, block: int, n: int, changes: np.ndarray) -> pa.RecordBatch:
+    values = [pa.array([lane], pa.int32()), pa.array([block], pa.int32()), pa.array([n], pa.int64()), pa.array([changes.astype(np.float32).tobytes()], pa.binary())]
+    return pa.RecordBatch.from_arrays(values, ["lane", "block", "n", "changes"])
+
+
+def _sum_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over successive rows of the same lane and block; they all go to lane 0.  Holds one sum at a time."""
+    key, n, total = None, 0, np.zeros(0)
+    for batch in batches:
+        for lane, block, tokens, changes in zip(*batch.columns, strict=True):
+            if (lane, block) != key:
+                if key:
+                    yield _change(0, key[1].as_py(), n, total)
+                key, n, total = (lane, block), 0, np.zeros(len(changes.as_buffer()) // 4)
+            n, total = n + tokens.as_py(), total + np.frombuffer(changes.as_buffer(), np.float32)
+    if key:
+        yield _change(0, key[1].as_py(), n, total)
 
 
 def fit(texts: DataFrame) -> TokenNetwork:
-    """Train the network on every window of the texts of :func:`encoded`.
+    """Train the network on every window of the texts of :func:`encoded`; the schedule is the same for every collection.
 
     With no token at all, the untrained network is returned.
     """
-    network = TokenNetwork.new()
-    total = texts.agg(F.sum(F.size("ids"))).first()[0] or 0
-    if not total:
-        return network
-    shares = -(-total // SHARE_TOKENS)
-    rounds = min(shares, MOST_ROUNDS)
-    batch = int(np.clip(total // 32, 2048, BATCH))
-    passes = min(MOST_PASSES, -(-LEAST_TOKENS // total))
-    dealt = texts.select("place", "ids", F.pmod("place", F.lit(shares)).alias("share"))
-    for turn in range(rounds):
-        changed = dealt.filter(F.col("share") % rounds == turn).groupBy("share").applyInArrow(_trainer(network.weights, batch, passes), CHANGES)
-        found = changed.groupBy("block").applyInArrow(_mean_changes, CHANGES).toArrow().sort_by("block")
+    network, by_block = TokenNetwork.new(), ["lane", "block"]
+    for turn in range(ROUNDS):
+        changed = texts.filter(F.pmod("place", F.lit(ROUNDS)) == turn).select("ids").mapInArrow(_trainer(network.weights), CHANGES)
+        for _ in range(2):  # within the lanes, then over them
+            changed = changed.repartition(*by_block).sortWithinPartitions(*by_block).mapInArrow(_sum_changes, CHANGES)
+        found = changed.toArrow().sort_by("block")
         if found.num_rows:
-            network = TokenNetwork(network.weights + np.frombuffer(b"".join(found["changes"].to_pylist()), np.float32))
+            total = np.frombuffer(b"".join(found["changes"].to_pylist()), np.float32)
+            network = TokenNetwork(network.weights + total / np.float32(found["n"][0].as_py()))
     return network
 
 
@@ -226,17 +241,11 @@ def score(texts: DataFrame, network: TokenNetwork) -> DataFrame:
     weights = network.weights
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         own = TokenNetwork(weights)
-        for whole in batches:
-            sizes = np.diff(whole.column(1).offsets.to_numpy())
-            # A few texts at a time, so that memory does not depend on the batch size.
-            cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SCORED_TOKENS)) + 1
-            for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), whole.num_rows], strict=True):
-                batch = whole.slice(first, last - first)
-                line, places = framed(*_texts(batch.column(1)))
-                running, lengths = np.concatenate([[0.0], np.cumsum(own.log_probability(line, places))]), sizes[first:last].astype(np.int64)
-                ends = np.cumsum(lengths)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths), pa.array(running[ends] - running[ends - lengths])], ["doc_id", "n_symbols", "log_likelihood"])
+        for rows, line, places, lengths in lines(batches):
+            running, ends = np.concatenate([[0.0], np.cumsum(own.log_probability(line, places))]), np.cumsum(lengths)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(lengths), pa.array(running[ends] - running[ends - lengths])], ["doc_id", "n_symbols", "log_likelihood"])
 
     return texts.select("doc_id", "ids").mapInArrow(scores, SCORES)
 

@@ -164,6 +164,12 @@ def encoder(vocabulary: str) -> Encoder:
     return _encoders[key]
 
 
+def release_encoders() -> None:
+    """Free the worker's vocabulary and known pieces, for tasks that come after the encoding."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def encoded_texts(vocabulary: str, texts: pa.Array, end_id: int):
     """Yield (row, ids) for every text in order, with ``end_id`` appended; null and empty texts are just that id."""
     own = encoder(vocabulary)

@@ -75,8 +75,7 @@ def test_usual_text_is_likelier_than_noise_and_sums_match_the_network(spark):
     assert scored.n_symbols == len(ids) and math.isclose(scored.log_likelihood, expected, rel_tol=1e-3)
 
 
-def test_letters_of_other_scripts_and_digits_count(spark, monkeypatch):
-    monkeypatch.setattr(pseudo_likelihood, "SHARE_TOKENS", 8000)
+def test_letters_of_other_scripts_and_digits_count(spark):
     words, pick = "рынок утро письмо гавань зима окно сад год 1984 2001".split(), random.Random(4)
     data = [(k, " ".join(pick.choices(words, k=60)), "ru", None, None) for k in range(80)]
     swapped = str.maketrans("рыноктписьмгавзд1980", "ыронткипьсмгавдз0891")
