@@ -61,30 +61,43 @@ def new_runs(plan: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def touched_buckets(store: OrderStore, rows: DataFrame, key: str) -> list[int]:
+    """Buckets that hold a key of ``rows``: at most the store's number of buckets."""
+    return [r[0] for r in rows.select(bucket_of(key, store.buckets).alias("b")).distinct().collect()]
+
+
+def facts_before(store: OrderStore, snapshot: Snapshot, accepted: DataFrame) -> DataFrame:
+    """Facts of the snapshot that hold every order of ``accepted``: in a bucketed store only the buckets they touch."""
+    bucketed = store.buckets and snapshot.fact_parts is not None
+    return snapshot.facts(store.spark, touched_buckets(store, accepted, "order_id") if bucketed else None)
+
+
 def commit_loads(
     store: OrderStore,
     snapshot: Snapshot,
-    accepted: DataFrame,
-    rejects: DataFrame,
-    runs: DataFrame,
+    plan: DataFrame,
+    classified: DataFrame,
     epoch: int | None = None,
     before_publish: Callable[[], None] | None = None,
 ) -> Snapshot:
-    """Upsert ``accepted`` onto ``snapshot`` and commit it with the new reject and run logs.
+    """Upsert the accepted rows of the loads in ``plan`` onto ``snapshot`` and commit them with their rejects and runs.
 
     In a bucketed store whose snapshot is already bucketed, only the buckets
-    holding an accepted order id are read, merged and rewritten (their
-    numbers are collected: at most the bucket count); otherwise the whole
-    fact table is rewritten.
+    holding an accepted order id, or a batch that is loaded, are read, merged and
+    rewritten; otherwise the whole tables are.  The run log only grows.
     """
-    spark = store.spark
+    spark, accepted, rejected = store.spark, loads.accepted_rows(classified), loads.rejected_rows(classified)
+    orders = batches = None
     if store.buckets and snapshot.fact_parts is not None:
-        bucket = bucket_of("order_id", store.buckets)
-        touched = [r[0] for r in accepted.select(bucket.alias("b")).distinct().collect()]
-        merged = loads.upsert(snapshot.facts(spark, touched), accepted)
-        return store.commit(merged, rejects, runs, epoch, before_publish, touched_buckets=touched)
-    merged = loads.upsert(snapshot.facts(spark), accepted)
-    return store.commit(merged, rejects, runs, epoch, before_publish)
+        orders = touched_buckets(store, accepted, "order_id")
+    if store.buckets and snapshot.reject_parts is not None:
+        batches = touched_buckets(store, plan.where("accepted"), "batch_id")
+    merged = loads.upsert(snapshot.facts(spark, orders), accepted)
+    log = loads.replace_rejects(snapshot.rejects(spark, batches), rejected, plan)
+    runs, grows = new_runs(plan, snapshot.runs(spark)), snapshot.number > 0
+    if not grows:
+        runs = snapshot.runs(spark).unionByName(runs)
+    return store.commit(merged, log, runs, epoch, before_publish, touched_buckets=orders, touched_batches=batches, add_runs=grows)
 
 
 def ingest_pending(
@@ -102,26 +115,25 @@ def ingest_pending(
     snapshot to start from.  Returns the final snapshot and the per-extract run summary.
     """
     snapshot = base or store.ensure()
-    facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
     # The plan is one row per pending extract; pinning it keeps load numbers fixed for every group.
-    plan = pin(load_plan(extracts, runs))
+    plan = pin(load_plan(extracts, snapshot.runs(spark)))
     bounds = plan.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     group = files_per_commit or max(bounds, 1)
     summaries, groups = [], []
+
+    def summary(before: Snapshot, loaded: DataFrame, classified: DataFrame) -> DataFrame:
+        return loads.run_summary(facts_before(store, before, loads.accepted_rows(classified)), loaded, classified, before.fact_totals(spark))
+
     for low in range(1, bounds + 1, group):
         part = plan.where(F.col("load_seq").between(low, low + group - 1))
         # Validated rows feed the fact, reject and summary outputs; pin them once.
         classified = pin(loads.classified_rows(rows, part))
-        accepted = loads.accepted_rows(classified)
-        new_rejects = loads.replace_rejects(rejects, loads.rejected_rows(classified), part)
-        new_log = runs.unionByName(new_runs(part, runs))
-        summaries.append(lambda f=facts, p=part, c=classified: loads.run_summary(f, p, c))
+        summaries.append(lambda s=snapshot, p=part, c=classified: summary(s, p, c))
         groups.append((part, classified))
-        snapshot = commit_loads(store, snapshot, accepted, new_rejects, new_log, before_publish=before_publish)
-        facts, rejects, runs = snapshot.facts(spark), snapshot.rejects(spark), snapshot.runs(spark)
+        snapshot = commit_loads(store, snapshot, part, classified, before_publish=before_publish)
     if not summaries:
         groups.append((plan, loads.classified_rows(rows, plan)))
-        summaries.append(lambda f=facts: loads.run_summary(f, *groups[0]))
+        summaries.append(lambda s=snapshot: summary(s, *groups[0]))
     return IngestResult(snapshot, summaries, groups)
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.measures import line_margin, line_revenue, mean_of, order_count, two_place_mean
 from shelfwise.operators import quality
@@ -27,6 +28,7 @@ from shelfwise.operators.manifest import load_plan
 from shelfwise.operators.marts import reorder_candidates
 from shelfwise.operators.ordering import with_running_totals
 from shelfwise.schema import FACT_COLUMNS, FACT_VALUE_COLUMNS, MONEY_SUM_TYPE
+from shelfwise.session import pin
 
 ACCEPTED_COLUMNS = ["extract_id", "row_no", "batch_id"] + [c for c in FACT_COLUMNS if c != "batch_id"]
 
@@ -132,6 +134,12 @@ def load_deltas(chain: DataFrame) -> DataFrame:
     )
 
 
+# Additive totals of a fact table, as :func:`base_totals` returns them.
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField(name, MONEY_SUM_TYPE if name in ("revenue", "margin") else T.LongType()) for name in ("lines", "orders", "revenue", "margin", "low", "days")]
+)
+
+
 def base_totals(facts: DataFrame) -> DataFrame:
     """One row of additive totals of a fact table."""
     return facts.agg(
@@ -144,8 +152,8 @@ def base_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def totals_after_each_load(facts: DataFrame, plan: DataFrame, chain: DataFrame) -> DataFrame:
-    """Per pending load (refused ones too), the fact table's totals right after it.
+def totals_after_each_load(base: DataFrame, plan: DataFrame, chain: DataFrame) -> DataFrame:
+    """Per pending load (refused ones too), the fact table's totals right after it; ``base`` has those before.
 
     Columns: load_seq plus lines, orders, revenue, margin, low and days.
     """
@@ -162,7 +170,6 @@ def totals_after_each_load(facts: DataFrame, plan: DataFrame, chain: DataFrame)
         [F.col("load_seq").asc()],
         {"inserted": "c_inserted", "d_revenue": "c_revenue", "d_margin": "c_margin", "d_low": "c_low", "d_days": "c_days"},
     )
-    base = base_totals(facts)
     start = base.select(F.struct(*base.columns)).scalar()
     return running.select(
         "load_seq",
@@ -190,8 +197,9 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
 
 def kpis_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame) -> DataFrame:
     """Operations KPIs before any load (load_seq 0) and after each pending load."""
-    after = totals_after_each_load(facts, plan, version_chain(facts, accepted))
-    start = base_totals(facts).select(F.lit(0).alias("load_seq"), "*")
+    base = pin(base_totals(facts))
+    after = totals_after_each_load(base, plan, version_chain(facts, accepted))
+    start = base.select(F.lit(0).alias("load_seq"), "*")
     return kpis_from_totals(start.unionByName(after))
 
 
@@ -346,14 +354,17 @@ def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame
     return start_row.unionByName(after)
 
 
-def run_summary(facts: DataFrame, plan: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per pending extract: refusal, accepted and rejected counts, and totals after its load."""
+def run_summary(facts: DataFrame, plan: DataFrame, classified: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """Per pending extract: refusal, accepted and rejected counts, and totals after its load.
+
+    ``facts`` are the rows before the loads; with ``base``, their totals, those of the orders loaded are enough.
+    """
     accepted = accepted_rows(classified)
     counts = classified.groupBy("extract_id").agg(
         F.count_if(F.size("reasons") == 0).cast("long").alias("accepted_rows"),
         F.count_if(F.size("reasons") > 0).cast("long").alias("rejected_rows"),
     )
-    after = totals_after_each_load(facts, plan, version_chain(facts, accepted))
+    after = totals_after_each_load(base or base_totals(facts), plan, version_chain(facts, accepted))
     return (
         plan.join(counts, "extract_id", "left")
         .join(after, "load_seq")

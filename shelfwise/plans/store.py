@@ -9,18 +9,20 @@ are never reused or overwritten, so a snapshot stays readable while later
 loads run.  What a publish that broke off has left behind is never read and never
 in the way of the next one.  One writer per store is assumed.
 
-With ``buckets`` set, facts are stored in order-id hash buckets, one folder
-per bucket, and a commit may rewrite only the buckets its new rows touch:
-the commit record lists every bucket's folder, carrying untouched ones over
-from the previous snapshot.  Small, frequent loads then rewrite a small part
-of a large table.
+With ``buckets`` set, facts are stored in order-id hash buckets and rejects in
+batch-id hash buckets, one folder per bucket, and a commit may rewrite only the
+buckets its new rows touch: the commit record lists every bucket's folder,
+carrying untouched ones over from the previous snapshot.  The run log grows by
+one folder per load.  Small, frequent loads then rewrite a small part of a large
+table.  The record also holds the totals of the fact table, so that a load can
+report them without reading the rows it left alone.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators.ordering import with_position
+from shelfwise.plans.loads import TOTALS_SCHEMA, base_totals
 from shelfwise.schema import FACT_COLUMNS, FACT_SCHEMA, REJECT_SCHEMA, RUN_SCHEMA
 
+# Folders of the run log that a commit lists at most before it writes them as one.
+MOST_RUN_PARTS = 100
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("number", T.LongType()),
@@ -38,6 +44,9 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("runs", T.StringType()),
         T.StructField("epoch", T.LongType()),
         T.StructField("fact_parts", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("reject_parts", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("run_parts", T.ArrayType(T.StringType())),
+        T.StructField("totals", TOTALS_SCHEMA),
     ]
 )
 
@@ -69,15 +78,26 @@ class Snapshot:
     runs_path: str
     epoch: int | None
     fact_parts: dict[int, str] | None = None
+    reject_parts: dict[int, str] | None = None
+    run_parts: tuple[str, ...] | None = None
+    totals: tuple | None = None
 
     def facts(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
         """The fact table, or with a bucketed layout only the rows of ``buckets``."""
-        if self.fact_parts is None:
-            return spark.read.schema(FACT_SCHEMA).parquet(self.facts_path).select(*FACT_COLUMNS)
-        wanted = sorted(self.fact_parts) if buckets is None else [b for b in sorted(buckets) if b in self.fact_parts]
+        return self._read(spark, FACT_SCHEMA, self.facts_path, self.fact_parts, buckets)
+
+    @staticmethod
+    def _read(spark: SparkSession, schema: T.StructType, path: str, parts: dict[int, str] | None, buckets: list[int] | None) -> DataFrame:
+        if parts is None:
+            return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        wanted = sorted(parts) if buckets is None else [b for b in sorted(buckets) if b in parts]
         if not wanted:
-            return spark.createDataFrame([], FACT_SCHEMA)
-        return spark.read.schema(FACT_SCHEMA).parquet(*[self.fact_parts[b] for b in wanted]).select(*FACT_COLUMNS)
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[parts[b] for b in wanted]).select(*schema.fieldNames())
+
+    def fact_totals(self, spark: SparkSession) -> DataFrame:
+        """One row of additive totals of the fact table, from the commit record where it has them."""
+        return spark.createDataFrame([self.totals], TOTALS_SCHEMA) if self.totals else base_totals(self.facts(spark))
 
     def facts_with_files(self, spark: SparkSession) -> DataFrame:
         """The fact table with ``data_file``, the place of each row's file in the snapshot."""
@@ -85,11 +105,12 @@ class Snapshot:
         stored = spark.read.schema(FACT_SCHEMA).parquet(*paths)
         return stored.select(*FACT_COLUMNS, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*=[^/]*/)?[^/]+$", 0).alias("data_file"))
 
-    def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
+    def rejects(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """The reject log, or with a bucketed layout only the rows of ``buckets``."""
+        return self._read(spark, REJECT_SCHEMA, self.rejects_path, self.reject_parts, buckets)
 
     def runs(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
+        return spark.read.schema(RUN_SCHEMA).parquet(*(self.run_parts or [self.runs_path]))
 
 
 class OrderStore:
@@ -114,26 +135,25 @@ class OrderStore:
         if not latest:
             return None
         row = latest[0]
-        stored = row["fact_parts"]
-        parts = {int(b): path for b, path in stored.items()} if stored is not None else None
-        return Snapshot(row["number"], row["facts"], row["rejects"], row["runs"], row["epoch"], parts)
+        facts, rejects = ({int(b): path for b, path in row[name].items()} if row[name] is not None else None for name in ("fact_parts", "reject_parts"))
+        runs, totals = (tuple(row[name]) if row[name] is not None else None for name in ("run_parts", "totals"))
+        return Snapshot(row["number"], row["facts"], row["rejects"], row["runs"], row["epoch"], facts, rejects, runs, totals)
 
     def exists(self) -> bool:
         return self.current() is not None
 
-    def _publish(
-        self, number: int, facts: str, rejects: str, runs: str, epoch: int | None, parts: dict[int, str] | None = None
-    ) -> Snapshot:
-        stored = {str(b): path for b, path in parts.items()} if parts is not None else None
-        record = self.spark.createDataFrame([(number, facts, rejects, runs, epoch, stored)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{number:012d}-{uuid.uuid4().hex}")
-        return Snapshot(number, facts, rejects, runs, epoch, parts)
+    def _publish(self, snapshot: Snapshot) -> Snapshot:
+        facts, rejects = ({str(b): path for b, path in parts.items()} if parts is not None else None for parts in (snapshot.fact_parts, snapshot.reject_parts))
+        paths = (snapshot.facts_path, snapshot.rejects_path, snapshot.runs_path)
+        record = self.spark.createDataFrame([(snapshot.number, *paths, snapshot.epoch, facts, rejects, snapshot.run_parts, snapshot.totals)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{snapshot.number:012d}-{uuid.uuid4().hex}")
+        return snapshot
 
     def attach(self, facts_path: str, rejects_path: str, runs_path: str) -> Snapshot:
         """Publish existing Parquet tables as the first snapshot, without copying them."""
         if self.current() is not None:
             raise ValueError(f"store {self.root} already has a committed snapshot")
-        return self._publish(1, facts_path, rejects_path, runs_path, None)
+        return self._publish(Snapshot(1, facts_path, rejects_path, runs_path, None))
 
     def commit(
         self,
@@ -143,38 +163,56 @@ class OrderStore:
         epoch: int | None = None,
         before_publish: Callable[[], None] | None = None,
         touched_buckets: list[int] | None = None,
+        touched_batches: list[int] | None = None,
+        add_runs: bool = False,
     ) -> Snapshot:
         """Write the three tables into a fresh folder, then publish them as the next snapshot.
 
         ``before_publish`` runs after the data is written and before the
         commit record; an exception there (or anywhere earlier) leaves the
         current snapshot unchanged.  In a bucketed store, ``touched_buckets``
-        says that ``facts`` holds exactly the rows of those buckets; every
-        other bucket keeps its folder from the current snapshot.
+        says that ``facts`` holds exactly the rows of those buckets, and ``touched_batches``
+        the same of ``rejects``; every other bucket keeps its folder from the current
+        snapshot.  With ``add_runs``, ``runs`` are rows to add to the run log.
         """
         current = self.current()
         number = 1 if current is None else current.number + 1
         folder = f"{self.root}/data/{number:012d}-{uuid.uuid4().hex}"
-        parts = None
+        fact_parts = reject_parts = None
         if self.buckets:
-            written = facts.select(*FACT_COLUMNS, bucket_of("order_id", self.buckets).alias("bucket"))
-            # Rows of a bucket come together first: few files per bucket, and large buckets are still split.
-            gathered = written.hint("rebalance", F.col("bucket"))
-            gathered.write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/facts")
-            carried = {}
-            if touched_buckets is not None and current is not None and current.fact_parts is not None:
-                carried = {b: p for b, p in current.fact_parts.items() if b not in set(touched_buckets)}
-            # Bucket numbers come back from the written folder names, not by recomputing ``facts``.
-            listed = self.spark.read.parquet(f"{folder}/facts") if _has_files(self.spark, f"{folder}/facts") else None
-            fresh = [] if listed is None else [r["bucket"] for r in listed.select("bucket").distinct().collect()]
-            parts = {**carried, **{b: f"{folder}/facts/bucket={b}" for b in fresh}}
+            before = current or Snapshot(0, "", "", "", None)
+            fact_parts = self._write_buckets(facts.select(*FACT_COLUMNS), "order_id", f"{folder}/facts", before.fact_parts, touched_buckets)
+            reject_parts = self._write_buckets(rejects.select(*REJECT_SCHEMA.fieldNames()), "batch_id", f"{folder}/rejects", before.reject_parts, touched_batches)
         else:
             facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/facts")
-        rejects.select("batch_id", "order_id", "reasons").write.mode("errorifexists").parquet(f"{folder}/rejects")
+            rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/rejects")
+        earlier = (current.run_parts or (current.runs_path,)) if add_runs and current else ()
+        if len(earlier) >= MOST_RUN_PARTS:
+            runs, earlier = current.runs(self.spark).unionByName(runs), ()
         runs.select(*RUN_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/runs")
+        written = Snapshot(number, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", epoch, fact_parts, reject_parts, (*earlier, f"{folder}/runs"))
+        written = replace(written, totals=self._totals(written, current, touched_buckets))
         if before_publish is not None:
             before_publish()
-        return self._publish(number, f"{folder}/facts", f"{folder}/rejects", f"{folder}/runs", epoch, parts)
+        return self._publish(written)
+
+    def _write_buckets(self, rows: DataFrame, key: str, folder: str, before: dict[int, str] | None, touched: list[int] | None) -> dict[int, str]:
+        """Write rows into one folder per bucket of ``key``; returns all folders, with those carried over from ``before``."""
+        # Rows of a bucket come together first: few files per bucket, and large buckets are still split.
+        gathered = rows.withColumn("bucket", bucket_of(key, self.buckets)).hint("rebalance", F.col("bucket"))
+        gathered.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        carried = {b: path for b, path in before.items() if b not in set(touched)} if touched is not None and before is not None else {}
+        # Bucket numbers come back from the written folder names, not by recomputing ``rows``.
+        listed = self.spark.read.parquet(folder) if _has_files(self.spark, folder) else None
+        fresh = [] if listed is None else [r["bucket"] for r in listed.select("bucket").distinct().collect()]
+        return {**carried, **{b: f"{folder}/bucket={b}" for b in fresh}}
+
+    def _totals(self, written: Snapshot, current: Snapshot | None, touched: list[int] | None) -> tuple:
+        """Totals of the fact table just written; of a bucketed one, only the buckets that changed are read."""
+        if touched is None or current is None or current.fact_parts is None or current.totals is None:
+            return tuple(base_totals(written.facts(self.spark)).first())
+        new, old = (base_totals(snapshot.facts(self.spark, touched)).first() for snapshot in (written, current))
+        return tuple(total - b + a for total, b, a in zip(current.totals, old, new, strict=True))
 
     def compact(self, max_file_rows: int = 1_000_000) -> Snapshot:
         """Publish the facts anew, clustered by store and product in files of at most ``max_file_rows`` rows.
@@ -194,7 +232,7 @@ class OrderStore:
         # A file's rows meet in one task, which writes them as one file.
         by_file = files.repartition(count, "file_no").sortWithinPartitions("file_no", *order)
         by_file.write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("file_no").parquet(folder)
-        return self._publish(current.number + 1, folder, current.rejects_path, current.runs_path, current.epoch)
+        return self._publish(replace(current, number=current.number + 1, facts_path=folder, fact_parts=None))
 
     def unpublished(self, runs: DataFrame | None = None) -> Snapshot:
         """Write empty tables, with ``runs`` as the run log if given, for a first load to start from.

@@ -7,6 +7,7 @@ import pytest
 from scenario import Files, store_root
 from shelfwise.operators import marts
 from shelfwise.plans.ingest import ingest_files, ingest_pending, seed_if_absent
+from shelfwise.plans.loads import base_totals
 from shelfwise.plans.store import OrderStore
 from shelfwise.sources.csv_extracts import MissingColumnsError
 
@@ -156,14 +157,15 @@ def test_csv_files_load_end_to_end_and_views_read_the_committed_state(spark, tmp
 
 def test_bucketed_store_rewrites_only_touched_buckets_and_ends_the_same(spark):
     files = Files()
-    files.add(1, [{"order_id": f"A{j}"} for j in range(40)])
+    files.add(1, [{"order_id": f"A{j}"} for j in range(40)] + [{"order_id": ""}])
     files.add(2, [{"order_id": "A3", "quantity": "7"}, {"order_id": "B1"}])
     extracts, rows = files.frames(spark)
     plain = OrderStore(spark, store_root(spark))
     bucketed = OrderStore(spark, store_root(spark), buckets=16)
     ingest_pending(spark, plain, extracts.where("extract_id = 1"), rows)
     ingest_pending(spark, bucketed, extracts.where("extract_id = 1"), rows)
-    first = bucketed.current().fact_parts
+    before = bucketed.current()
+    first = before.fact_parts
     ingest_pending(spark, plain, extracts, rows)
     ingest_pending(spark, bucketed, extracts, rows)
     second = bucketed.current().fact_parts
@@ -172,6 +174,11 @@ def test_bucketed_store_rewrites_only_touched_buckets_and_ends_the_same(spark):
     )
     carried = [b for b in first if second.get(b) == first[b]]
     assert len(carried) >= len(first) - 2 and len(second) >= len(first)
+    # The reject log keeps the folders of other batches, the run log grows, and the totals match a count of all rows.
+    now = bucketed.current()
+    assert before.reject_parts and set(before.reject_parts.items()) <= set(now.reject_parts.items())
+    assert now.run_parts[:-1] == before.run_parts and now.runs(spark).count() == 2
+    assert now.totals == tuple(base_totals(now.facts(spark)).first()) == plain.current().totals
 
 
 def test_what_a_broken_publish_left_behind_does_not_block_the_store(spark):
