@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import TextSlice, row_sums, slices
+from shelfwise.llm.texts import TextSlice, row_sums, slices, unit_hash
 
 FEATURES = 4096
 # Labelled texts to learn from, over all languages; their trigram counts are what reaches Spark's driver.
@@ -111,9 +111,8 @@ def fit(examples: DataFrame, seed: int = 1) -> LanguageModel:
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, TRAINING_ROWS / len(languages) / sizes[k])]) if languages else None
     drawn = []
     if languages:
-        unit = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
         features = F.arrow_udf(_packed_features, "binary")
-        drawn = known.filter(unit < share[F.col("lang")]).select("lang", features("text").alias("x")).collect()
+        drawn = known.filter(unit_hash("text") < share[F.col("lang")]).distinct().select("lang", features("text").alias("x")).collect()
     drawn.sort(key=lambda r: (r.lang, bytes(r.x)))
     languages = tuple(sorted({r.lang for r in drawn}))
     if not drawn:

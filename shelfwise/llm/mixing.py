@@ -3,8 +3,9 @@
 A document can belong to more than one domain: a classifier learnt from labelled rows
 gives it a probability for each.  Projected gradient steps then find how often every
 document should be used so that the expected tokens of all domains meet their targets.
-A step needs one total per domain from the whole collection; the rates themselves are
-worked out again from the steps wherever they are needed and never leave their rows.
+A step needs a few totals per domain from the whole collection, which also scale it so that a
+handful of steps are enough; the rates themselves are worked out again from the steps wherever
+they are needed and never leave their rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.language_id import logistic_bits
-from shelfwise.llm.texts import TextSlice, rolling_sums, row_sums, slices, span_hashes
+from shelfwise.llm.texts import TextSlice, rolling_sums, row_sums, slices, span_hashes, unit_hash
 from shelfwise.session import pin
 
 # Labelled documents to learn from, over all domains; their word hashes are what reaches Spark's driver.
@@ -26,10 +27,14 @@ TRAINING_ROWS = 4000
 # Words whose presence tells most about the domain.
 WORDS = 1500
 LEAST_DOCUMENTS = 5
-STEPS = 40
-CLOSE_ENOUGH = 1e-3
+# The largest gap left between reached and wanted tokens, as a share of a domain's tokens.
+CLOSE_ENOUGH = 0.02
+# Steps without progress after which the targets count as out of reach.
+PATIENCE = 5
+# Share of a domain's tokens added to its own total when steps are scaled; keeps them short where few documents can still move.
+CAUTION = 0.01
 # With a limit on rates, steps after which the mix is made small enough for all domains to reach their shares.
-STEPS_PER_SIZE = 8
+STEPS_PER_SIZE = 3
 
 _BREAKS = np.ones(256, bool)
 _BREAKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -117,9 +122,8 @@ def fit_domains(documents: DataFrame, labelled: DataFrame) -> DomainModel:
     drawn = []
     if counts:
         share = F.create_map(*[F.lit(x) for d, n in counts.items() for x in (d, TRAINING_ROWS / len(counts) / n)])
-        unit = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
         # About TRAINING_ROWS ids, whatever the number of labels.
-        teachers = F.broadcast(known.filter(unit < share[F.col("domain")]))
+        teachers = F.broadcast(known.filter(unit_hash("doc_id") < share[F.col("domain")]))
         taught = documents.select("doc_id", "text").join(teachers, "doc_id").groupBy("doc_id", "domain").agg(F.min("text").alias("text"))
         drawn = taught.filter("text is not null").select("domain", F.arrow_udf(_packed_words, "binary")("text").alias("x")).collect()
     if not drawn:
@@ -159,34 +163,40 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, available: np.ndarray, most: float = np.inf) -> list[np.ndarray]:
-    """Steps of projected gradient descent on the squared relative gaps between expected and wanted domain tokens.
+def fit_rates(members: DataFrame, targets: np.ndarray, available: np.ndarray, most: float = np.inf) -> tuple[list[np.ndarray], float]:
+    """Steps of projected gradient descent on the squared gaps between expected and wanted domain tokens, and the gap left.
 
-    ``members`` has (tokens, domains).  With gaps taken relative to what is available, a step of length one never
-    overshoots.  Ends when all gaps are below a thousandth, or after ``STEPS`` steps.  Where no rate up to ``most`` meets
-    the targets, all of them are lowered in proportion, so that the shares of the mix stay as wanted.
+    ``members`` has (tokens, domains).  The gradient is scaled by how much the domains' tokens would change together, so a
+    step closes all gaps at once unless rates hit their limits.  Ends when every gap is within ``CLOSE_ENOUGH`` of the
+    domain's available tokens, or when steps no longer make the largest one smaller.  Where no rate up to ``most`` meets the
+    targets, all of them are lowered in proportion, so that the shares of the mix stay as wanted.
     """
     steps: list[np.ndarray] = []
-    for turn in range(1, STEPS + 1):
+    size, least, stalled = np.maximum(available, 1), np.inf, 0
+    while True:
 
         def totals(batches: Iterator[pa.RecordBatch], taken=tuple(steps)) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(targets))
+            sums = np.zeros((len(targets) + 1, len(targets)))
             for batch in batches:
-                domains = _matrix(batch.column(1), len(targets))
-                sums += (rates_after(taken, domains, most) * batch.column(0).to_numpy()) @ domains
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(targets))), pa.array(sums)], ["domain", "tokens"])
-
-        found = members.select("tokens", "domains").mapInArrow(totals, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens").alias("n")).collect()
-        reached = np.zeros(len(targets))
+                domains, tokens = _matrix(batch.column(1), len(targets)), batch.column(0).to_numpy()
+                rates = rates_after(taken, domains, most)
+                sums[0] += (rates * tokens) @ domains
+                sums[1:] += (domains * (tokens * (rates > 0))[:, None]).T @ domains
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "tokens"])
+
+        found = members.select("tokens", "domains").mapInArrow(totals, "place long, tokens double").groupBy("place").agg(F.sum("tokens").alias("n")).collect()
+        sums = np.zeros((len(targets) + 1, len(targets)))
         for row in found:
-            reached[row.domain] = row.n
-        if most < np.inf and turn % STEPS_PER_SIZE == 0 and targets.any():
+            sums.flat[row.place] = row.n
+        reached, together = sums[0], sums[1:]
+        gap = float(np.abs((reached - targets) / size).max())
+        stalled = 0 if gap < 0.999 * least else stalled + 1
+        least = min(gap, least)
+        if gap < CLOSE_ENOUGH or stalled == PATIENCE:
+            return steps, gap
+        if most < np.inf and (len(steps) + 1) % STEPS_PER_SIZE == 0 and targets.any():
             targets = targets * min(1.0, (reached[targets > 0] / targets[targets > 0]).min())
-        gaps = (reached - targets) / np.maximum(available, 1)
-        if np.abs(gaps).max() < CLOSE_ENOUGH:
-            break
-        steps.append(gaps)
-    return steps
+        steps.append(np.linalg.solve(together + CAUTION * np.diag(size), reached - targets))
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], anchor: str | None) -> DataFrame:
@@ -196,7 +206,8 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     domains without a weight are left out.  Without an anchor no document is used more than once, and the mix is as large as
     the scarcest domain allows.  Returns doc_id, tokens (words of the text), domains (probabilities by name),
     rate, and copies: the rate rounded up or down at random by the text's hash, but to the nearest whole number when it is
-    within a tenth of one and there is an anchor.  A null or empty text has no tokens and its rate follows from its shape alone.
+    within a tenth of one and there is an anchor.  ``largest_gap`` says how far the mix as a whole stays from its targets, as a
+    share of a domain's tokens; above ``CLOSE_ENOUGH``, no rates meet them.  A null or empty text has no tokens and its rate follows from its shape alone.
     """
     model = fit_domains(documents, labelled)
     members = pin(
@@ -214,7 +225,7 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
         targets = wanted * (available[wanted > 0] / wanted[wanted > 0]).min()
     else:
         targets = available
-    steps = fit_rates(members, targets, available, most)
+    steps, gap = fit_rates(members, targets, available, most)
 
     def rated(domains: pa.Array) -> pa.Array:
         return pa.array(rates_after(steps, _matrix(domains, len(targets)), most))
@@ -223,7 +234,7 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     copies = F.floor(F.col("rate") + (0.1 + 0.8 * F.col("draw") if anchor else F.col("draw")))
     names = F.array(*[F.lit(domain) for domain in model.domains])
     return members.withColumn("rate", rate).select(
-        "doc_id", "tokens", F.map_from_arrays(names, "domains").alias("domains"), "rate", copies.alias("copies")
+        "doc_id", "tokens", F.map_from_arrays(names, "domains").alias("domains"), "rate", copies.alias("copies"), F.lit(gap).alias("largest_gap")
     )
 
 

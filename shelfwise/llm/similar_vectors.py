@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.texts import unit_hash
 from shelfwise.session import pin
 
 SIMILAR = 0.95
@@ -145,7 +146,7 @@ def compare_list(group: pa.Table, index: VectorIndex, similar: float) -> pa.Tabl
 def _linked(usable: DataFrame, length: int, count: int, similar: float) -> DataFrame:
     """Links and groups of ``count`` usable vectors of one length."""
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
-    drawn = distinct.filter(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < 1e6 * min(1.0, TRAINING_ROWS / count)).select("embedding").toArrow()
+    drawn = distinct.filter(unit_hash("embedding") < min(1.0, TRAINING_ROWS / count)).select("embedding").toArrow()
     sample = _unit(_vectors(drawn["embedding"].combine_chunks())) if drawn.num_rows else np.eye(1, length, dtype=np.float32)
     index = VectorIndex.fit(sample, int(np.clip(np.sqrt(count) / 2, 1, MOST_LISTS)), similar)
 
@@ -191,20 +192,18 @@ def similar_vector_groups(embeddings: DataFrame, similar: float = SIMILAR) -> Da
     """Rows (vec_id, n_links, component_id) for every row of (vec_id, embedding).
 
     Vectors that are null or zero, or hold a null or a value that is not finite, are linked with nothing, and others only
-    with vectors of their own length.  Exact copies are compared once and count as links of each other.
+    with vectors of their own length.  Exact copies are compared once and count as links of each other.  Every row is a vector
+    of its own, even where ids repeat; if such rows hold different vectors, each has the links of all of them.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).filter(
-        finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
-    )
-    everyone = embeddings.select("vec_id")
+    comparable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull(), F.lit(False))
+    rows = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
+    usable = rows.filter(comparable)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count().filter("count > 1").orderBy("length").collect()
-    if not lengths:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    linked = reduce(DataFrame.unionByName, [_linked(usable.filter(F.size("embedding") == row.length), row.length, row["count"], similar) for row in lengths])
-    return everyone.join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    )
+    alone = rows.filter(~(comparable & F.coalesce(F.size("embedding").isin([row.length for row in lengths]), F.lit(False))))
+    results = [alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))]
+    results += [_linked(usable.filter(F.size("embedding") == row.length), row.length, row["count"], similar) for row in lengths]
+    return reduce(DataFrame.unionByName, results)
 
 
 def near_duplicates_of_embeddings(embeddings: DataFrame) -> DataFrame:

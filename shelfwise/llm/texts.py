@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
@@ -101,6 +103,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) ->
         first = last
 
 
+def unit_hash(*columns: str) -> Column:
+    """A number from 0 to 1 drawn by the columns' hash, fine enough to choose a few rows of any table."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(2.0**53)
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between successive offsets, zero where a row is empty."""
     sums = np.zeros(len(values) + 1, np.result_type(values, np.int64) if values.dtype.kind in "biu" else np.float64)

@@ -69,6 +69,12 @@ def test_similar_vectors_match_all_cosines(spark):
     assert similar_vectors.near_duplicates_of_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_rows_that_repeat_an_id_stay_single_rows(spark):
+    data = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.1]), (3, None), (3, None), (4, [-5.0, 1.0])]
+    found = similar_vectors.near_duplicates_of_embeddings(spark.createDataFrame(data, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_vectors_of_every_length_are_compared(spark):
     data = [(0, [1.0, 2.0])] + [(k, [1.0, 2.0, 3.0 + k % 2 * 40]) for k in range(1, 7)] + [(k, [5.0, 1.0, 0.0, k / 100]) for k in range(7, 10)]
     found = similar_vectors.similar_vector_groups(spark.createDataFrame(data, "vec_id long, embedding array<float>")).collect()

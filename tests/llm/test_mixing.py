@@ -1,5 +1,6 @@
 """Domain mixing on texts with planted words; the insults are made up for the tests."""
 
+import numpy as np
 import pytest
 from samples import SCHEMA, documents, rows, sentence
 
@@ -36,6 +37,18 @@ def test_scarce_domains_get_their_share(spark, anchor):
     assert anchor or max(r.copies for r in found) == 1 and used["poor"] > 0.9 * 20 * 120
 
 
+def test_few_steps_close_all_gaps_and_targets_out_of_reach_are_reported(spark):
+    random = np.random.default_rng(2)
+    shares = np.concatenate([random.dirichlet([9, 0.5, 0.1], 900), random.dirichlet([0.1, 0.1, 5], 100)])
+    members = spark.createDataFrame([(int(n), d.tolist()) for n, d in zip(random.integers(1, 900, 1000), shares)], "tokens long, domains array<double>")
+    tokens = np.array([r.tokens for r in members.collect()])
+    steps, gap = mixing.fit_rates(members, np.array([0.9, 0.1, 0.0]) * (tokens @ shares)[0], tokens @ shares)
+    reached = (mixing.rates_after(steps, shares) * tokens) @ shares
+    assert gap < mixing.CLOSE_ENOUGH and len(steps) < 20 and abs(reached[1] / reached[0] - 1 / 9) < 0.02
+    alike = spark.createDataFrame([(10, [0.5, 0.5])] * 20, "tokens long, domains array<double>")
+    assert mixing.fit_rates(alike, np.array([100.0, 0.0]), np.array([100.0, 100.0]))[1] > 0.3
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark)
     found = mixing.mix_documents(docs, docs.filter("false").selectExpr("doc_id", "lang AS domain"), {"good": 1.0}, "good")
