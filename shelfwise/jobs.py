@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import line_revenue, money_sum
-from shelfwise.operators import analytics, audit, demand, inventory, manifest, marts, quality, segments, supply
+from shelfwise.operators import analytics, audit, demand, inventory, manifest, marts, quality, segments, stock_control, supply
 from shelfwise.plans import dimensions, loads, reconcile, reports
 from shelfwise.plans.ingest import ingest_pending
 from shelfwise.plans.ingest import seed_if_absent as seed_store
@@ -515,6 +515,23 @@ def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     return supply.stock_transfer_plan(_facts(spark, folder))
 
 
+def month_end_stock_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock of every store at each month end, and the cost of the goods sold that month."""
+    return stock_control.month_end_stock_value(_facts(spark, folder))
+
+
+def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that vanished between stock counts, per store and product."""
+    return stock_control.stock_shrinkage(_facts(spark, folder), tables.purchase_orders(spark, folder), tables.deliveries(spark, folder))
+
+
+def reorder_level_review(spark: SparkSession, folder: str, service_level: float = 0.95) -> DataFrame:
+    """Reorder levels in use next to those that past demand during a delivery suggests."""
+    return stock_control.reorder_level_review(
+        _facts(spark, folder), tables.purchase_orders(spark, folder), tables.deliveries(spark, folder), service_level
+    )
+
+
 # ---- models and upkeep of the fact table ---------------------------------------------------
 
 

@@ -12,19 +12,22 @@ from shelfwise.operators.ordering import with_totals_within
 DEMAND_DAYS = 28
 
 
+def valid_slips(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every valid delivery with its purchase order and the units ``received``.
+
+    A delivery counts when it names a purchase order, brings units and is not dated before that order.
+    """
+    slips = deliveries.select("po_id", "received_on", F.col("units").cast("long").alias("received"))
+    return slips.join(orders, "po_id").where((F.col("received") > 0) & (F.col("received_on") >= F.col("ordered_on")))
+
+
 def valid_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Purchase orders with, over their valid deliveries, the units received and the days until the first one.
 
-    A delivery counts when it names a purchase order, brings units and is not dated before that order.  Orders without
-    one have no ``lead_days`` and 0 ``received`` units.
+    Orders without a valid delivery have no ``lead_days`` and 0 ``received`` units.
     """
-    valid = (F.col("d.units") > 0) & (F.col("received_on") >= F.col("ordered_on"))
-    arrived = (
-        deliveries.alias("d")
-        .join(orders.select("po_id", "ordered_on"), "po_id")
-        .where(valid)
-        .groupBy("po_id")
-        .agg(F.min(F.datediff("received_on", "ordered_on")).alias("lead_days"), F.sum(F.col("d.units").cast("long")).alias("received"))
+    arrived = valid_slips(orders.select("po_id", "ordered_on"), deliveries).groupBy("po_id").agg(
+        F.min(F.datediff("received_on", "ordered_on")).alias("lead_days"), F.sum("received").alias("received")
     )
     return orders.join(arrived, "po_id", "left").withColumn("received", F.coalesce("received", F.lit(0)))
 
@@ -50,6 +53,13 @@ def lead_time_statistics(delivered: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def with_lead_days(frame: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add ``lead_days``: the 90th percentile of the product's lead times, or of all products if it was never delivered, or 0."""
+    lead = lead_time_statistics(delivered, ["product_id"]).select("product_id", "p90_days")
+    usual = lead_time_statistics(delivered.withColumn("all", F.lit(1)), ["all"]).select("p90_days").scalar()
+    return frame.join(lead, "product_id", "left").withColumn("lead_days", F.coalesce("p90_days", usual, F.lit(0))).drop("p90_days")
+
+
 def supplier_lead_time(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per product and supplier, over all stores: days from purchase order to the first goods received."""
     return lead_time_statistics(valid_deliveries(orders, deliveries), ["product_id", "supplier_id"])
@@ -69,12 +79,10 @@ def replenishment_plan(facts: DataFrame, orders: DataFrame, deliveries: DataFram
     delivered = valid_deliveries(orders, deliveries)
     to_come = F.greatest(F.col("units") - F.col("received"), F.lit(0))
     coming = delivered.where(F.col("cancelled_on").isNull()).groupBy(*pair).agg(F.sum(to_come).alias("on_order"))
-    lead = lead_time_statistics(delivered, ["product_id"]).select("product_id", "p90_days")
-    usual = lead_time_statistics(delivered.withColumn("all", F.lit(1)), ["all"]).select("p90_days").scalar()
     short = stock.join(coming, pair, "left").select(
         *pair, F.col("latest.inventory_on_hand").alias("on_hand"), "latest.reorder_level", F.coalesce("on_order", F.lit(0)).alias("on_order"), "units_28d"
     ).where(F.col("on_hand") + F.col("on_order") <= F.col("reorder_level"))
-    planned = short.join(lead, "product_id", "left").withColumn("lead_days", F.coalesce("p90_days", usual, F.lit(0)))
+    planned = with_lead_days(short, delivered)
     demand = F.expr(f"(units_28d * lead_days + {DEMAND_DAYS - 1}) div {DEMAND_DAYS}")
     return planned.select(
         *pair, "on_hand", "reorder_level", "on_order", "units_28d", "lead_days", (F.col("reorder_level") - F.col("on_hand") - F.col("on_order") + demand).alias("order_units")
@@ -114,21 +122,26 @@ def stock_transfer_plan(facts: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same results, over tables registered under their names.
-_DELIVERED = """delivered AS (
+DELIVERED_CTE = """delivered AS (
     SELECT o.*, l.lead_days, coalesce(l.received, 0) AS received FROM purchase_orders o LEFT JOIN (
         SELECT po_id, min(received_on - ordered_on)::INTEGER AS lead_days, sum(d.units) AS received
         FROM deliveries d JOIN purchase_orders p USING (po_id) WHERE d.units > 0 AND received_on >= ordered_on GROUP BY po_id
     ) l USING (po_id)
 )"""
 
-SUPPLIER_LEAD_TIME_SQL = f"""WITH {_DELIVERED}
+LEAD_CTE = """lead AS (
+    SELECT product_id, list_sort(list(lead_days))[(9 * count(*) + 9) // 10]::INTEGER AS lead_days
+    FROM delivered WHERE lead_days IS NOT NULL GROUP BY GROUPING SETS ((product_id), ())
+)"""
+
+SUPPLIER_LEAD_TIME_SQL = f"""WITH {DELIVERED_CTE}
 SELECT product_id, supplier_id, count(*) AS orders, count(lead_days) AS delivered_orders, avg(lead_days) AS mean_days,
        list_sort(list(lead_days) FILTER (WHERE lead_days IS NOT NULL))[(9 * count(lead_days) + 9) // 10]::INTEGER AS p90_days,
        max(lead_days) AS max_days
 FROM delivered GROUP BY product_id, supplier_id
 """
 
-REPLENISHMENT_PLAN_SQL = f"""WITH {_DELIVERED}, stock AS (
+REPLENISHMENT_PLAN_SQL = f"""WITH {DELIVERED_CTE}, stock AS (
     SELECT store_id, product_id, arg_max(inventory_on_hand, (order_date, order_id)) AS on_hand,
            arg_max(reorder_level, (order_date, order_id)) AS reorder_level,
            coalesce(sum(quantity) FILTER (WHERE order_date > (SELECT max(order_date) FROM order_facts) - 28), 0)::BIGINT AS units_28d
@@ -136,10 +149,7 @@ REPLENISHMENT_PLAN_SQL = f"""WITH {_DELIVERED}, stock AS (
 ), coming AS (
     SELECT store_id, product_id, sum(greatest(units - received, 0))::BIGINT AS on_order
     FROM delivered WHERE cancelled_on IS NULL GROUP BY ALL
-), lead AS (
-    SELECT product_id, list_sort(list(lead_days))[(9 * count(*) + 9) // 10]::INTEGER AS lead_days
-    FROM delivered WHERE lead_days IS NOT NULL GROUP BY GROUPING SETS ((product_id), ())
-), planned AS (
+), {LEAD_CTE}, planned AS (
     SELECT store_id, product_id, on_hand, reorder_level, coalesce(on_order, 0) AS on_order, units_28d,
            coalesce(l.lead_days, (SELECT lead_days FROM lead WHERE product_id IS NULL), 0) AS lead_days
     FROM stock LEFT JOIN coming USING (store_id, product_id) LEFT JOIN lead l USING (product_id)

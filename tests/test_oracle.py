@@ -4,7 +4,7 @@ import pytest
 
 from compare import differences
 from shelfwise import jobs
-from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality, supply
+from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality, stock_control, supply
 from shelfwise.plans import dimensions, loads, reconcile
 
 # The planner's choice that the statement of the filtered queue is written for.
@@ -69,6 +69,9 @@ STATEMENTS = {
     "supplier_lead_time": supply.SUPPLIER_LEAD_TIME_SQL,
     "replenishment_plan": supply.REPLENISHMENT_PLAN_SQL,
     "stock_transfer_plan": supply.STOCK_TRANSFER_PLAN_SQL,
+    "month_end_stock_value": stock_control.MONTH_END_STOCK_VALUE_SQL,
+    "stock_shrinkage": stock_control.STOCK_SHRINKAGE_SQL,
+    "reorder_level_review": stock_control.REORDER_LEVEL_REVIEW_SQL,
     "dimensional_model": dimensions.DIMENSIONAL_MODEL_SQL,
     "load_reconciliation": reconcile.LOAD_RECONCILIATION_SQL,
     "unresolved_rejects": reconcile.UNRESOLVED_REJECTS_SQL,
