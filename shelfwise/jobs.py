@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import line_revenue, money_sum
 from shelfwise.operators import analytics, audit, demand, inventory, manifest, marts, quality, segments, stock_control, supply
-from shelfwise.plans import dimensions, loads, reconcile, reports
+from shelfwise.plans import dimensions, loads, reconcile, reports, restatement, withdrawal
 from shelfwise.plans.ingest import ingest_pending
 from shelfwise.plans.ingest import seed_if_absent as seed_store
 from shelfwise.plans.store import OrderStore
@@ -409,6 +409,27 @@ def kpis_after_each_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.kpis_after_each_load(_facts(spark, folder), plan, loads.accepted_rows(classified))
 
 
+def month_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed months whose revenue the pending loads change, per store."""
+    _, classified = _classified(spark, folder)
+    return restatement.month_restatement(_facts(spark, folder), loads.accepted_rows(classified))
+
+
+def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores and products that each pending load brings into the reorder queue or takes out of it."""
+    plan, classified = _classified(spark, folder)
+    return loads.reorder_alerts(_facts(spark, folder), plan, loads.accepted_rows(classified), plan.count())
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
+    """Load every pending extract, then withdraw a batch, that of the last load by default; returns the facts left."""
+    store = attached_store(spark, folder, "withdrawal", buckets=64)
+    extracts, rows = tables.order_extracts(spark, folder), tables.order_extract_rows(spark, folder)
+    plan, _ = ingest_pending(spark, store, extracts, rows).groups[-1]
+    batch_id = batch_id or plan.where("accepted").agg(F.max_by("batch_id", "load_seq")).first()[0]
+    return withdrawal.withdraw_batch(store, extracts, rows, batch_id).facts(spark)
+
+
 # ---- exports -----------------------------------------------------------------------------
 
 

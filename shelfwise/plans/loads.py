@@ -261,8 +261,11 @@ def _line_state() -> F.Column:
     return F.struct("order_date", "order_id", "inventory_on_hand", "reorder_level")
 
 
-def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame, loads_count: int) -> DataFrame:
-    """Length and total gap of the reorder queue before (load_seq 0) and after each pending load.
+def queue_states(facts: DataFrame, accepted: DataFrame, loads_count: int) -> DataFrame:
+    """Per store and product that the loads touch, its latest line and whether it is queued, before the loads and at each change.
+
+    Columns: the pair, load_seq (0 before any load), latest (null without a line) and queued.  Loads are numbered
+    1 to ``loads_count``.
 
     A pair's queue state changes only when one of its orders gets a new
     version.  Every version of a touched order is valid over a range of
@@ -270,8 +273,7 @@ def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame
     level), and the latest line per (pair, block) is kept.  The latest line
     of a pair after load n is then the best of the blocks containing n (one
     per level) and of the pair's untouched lines, so every lookup is an
-    equi-join and no pair of versions is ever enumerated.  State changes
-    are summed per load and accumulated over loads.
+    equi-join and no pair of versions is ever enumerated.
     """
     pair = ["store_id", "product_id"]
     beyond = loads_count + 1
@@ -325,9 +327,35 @@ def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame
     )
     latest = F.greatest(F.col("best"), F.col("base"))
     queued = F.coalesce(latest.getField("inventory_on_hand") <= latest.getField("reorder_level"), F.lit(False))
-    gap = F.when(queued, latest.getField("reorder_level") - latest.getField("inventory_on_hand")).otherwise(0)
-    states = active.join(untouched, pair, "left").select(
-        *pair, "load_seq", queued.cast("long").alias("queued"), gap.cast("long").alias("gap")
+    return active.join(untouched, pair, "left").select(*pair, "load_seq", latest.alias("latest"), queued.alias("queued"))
+
+
+def reorder_alerts(facts: DataFrame, plan: DataFrame, accepted: DataFrame, loads_count: int) -> DataFrame:
+    """Every store and product that a load brings into the reorder queue ('entered') or takes out of it ('left').
+
+    Stock and reorder level are those right after the load, null when its corrections left the pair without a line.
+    """
+    by_pair = Window.partitionBy("store_id", "product_id").orderBy("load_seq")
+    states = queue_states(facts, accepted, loads_count).withColumn("before", F.lag("queued").over(by_pair))
+    return states.where(F.col("queued") != F.col("before")).join(plan.select("load_seq", "extract_id"), "load_seq").select(
+        "extract_id",
+        "store_id",
+        "product_id",
+        F.when(F.col("queued"), "entered").otherwise("left").alias("event"),
+        "latest.inventory_on_hand",
+        "latest.reorder_level",
+    )
+
+
+def queue_after_each_load(facts: DataFrame, plan: DataFrame, accepted: DataFrame, loads_count: int) -> DataFrame:
+    """Length and total gap of the reorder queue before (load_seq 0) and after each pending load.
+
+    State changes of the pairs that the loads touch are summed per load and accumulated over loads.
+    """
+    pair = ["store_id", "product_id"]
+    gap = F.when(F.col("queued"), F.col("latest.reorder_level") - F.col("latest.inventory_on_hand")).otherwise(0)
+    states = queue_states(facts, accepted, loads_count).select(
+        *pair, "load_seq", F.col("queued").cast("long").alias("queued"), gap.cast("long").alias("gap")
     )
     by_pair = Window.partitionBy(*pair).orderBy("load_seq")
     changes = (

@@ -123,13 +123,23 @@ class OrderStore:
 
     def current(self) -> Snapshot | None:
         """The committed snapshot with the highest number, or None when the store is absent."""
+        return self._read_commit(F.lit(True))
+
+    def snapshot(self, number: int) -> Snapshot:
+        """An earlier committed snapshot by its number; numbers start at 1 and leave no gaps."""
+        found = self._read_commit(F.col("number") == number)
+        if found is None:
+            raise ValueError(f"store {self.root} has no snapshot {number}")
+        return found
+
+    def _read_commit(self, wanted: F.Column) -> Snapshot | None:
         try:
             records = (
                 self.spark.read.schema(_COMMIT_SCHEMA)
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/commits")
             )
-            latest = records.orderBy(F.col("number").desc()).limit(1).collect()
+            latest = records.where(wanted).orderBy(F.col("number").desc()).limit(1).collect()
         except AnalysisException:
             return None
         if not latest:

@@ -116,3 +116,4 @@ REASON_CODES = [
 ]
 
 COMMITTED = "committed"
+WITHDRAWN = "withdrawn"

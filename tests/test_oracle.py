@@ -5,7 +5,7 @@ import pytest
 from compare import differences
 from shelfwise import jobs
 from shelfwise.operators import analytics, audit, inventory, manifest, marts, quality, stock_control, supply
-from shelfwise.plans import dimensions, loads, reconcile
+from shelfwise.plans import dimensions, loads, reconcile, restatement, withdrawal
 
 # The planner's choice that the statement of the filtered queue is written for.
 CHOICES = {"queue_by_category": {"categories": ["Home", "Garden", "home"]}}
@@ -72,6 +72,8 @@ STATEMENTS = {
     "month_end_stock_value": stock_control.MONTH_END_STOCK_VALUE_SQL,
     "stock_shrinkage": stock_control.STOCK_SHRINKAGE_SQL,
     "reorder_level_review": stock_control.REORDER_LEVEL_REVIEW_SQL,
+    "month_restatement": restatement.MONTH_RESTATEMENT_SQL,
+    "withdraw_batch": withdrawal.WITHDRAWN_LAST_BATCH_SQL,
     "dimensional_model": dimensions.DIMENSIONAL_MODEL_SQL,
     "load_reconciliation": reconcile.LOAD_RECONCILIATION_SQL,
     "unresolved_rejects": reconcile.UNRESOLVED_REJECTS_SQL,
