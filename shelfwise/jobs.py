@@ -423,7 +423,7 @@ def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdraw_batch(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
     """Load every pending extract, then withdraw a batch, that of the last load by default; returns the facts left."""
-    store = attached_store(spark, folder, "withdrawal", buckets=64)
+    store = attached_store(spark, folder, "withdrawal")
     extracts, rows = tables.order_extracts(spark, folder), tables.order_extract_rows(spark, folder)
     plan, _ = ingest_pending(spark, store, extracts, rows).groups[-1]
     batch_id = batch_id or plan.where("accepted").agg(F.max_by("batch_id", "load_seq")).first()[0]
