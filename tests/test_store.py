@@ -6,6 +6,7 @@ import pytest
 
 from scenario import Files, store_root
 from shelfwise.operators import marts
+from shelfwise.plans.history import totals_by_snapshot
 from shelfwise.plans.ingest import ingest_files, ingest_pending, seed_if_absent
 from shelfwise.plans.loads import base_totals
 from shelfwise.plans.store import OrderStore
@@ -211,3 +212,27 @@ def test_a_failed_seed_is_tried_again(spark, monkeypatch):
     assert store.current() is None
     seed_if_absent(spark, store, extracts, rows)
     assert set(facts_by_id(spark, store)) == {"A1"}
+
+
+def test_a_store_that_keeps_changes_writes_only_loaded_rows_and_reads_the_same(spark):
+    files = Files()
+    files.add(1, [{"order_id": f"A{j}"} for j in range(40)] + [{"order_id": ""}])
+    files.add(2, [{"order_id": "A3", "quantity": "7"}, {"order_id": "B1"}, {"order_id": "", "unit_cost": "x"}])
+    files.add(3, [{"order_id": "A3", "quantity": "9"}])
+    extracts, rows = files.frames(spark)
+    plain, light = OrderStore(spark, store_root(spark)), OrderStore(spark, store_root(spark), keep_changes=True)
+    for store in (plain, light):
+        ingest_pending(spark, store, extracts, rows, files_per_commit=1)
+    now = light.current()
+    assert now.number == plain.current().number == 4 and len(now.changes) == 3
+    assert now.fact_changes(spark).groupBy("snapshot").count().orderBy("snapshot").collect() == [(2, 40), (3, 2), (4, 1)]
+    held = totals_by_snapshot(spark, now)
+    for number in range(1, 5):
+        seen, expected = light.snapshot(number), plain.snapshot(number)
+        facts, rejects = (sorted(map(tuple, table(spark).collect())) for table in (expected.facts, expected.rejects))
+        assert sorted(map(tuple, seen.facts(spark).collect())) == facts
+        assert sorted(map(tuple, seen.rejects(spark).collect())) == rejects
+        assert held[number] == (len(facts), len(rejects), sum(f[6] * f[7] for f in facts) if facts else None)
+    compacted = light.compact(max_file_rows=10)
+    assert compacted.changes is None and light.current() == compacted
+    assert sorted(map(tuple, compacted.facts(spark).collect())) == facts and sorted(map(tuple, compacted.rejects(spark).collect())) == rejects
