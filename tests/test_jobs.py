@@ -44,3 +44,11 @@ def test_dashboard_export_writes_each_dataset_in_order(spark, sf001, tmp_path):
 def test_a_load_that_stops_before_its_commit_changes_nothing(spark, sf001):
     for row in jobs.all_or_nothing_load(spark, sf001).collect():
         assert row.load_failed and row.same_snapshot and row.unchanged
+
+
+def test_tables_are_compared_as_bags_with_one_shuffle_of_their_rows(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    new = spark.createDataFrame([(1, "a"), (2, None), (2, None), (2, None), (4, "d")], "k int, v string")
+    assert jobs.bag_difference(old, new).collect() == [(4, 5, 1 + 2 + 1 + 1)]
+    assert jobs.bag_difference(old, old).collect() == [(4, 4, 0)]
+    assert jobs.bag_difference(old.limit(0), new.limit(0)).collect() == [(0, 0, 0)]
