@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 
 import pytest
 from brute_force import run_loads
+from pyspark.sql import functions as F
 
 from scenario import DEFAULTS, Files, store_root
 from shelfwise import jobs
 from shelfwise.operators import supply
 from shelfwise.plans.ingest import ingest_files, ingest_pending
 from shelfwise.plans.reconcile import ReconciliationError, reconcile
-from shelfwise.plans.store import OrderStore
+from shelfwise.plans.store import OrderStore, place_in_table
 from shelfwise.schema import REQUIRED_COLUMNS
 from shelfwise.sources.csv_extracts import MissingColumnsError
 
@@ -40,6 +41,13 @@ def test_compaction_keeps_rows_and_bounds_files(spark):
     assert sorted(map(tuple, again.facts(spark).collect())) == sorted(map(tuple, before.facts(spark).collect()))
 
 
+def test_place_of_a_file_is_cut_from_its_path(spark):
+    places = {"file:/a=b/facts/part-1.parquet": "part-1.parquet", "file:/t/facts/file_no=12/part-2.parquet": "file_no=12/part-2.parquet", "part-3": "part-3"}
+    found = spark.createDataFrame([(path,) for path in places], "path string").select("path", place_in_table(F.col("path")).alias("place"))
+    assert {row.path: row.place for row in found.collect()} == places
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recovery_shows_the_committed_state_after_every_attempt(spark, odd):
     found, expected, number, last = jobs.load_recovery(spark, odd).collect(), [], 0, None
     for extract, refused, _, facts, log in run_loads(odd):
