@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.marts import latest_lines
+from shelfwise.session import tasks_for
 
 
 def weekly_units(facts: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def demand_forecast(facts: DataFrame, alpha: float = 0.3, as_of_week: str | None
     else:
         last = facts.agg(F.date_sub(F.date_trunc("week", F.date_add(F.max("order_date"), 1)).cast("date"), 7)).scalar()
     facts = facts.where(F.col("order_date") < F.date_add(last, 7))
-    weekly = weekly_units(facts)
+    # The number of tasks grows with the table, so that their memory does not.
+    weekly = weekly_units(facts).repartition(tasks_for(facts), "store_id", "product_id")
     decay = 1.0 - alpha
     aged = weekly.withColumn("__last", last).withColumn("__age", (F.datediff("__last", "week") / 7).cast("int"))
     per_pair = aged.groupBy("store_id", "product_id").agg(

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from shelfwise import session
 from shelfwise.operators import demand, segments
 from shelfwise.schema import FACT_SCHEMA
 
@@ -63,3 +64,9 @@ def test_a_week_just_begun_and_later_stock_do_not_count(spark):
     begun = lines + [("ST-1", "P1", sunday + dt.timedelta(days=15), 1, 2)]
     assert demand.demand_forecast(facts(spark, begun)).collect() == whole
     assert demand.demand_forecast(facts(spark, begun), as_of_week="2026-06-15").collect()[0].inventory_on_hand == 30
+
+
+def test_demand_forecast_takes_more_tasks_for_a_larger_table(spark, monkeypatch):
+    lines = [("ST-1", f"P{k}", dt.date(2026, 6, 7), 7, 30) for k in range(40)]
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+    assert demand.demand_forecast(facts(spark, lines)).rdd.getNumPartitions() == 10
