@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.measures import money_sum
 from shelfwise.operators.supply import DELIVERED_CTE, LEAD_CTE, valid_deliveries, valid_slips, with_lead_days
 from shelfwise.schema import MONEY_SUM_TYPE
+from shelfwise.session import tasks_for
 
 PAIR = ["store_id", "product_id"]
 
@@ -91,11 +92,12 @@ def reorder_level_review(facts: DataFrame, orders: DataFrame, deliveries: DataFr
     enters = F.struct(F.greatest("order_date", first_end).alias("day"), F.col("units").alias("change"))
     leaves = F.struct(F.greatest(F.date_add("order_date", F.col("lead_days")), first_end).alias("day"), (-F.col("units")).alias("change"))
     changes = daily.join(pairs, PAIR).select(*PAIR, "reorder_level", "lead_days", "today", F.explode(F.array(enters, leaves)).alias("at"))
+    # All that follows is done per pair, in one go: the number of tasks grows with the table, so that their memory does not.
+    changes = changes.where("at.day <= today").repartition(tasks_for(facts), *PAIR)
     groups = [*PAIR, "reorder_level", "lead_days"]
     by_day = Window.partitionBy(*PAIR).orderBy("day")
     stretches = (
-        changes.where("at.day <= today")
-        .groupBy(*groups, "today", F.col("at.day").alias("day"))
+        changes.groupBy(*groups, "today", F.col("at.day").alias("day"))
         .agg(F.sum("at.change").alias("change"))
         .withColumn("demand", F.sum("change").over(by_day))
         .withColumn("runs", F.datediff(F.coalesce(F.lead("day").over(by_day), F.date_add("today", 1)), "day").cast("long"))

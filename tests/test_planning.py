@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from shelfwise import session
-from shelfwise.operators import demand, segments
+from shelfwise.operators import demand, segments, stock_control
 from shelfwise.schema import FACT_SCHEMA
 
 
@@ -70,3 +70,11 @@ def test_demand_forecast_takes_more_tasks_for_a_larger_table(spark, monkeypatch)
     lines = [("ST-1", f"P{k}", dt.date(2026, 6, 7), 7, 30) for k in range(40)]
     monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
     assert demand.demand_forecast(facts(spark, lines)).rdd.getNumPartitions() == 10
+
+
+def test_reorder_level_review_takes_more_tasks_for_a_larger_table(spark, monkeypatch):
+    lines = [("ST-1", f"P{k}", dt.date(2026, 6, 7), 7, 30) for k in range(40)]
+    orders = spark.createDataFrame([], "po_id string, ordered_on date, store_id string, product_id string, supplier_id string, units int")
+    deliveries = spark.createDataFrame([], "po_id string, received_on date, units int")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+    assert stock_control.reorder_level_review(facts(spark, lines), orders, deliveries).rdd.getNumPartitions() == 10
