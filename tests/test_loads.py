@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 import brute_force as bf
+from shelfwise.plans import loads
 from shelfwise import jobs
 
 FOLDERS = ["sf001", "odd"]
@@ -134,3 +135,17 @@ def test_change_counts_corrections_and_versions(spark, case):
     got_versions = {r.order_id: (r.writes, r.first_extract_id, r.last_extract_id, r.existed_before)
                     for r in jobs.order_version_history(spark, folder).collect()}
     assert got_versions == {o: (len(w), w[0], w[-1], o in stored) for o, w in writes.items()}
+
+
+def test_facts_are_split_by_order_without_shuffling_them_all(spark, monkeypatch):
+    facts = spark.createDataFrame([(f"O{k}" if k % 50 else None, k) for k in range(3000)], "order_id string, quantity int")
+    orders = spark.createDataFrame([(f"O{k}",) for k in range(0, 6000, 7)] * 2 + [(None,)], "order_id string")
+    few = [sorted(r.quantity for r in split(facts, orders).collect()) for split in (loads.only_orders, loads.without_orders)]
+    # Few places make many orders share one.
+    monkeypatch.setattr(loads, "FEW_ORDERS", 0)
+    for places in (1 << 27, 1000):
+        monkeypatch.setattr(loads, "_MARKS", places)
+        assert [sorted(r.quantity for r in split(facts, orders).collect()) for split in (loads.only_orders, loads.without_orders)] == few
+    monkeypatch.setattr(loads, "_MARKS", 1 << 27)
+    marked = loads._marked(facts, orders).where("__marked")
+    assert len(few[0]) <= marked.count() < 600
