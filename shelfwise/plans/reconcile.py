@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.measures import line_revenue, money_sum
 from shelfwise.functions.text import reason_codes
 from shelfwise.plans.ingest import IngestResult
-from shelfwise.plans.loads import LAST_OF_BATCH_CTE, LOADS_CTE, LOG_AFTER_LOADS, accepted_rows, facts_after_cte
+from shelfwise.plans.loads import LAST_OF_BATCH_CTE, LOADS_CTE, LOG_AFTER_LOADS, accepted_rows, facts_after_cte, without_orders
 
 
 class ReconciliationError(RuntimeError):
@@ -49,7 +49,7 @@ def reconcile(before: DataFrame, after: DataFrame, result: IngestResult) -> Data
     classified = reduce(DataFrame.unionByName, [rows for _, rows in result.groups])
     totals = load_control_totals(plan, classified)
     size = lambda facts: facts.agg(F.count("*"), money_sum(line_revenue())).first()
-    untouched = size(before.join(accepted_rows(classified).select("order_id"), "order_id", "left_anti"))
+    untouched = size(without_orders(before, accepted_rows(classified)))
     current = totals.agg(F.coalesce(F.sum("current_rows"), F.lit(0)), money_sum(F.col("current_revenue"))).first()
     expected, found = tuple(a + b for a, b in zip(untouched, current, strict=True)), tuple(size(after))
     if expected != found:
