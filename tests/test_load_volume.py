@@ -58,6 +58,21 @@ def test_a_small_load_leaves_the_fact_table_where_it_is(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_versions_of_an_order_meet_by_one_shuffle(spark, monkeypatch):
+    plan, rows = loaded(spark)
+    accepted = loads.accepted_rows(loads.classified_rows(rows, plan)).cache()
+    facts = loads.upsert(spark.createDataFrame([], FACT_SCHEMA), accepted.where("load_seq = 1")).cache()
+    monkeypatch.setattr(loads, "FEW_ORDERS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chain = loads.version_chain(facts, accepted.where("load_seq > 1"))
+        shown = chain._jdf.queryExecution().sparkPlan().toString().split("InMemoryRelation")[0]
+        assert "Join" in shown and "LeftSemi" not in shown and "struct(order_id" not in shown.split("Window")[-1]
+        assert chain.where("load_seq = 0").count() == facts.join(accepted.where("load_seq > 1"), "order_id", "left_semi").count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_small_table_holds_its_values_without_a_python_process(spark):
     schema = T.StructType().add("n", T.LongType()).add("sum", T.DecimalType(38, 2)).add("parts", T.MapType(T.StringType(), T.StringType())).add("names", T.ArrayType(T.StringType()))
     rows = [{"n": 2**60, "sum": Decimal("12345678901234567890.10"), "parts": {"3": "a/ü"}, "names": ["x", "'\\"]}, {"n": None, "sum": None, "parts": None, "names": []}]
